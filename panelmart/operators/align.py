@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.operators.spine import ONE_MONTH
+from panelmart.operators.spine import one_month
 
 
 def resolve_slots(df: DataFrame, keys: list[str], value: str = "value", carry: tuple[str, ...] = ()) -> DataFrame:
@@ -45,7 +45,7 @@ def to_exact_slots(obs: DataFrame, date_col: str = "obs_date") -> DataFrame:
 def to_quarter_slots(obs: DataFrame, date_col: str = "obs_date") -> DataFrame:
     """Each observation copied to the three months of its calendar quarter."""
     q = F.trunc(date_col, "quarter")
-    return obs.select(*obs.columns, F.explode(F.sequence(q, F.add_months(q, 2), ONE_MONTH)).alias("month_date"))
+    return obs.select(*obs.columns, F.explode(F.sequence(q, F.add_months(q, 2), one_month())).alias("month_date"))
 
 
 def align_series(

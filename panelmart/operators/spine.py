@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from panelmart.functions import is_blank, parse_iso_date
 
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
-ONE_DAY = F.expr("INTERVAL 1 DAY")
+
+
+def one_month():
+    return F.expr("INTERVAL 1 MONTH")
+
+
+def one_day():
+    return F.expr("INTERVAL 1 DAY")
 
 
 def valid_dates(calendar: DataFrame, col: str = "observation_date") -> DataFrame:
@@ -32,7 +38,7 @@ def date_table(calendar: DataFrame, col: str = "observation_date") -> DataFrame:
     bounds = valid_dates(calendar, col).agg(
         F.trunc(F.min("date"), "month").alias("lo"), F.last_day(F.max("date")).alias("hi")
     )
-    days = bounds.select(F.explode(F.sequence("lo", "hi", ONE_DAY)).alias("date"))
+    days = bounds.select(F.explode(F.sequence("lo", "hi", one_day())).alias("date"))
     return days.select(
         "date",
         F.year("date").alias("year"),
@@ -51,12 +57,12 @@ def keyed_spine(keys: DataFrame, spine: DataFrame, date_col: str = "month_date")
     """
     lo = spine.select(F.min(date_col)).scalar()
     hi = spine.select(F.max(date_col)).scalar()
-    rows = keys.select(*keys.columns, F.explode(F.sequence(lo, hi, ONE_MONTH)).alias(date_col))
+    rows = keys.select(*keys.columns, F.explode(F.sequence(lo, hi, one_month())).alias(date_col))
     return rows.join(F.broadcast(spine.select(date_col)), date_col, "left_semi")
 
 
 def business_days_from(starts: DataFrame, start_col: str, end) -> DataFrame:
     """Expand each row to every Monday-to-Friday from ``start_col`` through ``end``."""
     end = F.lit(end).cast("date") if isinstance(end, str) else end
-    rows = starts.select(*starts.columns, F.explode(F.sequence(F.col(start_col), end, ONE_DAY)).alias("obs_date"))
+    rows = starts.select(*starts.columns, F.explode(F.sequence(F.col(start_col), end, one_day())).alias("obs_date"))
     return rows.where(~F.dayofweek("obs_date").isin(1, 7)).drop(start_col)

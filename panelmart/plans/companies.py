@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from panelmart.functions import int_avg, is_iso_date_text, parse_iso_date, parse_plain_decimal, strip_ws
 from panelmart.operators.enrich import apply_lookup, tag_events
 from panelmart.operators.rollup import rollup_summary
+from panelmart.plans.sqltext import iso_date as _iso_date
+from panelmart.plans.sqltext import iso_valid as _iso_valid
 from panelmart.schemas import COMPANY_NAMES
 from panelmart.session import broadcast_if_small
 from panelmart.sources.tables import read_table
@@ -463,3 +465,159 @@ def sector_leaders_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_return_parse_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_return_parse_audit(read_table(spark, data_dir, "sector_returns"), _e(spark, data_dir))
+
+
+# -- reference SQL (DuckDB dialect); tests compare the plans above with these ------
+
+_COLS = ", ".join(COMPANY_NAMES)
+_COLS_C = ", ".join(f"c.{n}" for n in COMPANY_NAMES if n != "gics_sector")
+
+# Companies after the sector update, written as a correlated lookup.
+UPDATED_COMPANIES_CTE = f"""updated AS (
+    SELECT {_COLS_C},
+           CASE WHEN EXISTS (SELECT 1 FROM market_sectors m WHERE rtrim(m.market) = trim(c.market))
+                THEN (SELECT m.gics_sector FROM market_sectors m WHERE rtrim(m.market) = trim(c.market))
+                ELSE c.gics_sector END AS gics_sector
+    FROM companies c
+)"""
+
+APPLY_SECTOR_LOOKUP_SQL = f"WITH {UPDATED_COMPANIES_CTE} SELECT {_COLS} FROM updated"
+
+COMPANIES_CLEAN_SQL = f"""WITH {UPDATED_COMPANIES_CTE}
+SELECT {_COLS.replace('market,', 'trim(market) AS market,', 1)} FROM updated"""
+
+COMPANIES_WITH_EVENTS_SQL = f"""WITH {UPDATED_COMPANIES_CTE}
+SELECT u.*, e.event, e.description
+FROM updated u LEFT JOIN economic_events e ON year({_iso_date('u.first_funding_at')}) = e.year"""
+
+_CRISIS_CTE = f"""{UPDATED_COMPANIES_CTE},
+clean AS (SELECT * REPLACE (trim(market) AS market) FROM updated),
+crisis AS (
+    SELECT c.name, c.gics_sector, c.market, c.category_list, c.funding_total_usd, c.funding_rounds,
+           c.founded_year, c.first_funding_at, c.last_funding_at, c.country_code, c.status,
+           CAST(year({_iso_date('c.first_funding_at')}) AS INTEGER) AS first_funding_year,
+           e.event AS crisis_event, e.description AS crisis_description, e.year AS event_year
+    FROM clean c JOIN economic_events e ON year({_iso_date('c.first_funding_at')}) = e.year
+    WHERE rtrim(c.country_code) = 'USA'
+)"""
+
+CRISIS_FUNDING_SQL = f"WITH {_CRISIS_CTE} SELECT * FROM crisis"
+
+FUNDING_SUMMARY_SQL = f"""WITH {_CRISIS_CTE},
+base AS (SELECT * FROM crisis WHERE funding_total_usd > 0),
+agg AS (
+    SELECT gics_sector AS s, first_funding_year AS y,
+           count(*) AS company_count, CAST(sum(funding_total_usd) AS BIGINT) AS total_funding_usd,
+           CAST(sum(funding_total_usd) // count(funding_total_usd) AS BIGINT) AS avg_funding_usd,
+           max(funding_total_usd) AS max_funding_usd, min(funding_total_usd) AS min_funding_usd,
+           avg(CAST(funding_rounds AS DOUBLE)) AS avg_funding_rounds,
+           sum(CASE WHEN rtrim(status) = 'operating' THEN 1 ELSE 0 END) AS still_operating,
+           sum(CASE WHEN rtrim(status) = 'acquired' THEN 1 ELSE 0 END) AS acquired,
+           sum(CASE WHEN rtrim(status) = 'closed' THEN 1 ELSE 0 END) AS closed,
+           CAST(grouping(gics_sector) AS INTEGER) AS is_sector_subtotal,
+           CAST(grouping(first_funding_year) AS INTEGER) AS is_year_subtotal
+    FROM base GROUP BY ROLLUP (gics_sector, first_funding_year)
+)
+SELECT coalesce(s, 'ALL SECTORS') AS gics_sector, coalesce(CAST(y AS VARCHAR), 'ALL YEARS') AS funding_year,
+       company_count, total_funding_usd, avg_funding_usd, max_funding_usd, min_funding_usd, avg_funding_rounds,
+       still_operating, acquired, closed, is_sector_subtotal, is_year_subtotal,
+       CASE WHEN is_sector_subtotal = 1 AND is_year_subtotal = 1 THEN 'Grand Total'
+            WHEN is_year_subtotal = 1 THEN 'Sector Subtotal' ELSE 'Detail' END AS row_type
+FROM agg"""
+
+FUNDING_DRILLDOWN_SQL = f"""WITH {_CRISIS_CTE}
+SELECT crisis_event, gics_sector, status, count(*) AS company_count,
+       CAST(sum(funding_total_usd) AS BIGINT) AS total_funding_usd,
+       count(*) FILTER (WHERE funding_total_usd > 0) AS positive_count
+FROM crisis GROUP BY crisis_event, gics_sector, status"""
+
+SECTOR_SHARE_IN_EVENTS_SQL = f"""WITH {_CRISIS_CTE},
+g AS (
+    SELECT event_year, crisis_event, gics_sector, count(*) AS company_count,
+           CAST(sum(funding_total_usd) AS BIGINT) AS total_funding_usd
+    FROM crisis WHERE funding_total_usd > 0 GROUP BY event_year, crisis_event, gics_sector
+)
+SELECT g.*, CAST(total_funding_usd AS DOUBLE) / sum(total_funding_usd) OVER (PARTITION BY event_year, crisis_event) AS share,
+       CAST(1 + (SELECT count(*) FROM g h WHERE h.event_year = g.event_year AND h.crisis_event = g.crisis_event
+                 AND h.total_funding_usd > g.total_funding_usd) AS INTEGER) AS sector_rank
+FROM g"""
+
+FUNDING_BY_MARKET_YEAR_SQL = f"""SELECT trim(market) AS market, CAST(year({_iso_date('first_funding_at')}) AS INTEGER) AS funding_year,
+       count(*) AS company_count, CAST(sum(funding_total_usd) AS BIGINT) AS total_funding_usd,
+       count(*) FILTER (WHERE funding_total_usd > 0) AS funded_count
+FROM companies WHERE first_funding_at IS NOT NULL AND first_funding_at <> ''
+GROUP BY 1, 2"""
+
+FUNDING_BY_COUNTRY_YEAR_SQL = f"""SELECT rtrim(country_code) AS country_code, CAST(year({_iso_date('first_funding_at')}) AS INTEGER) AS funding_year,
+       count(*) AS company_count, count(*) FILTER (WHERE funding_total_usd > 0) AS funded_count,
+       CAST(sum(funding_total_usd) FILTER (WHERE funding_total_usd > 0) AS BIGINT) AS total_funding_usd
+FROM companies WHERE first_funding_at IS NOT NULL AND first_funding_at <> ''
+GROUP BY 1, 2"""
+
+US_FUNDING_BY_STATE_SQL = f"""SELECT state_code, CAST(year({_iso_date('first_funding_at')}) AS INTEGER) AS funding_year,
+       count(*) AS company_count, count(*) FILTER (WHERE funding_total_usd > 0) AS funded_count,
+       CAST(sum(funding_total_usd) FILTER (WHERE funding_total_usd > 0) AS BIGINT) AS total_funding_usd,
+       max(funding_total_usd) FILTER (WHERE funding_total_usd > 0) AS max_funding_usd
+FROM companies
+WHERE rtrim(country_code) = 'USA' AND first_funding_at IS NOT NULL AND first_funding_at <> ''
+GROUP BY 1, 2"""
+
+CATEGORY_FUNDING_SQL = """WITH numbered AS (SELECT row_number() OVER () AS rid, category_list, funding_total_usd FROM companies),
+pieces AS (
+    SELECT rid, trim(p) AS category, funding_total_usd
+    FROM (SELECT rid, unnest(string_split(category_list, '|')) AS p, funding_total_usd FROM numbered)
+),
+per_row AS (SELECT DISTINCT rid, category, funding_total_usd FROM pieces WHERE category <> '')
+SELECT category, count(*) AS company_rows,
+       CAST(sum(funding_total_usd) FILTER (WHERE funding_total_usd > 0) AS BIGINT) AS total_funding_usd
+FROM per_row GROUP BY category"""
+
+COMPANY_DATE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_full_match({c}, '\\s*')) AS empty_count,
+       count(*) FILTER (WHERE {_iso_valid(c)}) AS valid_count,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '\\s*') AND NOT {_iso_valid(c)}) AS malformed_count
+FROM companies"""
+    for c in DATE_COLUMNS
+)
+
+UNMAPPED_MARKETS_SQL = """SELECT trim(market) AS market, count(*) AS company_rows, count(gics_sector) AS with_stale_sector
+FROM companies c
+WHERE market IS NOT NULL AND NOT EXISTS (SELECT 1 FROM market_sectors m WHERE rtrim(m.market) = trim(c.market))
+GROUP BY 1"""
+
+REPEATED_COMPANIES_SQL = f"""WITH per AS (
+    SELECT permalink, count(*) AS row_count,
+           (SELECT count(*) FROM (SELECT DISTINCT {_COLS} FROM companies x WHERE x.permalink = c.permalink)) AS distinct_rows
+    FROM companies c WHERE permalink IS NOT NULL GROUP BY permalink HAVING count(*) >= 2
+)
+SELECT permalink, row_count, distinct_rows, distinct_rows > 1 AS conflicting FROM per"""
+
+TIME_TO_FIRST_FUNDING_SQL = f"""WITH {UPDATED_COMPANIES_CTE},
+base AS (
+    SELECT gics_sector, datediff('day', {_iso_date('founded_at')}, {_iso_date('first_funding_at')}) AS days
+    FROM updated WHERE {_iso_valid('founded_at')} AND {_iso_valid('first_funding_at')}
+)
+SELECT gics_sector, count(*) AS companies, CAST(quantile_cont(days, 0.5) AS DOUBLE) AS median_days,
+       count(*) FILTER (WHERE days < 0) AS negative_count
+FROM base GROUP BY gics_sector"""
+
+SECTOR_ROTATION_SQL = "SELECT year, event, sector, return_pct, performance_rank FROM sector_returns"
+
+SECTOR_LEADERS_SQL = """WITH r AS (
+    SELECT *, CASE WHEN regexp_full_match(trim(return_pct), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(return_pct) AS DOUBLE) END AS return_value
+    FROM sector_returns
+)
+SELECT year, event, sector, return_value,
+       CASE WHEN return_value IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM r q WHERE q.year IS NOT DISTINCT FROM r.year
+            AND q.event IS NOT DISTINCT FROM r.event AND q.return_value > r.return_value) AS INTEGER) END AS leader_rank,
+       performance_rank
+FROM r"""
+
+SECTOR_RETURN_PARSE_AUDIT_SQL = """SELECT * FROM (
+    SELECT year, event, sector, return_pct,
+           (return_pct IS NULL OR NOT regexp_full_match(return_pct, '-?[0-9]+(\\.[0-9]+)?')) AS bad_return,
+           NOT EXISTS (SELECT 1 FROM economic_events e WHERE e.year = s.year AND e.event = s.event) AS unknown_event
+    FROM sector_returns s
+) WHERE bad_return OR unknown_event"""

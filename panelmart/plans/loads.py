@@ -58,3 +58,18 @@ def load_report_table(spark: SparkSession, data_dir: str, day: str = REPORT_DAY)
 
 def load_failures_by_table_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_failures_by_table(read_table(spark, data_dir, "load_log"))
+
+
+# -- reference SQL (DuckDB dialect); tests compare the plans above with these ------
+
+LOAD_REPORT_SQL = f"""SELECT table_name, status, rows_loaded, error_message, executed_at FROM load_log
+WHERE executed_at >= TIMESTAMP '{REPORT_DAY} 00:00:00'
+ORDER BY executed_at DESC, log_id DESC"""
+
+LOAD_FAILURES_BY_TABLE_SQL = """SELECT procedure_name, table_name, count(*) AS steps,
+       count(*) FILTER (WHERE status = 'FAILED') AS failures,
+       count(*) FILTER (WHERE status = 'FAILED') / count(*) AS failure_rate,
+       CAST(sum(rows_loaded) AS BIGINT) AS rows_loaded_total,
+       max(executed_at) FILTER (WHERE status = 'SUCCESS') AS last_success_at,
+       max(executed_at) FILTER (WHERE status = 'FAILED') AS last_failure_at
+FROM load_log GROUP BY procedure_name, table_name"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmart.plans.companies import companies_clean, funding_date, is_country
+from panelmart.plans import sqltext
+from panelmart.plans.companies import UPDATED_COMPANIES_CTE, companies_clean, funding_date, is_country
 from panelmart.plans.panel import national_panel
 from panelmart.sources.tables import read_table
 
@@ -82,3 +83,36 @@ def funding_by_rate_regime_table(spark: SparkSession, data_dir: str) -> DataFram
 def real_funding_by_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = _panel(spark, data_dir)
     return real_funding_by_year(_context(spark, data_dir, panel), panel)
+
+
+# -- reference SQL (DuckDB dialect); tests compare the plans above with these ------
+
+_CONTEXT_CTES = f"""{sqltext.panel_ctes(sqltext.NATIONAL, CONTEXT_SERIES)},
+{UPDATED_COMPANIES_CTE},
+ctx AS (
+    SELECT u.permalink, u.gics_sector, u.funding_total_usd,
+           CAST(date_trunc('month', {sqltext.iso_date('u.first_funding_at')}) AS DATE) AS funding_month
+    FROM updated u
+    WHERE rtrim(u.country_code) = 'USA' AND u.first_funding_at IS NOT NULL AND u.first_funding_at <> ''
+),
+context AS (
+    SELECT c.*, p.cpi, p.interest_rate_10yr, p.sp500
+    FROM ctx c LEFT JOIN panel p ON p.observation_date = c.funding_month
+)"""
+
+FUNDING_MACRO_CONTEXT_SQL = f"WITH {_CONTEXT_CTES} SELECT * FROM context"
+
+FUNDING_BY_RATE_REGIME_SQL = f"""WITH {_CONTEXT_CTES},
+g AS (SELECT CAST(floor(interest_rate_10yr) AS INTEGER) AS rate_band, gics_sector, count(*) AS company_count,
+             CAST(sum(funding_total_usd) AS BIGINT) AS total_funding_usd
+      FROM context WHERE funding_total_usd > 0 GROUP BY 1, 2)
+SELECT g.*, CAST(total_funding_usd AS DOUBLE) /
+       (SELECT sum(h.total_funding_usd) FROM g h WHERE h.rate_band IS NOT DISTINCT FROM g.rate_band) AS share_of_band
+FROM g"""
+
+REAL_FUNDING_BY_YEAR_SQL = f"""WITH {_CONTEXT_CTES},
+base AS (SELECT arg_max(cpi, observation_date) AS b FROM panel WHERE cpi IS NOT NULL)
+SELECT CAST(year(funding_month) AS INTEGER) AS funding_year, count(*) AS company_count,
+       CAST(sum(funding_total_usd) AS BIGINT) AS nominal_total_usd,
+       sum(funding_total_usd * (SELECT b FROM base) / cpi) AS real_total_usd
+FROM context WHERE funding_total_usd > 0 AND cpi IS NOT NULL GROUP BY 1"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelmart.functions import parse_iso_date, parse_numeral
 from panelmart.operators.align import resolve_slots
+from panelmart.plans import sqltext
 from panelmart.sources.responses import (
     flatten_observations,
     land_responses,
@@ -199,3 +200,59 @@ def load_static_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct static file rows with a non-blank date, typed."""
     static = read_table(spark, data_dir, "static_series").distinct()
     return static_observations(static).select("area_code", "series_id", "obs_date", "value")
+
+
+# -- reference SQL (DuckDB dialect); tests compare the plans above with these ------
+
+LAND_SERIES_RESPONSES_SQL = """SELECT response_id, area_code, series_id, realtime_start, fetched_at,
+       o.date AS obs_date, o.value AS value_text
+FROM (SELECT *, unnest(observations) AS o FROM series_responses
+      WHERE http_status = 200 AND observations IS NOT NULL)"""
+
+PARSE_SERIES_VALUES_SQL = f"""SELECT response_id, series_id, area_code, {sqltext.iso_date('o.date')} AS obs_date,
+       {sqltext.numeral('o.value')} AS value, {sqltext.numeral('o.value')} IS NULL AS is_missing
+FROM (SELECT *, unnest(observations) AS o FROM series_responses
+      WHERE http_status = 200 AND observations IS NOT NULL)"""
+
+LOAD_STATIC_SERIES_SQL = f"""SELECT area_code, series_id,
+       CAST(CASE WHEN series_id = 'gold' THEN strptime(trim(date_text), '%m/%d/%Y')
+                 ELSE strptime(trim(date_text), '%Y-%m-%d') END AS DATE) AS obs_date,
+       {sqltext.numeral('value_text')} AS value
+FROM (SELECT DISTINCT series_id, area_code, date_text, value_text FROM static_series)
+WHERE date_text IS NOT NULL AND trim(date_text) <> ''"""
+
+SERIES_WITH_FALLBACK_SQL = f"""WITH {sqltext.CURRENT_CTE}
+SELECT DISTINCT area_code, series_id, obs_date, value, source FROM cur"""
+
+OBSERVATION_CONFLICTS_SQL = f"""WITH {sqltext.CURRENT_CTE}
+SELECT area_code, series_id, obs_date, count(*) AS row_count,
+       count(DISTINCT coalesce(CAST(value AS VARCHAR), '<null>')) AS distinct_values
+FROM cur GROUP BY area_code, series_id, obs_date HAVING count(*) >= 2"""
+
+SERIES_COVERAGE_SQL = f"""WITH {sqltext.CURRENT_CTE},
+d AS (SELECT DISTINCT area_code, series_id, obs_date, value, source FROM cur)
+SELECT area_code, series_id, min(source) AS source, min(obs_date) AS first_date, max(obs_date) AS last_date,
+       count(*) AS observation_count, count(*) - count(value) AS missing_count,
+       max(obs_date) FILTER (WHERE value IS NOT NULL) AS last_valid_date
+FROM d GROUP BY area_code, series_id"""
+
+FAILED_FETCHES_SQL = """WITH r AS (
+    SELECT *, (http_status = 200 AND coalesce(len(observations), 0) > 0) AS good FROM series_responses
+)
+SELECT area_code, series_id, count(*) AS fetch_count, count(*) FILTER (WHERE NOT good) AS failed_count,
+       bool_or(good) AS has_success, max(fetched_at) AS last_fetched_at,
+       max(fetched_at) FILTER (WHERE good) AS last_success_at
+FROM r GROUP BY area_code, series_id"""
+
+UPSERT_OBSERVATIONS_SQL = f"""WITH e AS (
+    SELECT area_code, series_id, {sqltext.iso_date('o.date')} AS obs_date, {sqltext.numeral('o.value')} AS value,
+           response_id, fetched_at
+    FROM (SELECT *, unnest(observations) AS o FROM series_responses
+          WHERE http_status = 200 AND observations IS NOT NULL)
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY area_code, series_id, obs_date
+                                 ORDER BY fetched_at DESC, response_id DESC, value DESC NULLS LAST) AS rn
+    FROM e WHERE obs_date IS NOT NULL
+)
+SELECT area_code, series_id, obs_date, value, response_id FROM ranked WHERE rn = 1"""

@@ -19,6 +19,7 @@ from panelmart.operators.align import align_series, pivot_series, resolve_slots
 from panelmart.operators.enrich import tag_events
 from panelmart.operators.fill import forward_fill
 from panelmart.operators.spine import business_days_from, keyed_spine, month_spine
+from panelmart.plans import sqltext
 from panelmart.plans.observations import SLOT, current_observations
 from panelmart.schemas import (
     DAILY_SERIES,
@@ -246,3 +247,83 @@ def area_indicators_with_events_table(spark: SparkSession, data_dir: str) -> Dat
     return tagged.select(
         "area_code", "observation_date", "year", "month", *PANEL_SERIES, "crisis_event", "crisis_description"
     )
+
+
+# -- reference SQL (DuckDB dialect); tests compare the plans above with these ------
+
+_S = ", ".join(PANEL_SERIES)
+
+INDICATOR_PANEL_SQL = f"""WITH {sqltext.panel_ctes(sqltext.NATIONAL)}
+SELECT observation_date, {_S} FROM panel"""
+
+INDICATOR_PANEL_BY_AREA_SQL = f"""WITH {sqltext.panel_ctes(sqltext.ALL_AREAS)}
+SELECT area_code, observation_date, {_S} FROM panel"""
+
+ECONOMIC_INDICATORS_SQL = f"""WITH {sqltext.panel_ctes(sqltext.NATIONAL)}
+SELECT p.observation_date, CAST(year(p.observation_date) AS INTEGER) AS year, CAST(month(p.observation_date) AS INTEGER) AS month,
+       {", ".join("p." + s for s in PANEL_SERIES)}, e.event AS crisis_event, e.description AS crisis_description
+FROM panel p LEFT JOIN economic_events e ON year(p.observation_date) = e.year"""
+
+AREA_INDICATORS_WITH_EVENTS_SQL = f"""WITH {sqltext.panel_ctes(sqltext.ALL_AREAS)}
+SELECT p.area_code, p.observation_date, CAST(year(p.observation_date) AS INTEGER) AS year,
+       CAST(month(p.observation_date) AS INTEGER) AS month,
+       {", ".join("p." + s for s in PANEL_SERIES)}, e.event AS crisis_event, e.description AS crisis_description
+FROM panel p LEFT JOIN economic_events e ON year(p.observation_date) = e.year"""
+
+RATE_CYCLES_SQL = f"""WITH {sqltext.panel_ctes(sqltext.NATIONAL)}
+SELECT {", ".join(RATE_CYCLE_COLUMNS)} FROM panel"""
+
+BUILD_MONTH_SPINE_SQL = f"WITH {sqltext.SPINE_CTE} SELECT month_date FROM spine"
+
+BUILD_DATE_TABLE_SQL = f"""WITH d AS (
+    SELECT {sqltext.iso_date('trim(observation_date)')} AS d FROM calendar_dates
+    WHERE observation_date IS NOT NULL AND trim(observation_date) <> ''
+),
+days AS (
+    SELECT CAST(x AS DATE) AS date
+    FROM generate_series(CAST((SELECT date_trunc('month', min(d)) FROM d) AS TIMESTAMP),
+                         CAST((SELECT last_day(max(d)) FROM d) AS TIMESTAMP), INTERVAL 1 DAY) t(x)
+)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(month(date) AS INTEGER) AS month, CAST(date_trunc('month', date) AS DATE) AS month_start
+FROM days"""
+
+_EXACT_LIST = ", ".join(f"('{s}')" for s in EXACT_SERIES)
+
+ALIGN_EXACT_SQL = f"""WITH {sqltext.SPINE_CTE},
+{sqltext.CURRENT_CTE},
+slots AS (SELECT DISTINCT area_code, series_id, obs_date, value FROM cur),
+areas AS ({sqltext.ALL_AREAS}),
+series(series_id) AS (VALUES {_EXACT_LIST})
+SELECT a.area_code, s.series_id, p.month_date,
+       (SELECT v.value FROM slots v WHERE v.area_code = a.area_code AND v.series_id = s.series_id
+        AND v.obs_date = p.month_date) AS value
+FROM areas a CROSS JOIN series s CROSS JOIN spine p WHERE a.area_code IS NOT NULL"""
+
+ALIGN_QUARTER_SQL = f"""WITH {sqltext.SPINE_CTE},
+{sqltext.CURRENT_CTE},
+slots AS (SELECT DISTINCT area_code, series_id, obs_date, value FROM live WHERE series_id = 'federal_interest_payments' AND obs_date IS NOT NULL),
+areas AS (SELECT DISTINCT area_code FROM series_responses WHERE area_code IS NOT NULL)
+SELECT a.area_code, p.month_date,
+       (SELECT v.value FROM slots v WHERE v.area_code = a.area_code AND year(v.obs_date) = year(p.month_date)
+        AND quarter(v.obs_date) = quarter(p.month_date)) AS value
+FROM areas a CROSS JOIN spine p"""
+
+FORWARD_FILL_KEYED_SQL = f"""WITH {sqltext.panel_ctes(sqltext.ALL_AREAS)}
+SELECT area_code, series_id, observation_date AS month_date, value
+FROM panel UNPIVOT INCLUDE NULLS (value FOR series_id IN ({_S}))"""
+
+FORWARD_FILL_DAILY_SQL = f"""WITH {sqltext.CURRENT_CTE},
+obs AS (SELECT DISTINCT area_code, series_id, obs_date, value FROM cur
+        WHERE series_id IN ({", ".join("'" + s + "'" for s in DAILY_SERIES)})),
+starts AS (SELECT area_code, series_id, min(obs_date) AS s FROM obs GROUP BY ALL),
+days AS (
+    SELECT st.area_code, st.series_id, CAST(x.d AS DATE) AS obs_date
+    FROM starts st, LATERAL (SELECT unnest(generate_series(CAST(st.s AS TIMESTAMP), TIMESTAMP '{DAILY_FILL_END}', INTERVAL 1 DAY)) AS d) x
+    WHERE dayofweek(CAST(x.d AS DATE)) NOT IN (0, 6)
+),
+valid AS (SELECT * FROM obs WHERE value IS NOT NULL)
+SELECT d.area_code, d.series_id, d.obs_date, v.value, e.obs_date IS NULL AS is_filled
+FROM days d
+ASOF LEFT JOIN valid v ON d.area_code = v.area_code AND d.series_id = v.series_id AND d.obs_date >= v.obs_date
+LEFT JOIN valid e ON d.area_code = e.area_code AND d.series_id = e.series_id AND d.obs_date = e.obs_date"""

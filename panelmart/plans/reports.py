@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelmart.operators.episodes import direction_phases, episode_years, event_episodes
 from panelmart.operators.timeintel import to_long
 from panelmart.operators.turning import turning_points
+from panelmart.plans import sqltext
 from panelmart.plans.panel import national_panel
 from panelmart.schemas import PANEL_SERIES
 from panelmart.session import broadcast_if_small
@@ -51,7 +52,7 @@ def drawdown_by_episode(panel: DataFrame, events: DataFrame, measures: list[str]
     w = Window.partitionBy(*key).orderBy(d)
     whole = Window.partitionBy(*key)
     m = m.withColumn("_high", F.max("value").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    m = m.withColumn("_dd", F.col("value") / F.col("_high") - 1)
+    m = m.withColumn("_dd", F.try_divide(F.col("value"), F.col("_high")) - 1)
     m = m.withColumn("_min", F.min("_dd").over(whole))
     m = m.withColumn("_trough", F.min(F.when(F.col("_dd") == F.col("_min"), F.col(d))).over(whole))
     m = m.withColumn("_peak_value", F.max(F.when(F.col(d) == F.col("_trough"), F.col("_high"))).over(whole))
@@ -108,3 +109,69 @@ def rate_cycle_phases_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_turning_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_turning_points(_panel(spark, data_dir, ["interest_rate_10yr"]))
+
+
+# -- reference SQL (DuckDB dialect); tests compare the plans above with these ------
+
+_PAIRS = "p AS (SELECT DISTINCT event, year FROM economic_events WHERE event IS NOT NULL AND year IS NOT NULL)"
+
+EPISODES_CTE = f"""{_PAIRS},
+starts AS (SELECT event, year FROM p WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.event = p.event AND q.year = p.year - 1)),
+episodes AS (
+    SELECT s.event, s.year AS start_year,
+           (SELECT min(q.year) FROM p q WHERE q.event = s.event AND q.year >= s.year
+              AND NOT EXISTS (SELECT 1 FROM p r WHERE r.event = q.event AND r.year = q.year + 1)) AS end_year
+    FROM starts s
+)"""
+
+EVENT_EPISODES_SQL = f"""WITH {EPISODES_CTE}
+SELECT event, start_year, end_year, CAST(end_year - start_year + 1 AS INTEGER) AS years FROM episodes"""
+
+
+def _episode_months_sql(measures: list[str]) -> str:
+    cols = ", ".join(measures)
+    return f"""{sqltext.panel_ctes(sqltext.NATIONAL, measures)},
+{EPISODES_CTE},
+long AS (SELECT observation_date AS d, measure, value FROM panel UNPIVOT (value FOR measure IN ({cols}))),
+m AS (SELECT e.event, e.start_year, e.end_year, l.measure, l.d, l.value
+      FROM episodes e JOIN long l ON year(l.d) BETWEEN e.start_year AND e.end_year)"""
+
+
+EVENT_PERFORMANCE_SQL = f"""WITH {_episode_months_sql(PANEL_SERIES)}
+SELECT event, start_year, end_year, measure, min(d) AS first_date, arg_min(value, d) AS first_value,
+       max(d) AS last_date, arg_max(value, d) AS last_value,
+       CASE WHEN arg_min(value, d) = 0 THEN NULL
+            ELSE (arg_max(value, d) - arg_min(value, d)) / arg_min(value, d) END AS change_pct
+FROM m GROUP BY event, start_year, end_year, measure"""
+
+DRAWDOWN_BY_EPISODE_SQL = f"""WITH {_episode_months_sql(DRAWDOWN_SERIES)},
+r AS (SELECT *, max(value) OVER (PARTITION BY event, start_year, measure ORDER BY d ROWS UNBOUNDED PRECEDING) AS hi FROM m),
+dd AS (SELECT *, value / hi - 1 AS dd FROM r),
+t AS (SELECT event, start_year, measure, min(dd) AS mdd FROM dd GROUP BY ALL),
+tr AS (SELECT x.event, x.start_year, x.measure, t.mdd, min(x.d) AS trough
+       FROM dd x JOIN t USING (event, start_year, measure) WHERE x.dd = t.mdd GROUP BY ALL),
+pk AS (SELECT tr.*, (SELECT x.hi FROM dd x WHERE x.event = tr.event AND x.start_year = tr.start_year
+                     AND x.measure = tr.measure AND x.d = tr.trough) AS hi FROM tr)
+SELECT event, start_year, measure, mdd AS max_drawdown,
+       (SELECT min(x.d) FROM dd x WHERE x.event = pk.event AND x.start_year = pk.start_year AND x.measure = pk.measure
+          AND x.d <= pk.trough AND x.value = pk.hi) AS peak_date,
+       trough AS trough_date
+FROM pk"""
+
+RATE_CYCLE_PHASES_SQL = f"""WITH {sqltext.panel_ctes(sqltext.NATIONAL, ["interest_rate_10yr"])},
+r AS (SELECT observation_date AS d, interest_rate_10yr AS v,
+             lag(interest_rate_10yr) OVER (ORDER BY observation_date) AS pv
+      FROM panel WHERE interest_rate_10yr IS NOT NULL),
+s AS (SELECT d, v, pv, sign(v - pv) AS sg FROM r WHERE pv IS NOT NULL),
+firstdir AS (SELECT sg FROM s WHERE sg <> 0 ORDER BY d LIMIT 1),
+dir AS (SELECT d, v, pv,
+               coalesce((SELECT x.sg FROM s x WHERE x.d <= s.d AND x.sg <> 0 ORDER BY x.d DESC LIMIT 1),
+                        (SELECT sg FROM firstdir)) AS dr
+        FROM s),
+b AS (SELECT *, CASE WHEN lag(dr) OVER (ORDER BY d) IS DISTINCT FROM dr THEN 1 ELSE 0 END AS brk FROM dir
+      WHERE dr IS NOT NULL),
+g AS (SELECT *, sum(brk) OVER (ORDER BY d ROWS UNBOUNDED PRECEDING) AS grp FROM b)
+SELECT min(d) AS phase_start, max(d) AS phase_end,
+       CASE WHEN min(dr) > 0 THEN 'rising' ELSE 'falling' END AS direction,
+       CAST(count(*) AS INTEGER) AS months, arg_min(pv, d) AS start_rate, arg_max(v, d) AS end_rate
+FROM g GROUP BY grp"""
