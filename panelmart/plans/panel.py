@@ -80,11 +80,22 @@ def panel_by_area(
     responses: DataFrame, static: DataFrame, calendar: DataFrame, series: list[str] = PANEL_SERIES
 ) -> DataFrame:
     """Filled panel, one row per (area_code, spine month), one column per series."""
-    spine = month_spine(calendar)
+    return panel_by_area_from_spine(responses, static, month_spine(calendar), series)
+
+
+def panel_by_area_from_spine(
+    responses: DataFrame,
+    static: DataFrame,
+    spine: DataFrame,
+    series: list[str] = PANEL_SERIES,
+    areas: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`panel_by_area` over a given month spine (and, optionally, a given set of areas)."""
     exact = [s for s in series if s not in QUARTER_SERIES]
     quarter = [s for s in series if s in QUARTER_SERIES]
     slots = aligned_slots(responses, static, spine, exact, quarter)
-    skeleton = keyed_spine(all_areas(responses, static), spine).select(
+    areas = areas if areas is not None else all_areas(responses, static)
+    skeleton = keyed_spine(areas, spine).select(
         "area_code", "month_date", F.lit(None).cast("string").alias("series_id"), F.lit(None).cast("double").alias("value")
     )
     wide = pivot_series(skeleton.unionByName(slots), ["area_code", "month_date"], series)
@@ -95,17 +106,19 @@ def panel_by_area(
 def national_panel(
     responses: DataFrame,
     static: DataFrame,
-    calendar: DataFrame,
+    calendar: DataFrame | None,
     series: list[str] = PANEL_SERIES,
     area: str = NATIONAL_AREA,
+    spine: DataFrame | None = None,
 ) -> DataFrame:
     """The filled panel of one area: one row per spine month even where no series has data.
 
     The area filter reaches both scans, so only that area's responses are read.
+    Pass ``spine`` (a staged month spine) instead of ``calendar`` to reuse it.
     """
     responses = responses.where(F.col("area_code") == area)
     static = static.where(F.col("area_code") == area)
-    spine = month_spine(calendar)
+    spine = spine if spine is not None else month_spine(calendar)
     exact = [s for s in series if s not in QUARTER_SERIES]
     quarter = [s for s in series if s in QUARTER_SERIES]
     slots = aligned_slots(responses, static, spine, exact, quarter)
