@@ -41,7 +41,7 @@ def update_panel(staging: Staging, landed_dir: str, batch: DataFrame, static: Da
         affected = affected.where(F.col("area_code").isNotNull()).distinct()
         landed = staging.spark.read.parquet(landed_dir).join(affected, "area_code", "left_semi")
         rebuilt = panel_by_area_from_spine(
-            landed.unionByName(batch.limit(0), allowMissingColumns=True),
+            landed,
             static.join(affected, "area_code", "left_semi"),
             spine,
             areas=affected,
