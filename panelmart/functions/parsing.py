@@ -84,19 +84,26 @@ def parse_series_date(series_id, c) -> Column:
     """Date text of a static series file: gold as MM/dd/yyyy, others yyyy-MM-dd.
 
     Blank dates give NULL (the caller drops them); a non-blank date that does
-    not parse in its series' format fails the job.
+    not parse in its series' format fails the job.  A row with no series id
+    has no declared format, so either format is accepted for it.
     """
     sid = _col(series_id)
     s = F.trim(_col(c))
     us = F.when(s.rlike(US_DATE), F.try_to_date(s, "MM/dd/yyyy"))
     iso = F.when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
-    parsed = F.when(sid == "gold", us).otherwise(iso)
+    parsed = F.when(sid.isNull(), F.coalesce(iso, us)).when(sid == "gold", us).otherwise(iso)
     return (
         F.when(is_blank(c), F.lit(None).cast("date"))
         .when(parsed.isNotNull(), parsed)
         .otherwise(
             F.raise_error(
-                F.concat(F.lit("malformed date in static series "), sid, F.lit(": '"), _col(c), F.lit("'"))
+                F.concat(
+                    F.lit("malformed date in static series "),
+                    F.coalesce(sid, F.lit("(none)")),
+                    F.lit(": '"),
+                    _col(c),
+                    F.lit("'"),
+                )
             )
         )
     )

@@ -69,6 +69,8 @@ def current_observations(
     )
     if static is None:
         return live.where(F.col("obs_date").isNotNull())
+    # A static row without an area or a series belongs to no series.
+    static = static.where(F.col("area_code").isNotNull() & F.col("series_id").isNotNull())
     fallback = static_observations(static)
     if static_filter is not None:
         fallback = fallback.where(static_filter)
@@ -215,7 +217,9 @@ FROM (SELECT *, unnest(observations) AS o FROM series_responses
       WHERE http_status = 200 AND observations IS NOT NULL)"""
 
 LOAD_STATIC_SERIES_SQL = f"""SELECT area_code, series_id,
-       CAST(CASE WHEN series_id = 'gold' THEN strptime(trim(date_text), '%m/%d/%Y')
+       CAST(CASE WHEN series_id IS NULL THEN coalesce(try_strptime(trim(date_text), '%Y-%m-%d'),
+                                                     strptime(trim(date_text), '%m/%d/%Y'))
+                 WHEN series_id = 'gold' THEN strptime(trim(date_text), '%m/%d/%Y')
                  ELSE strptime(trim(date_text), '%Y-%m-%d') END AS DATE) AS obs_date,
        {sqltext.numeral('value_text')} AS value
 FROM (SELECT DISTINCT series_id, area_code, date_text, value_text FROM static_series)

@@ -62,6 +62,7 @@ stat AS (
            {numeral('s.value_text')} AS value, 'static' AS source
     FROM static_series s
     WHERE s.date_text IS NOT NULL AND trim(s.date_text) <> ''
+      AND s.area_code IS NOT NULL AND s.series_id IS NOT NULL
       AND NOT EXISTS (SELECT 1 FROM winner w WHERE w.area_code = s.area_code AND w.series_id = s.series_id)
 ),
 cur AS (
