@@ -24,9 +24,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space as a regular expression's \s: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line ends)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c) -> Column:
@@ -68,16 +72,14 @@ def parse_iso_date(c, what: str = "date", trim: bool = False) -> Column:
     """Text ``yyyy-MM-dd`` to DATE; NULL or empty gives NULL, anything else fails.
 
     With ``trim`` the value is first stripped of spaces, and blank text is
-    treated as empty.
+    treated as empty.  The text is parsed once; the error branch runs only
+    for values that did not parse.
     """
     c = _col(c)
     s = F.trim(c) if trim else c
-    empty = c.isNull() | (s == "")
-    return (
-        F.when(empty, F.lit(None).cast("date"))
-        .when(is_iso_date_text(s), F.to_date(s, "yyyy-MM-dd"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"malformed {what}: '"), c, F.lit("'"))))
-    )
+    parsed = F.when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
+    fail = F.raise_error(F.concat(F.lit(f"malformed {what}: '"), c, F.lit("'"))).cast("date")
+    return F.when(c.isNull() | (s == ""), F.lit(None).cast("date")).otherwise(F.coalesce(parsed, fail))
 
 
 def parse_series_date(series_id, c) -> Column:

@@ -263,14 +263,26 @@ def unmapped_markets(companies: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(columns: list[str]):
+    """SHA-256 of a row's JSON form (NULL fields omitted, so NULLs compare equal).
+
+    Two rows share a digest exactly when they are equal in every column (a
+    collision is as unlikely as any SHA-256 collision), which lets equality
+    of wide rows be decided on 32 bytes.
+    """
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def repeated_companies(companies: DataFrame) -> DataFrame:
     """Permalinks occurring more than once, and whether their rows are exact copies.
 
-    Exact copies collapse map-side in the first aggregate, so a permalink
-    repeated millions of times costs one row per partition before the
-    second, per-permalink aggregate.
+    Only the permalink and a digest of each row are shuffled, never the wide
+    rows (URLs run to thousands of characters).  Exact copies collapse
+    map-side in the first aggregate, so a permalink repeated millions of
+    times costs one row per partition before the per-permalink aggregate.
     """
-    rows = companies.where(F.col("permalink").isNotNull()).groupBy(*COMPANY_NAMES).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = companies.where(F.col("permalink").isNotNull()).select("permalink", row_digest(COMPANY_NAMES).alias("_d"))
+    rows = keyed.groupBy("permalink", "_d").agg(F.count(F.lit(1)).alias("_n"))
     per = rows.groupBy("permalink").agg(
         F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
     )

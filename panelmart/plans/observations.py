@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelmart.functions import parse_iso_date, parse_numeral
 from panelmart.operators.align import resolve_slots
 from panelmart.plans import sqltext
+from panelmart.session import spread
 from panelmart.sources.responses import (
     flatten_observations,
     land_responses,
@@ -59,14 +60,17 @@ def current_observations(
     ok = successful(responses)
     if element_filter is not None:
         ok = ok.withColumn("observations", F.filter("observations", element_filter))
-    live = ok.join(winners.select("response_id"), "response_id", "left_semi")
-    live = flatten_observations(live, ["area_code", "series_id"]).select(
-        "area_code",
-        "series_id",
-        parse_iso_date("obs_date", what="observation date").alias("obs_date"),
-        parse_numeral("value_text").alias("value"),
-        F.lit("live").alias("source"),
+    live = spread(ok.join(winners.select("response_id"), "response_id", "left_semi"), "response_id", probe=responses)
+    # Parse inside the array, so each element is parsed once however many
+    # filters later refer to its date.
+    parsed = F.transform(
+        "observations",
+        lambda o: F.struct(
+            parse_iso_date(o["date"], what="observation date").alias("obs_date"),
+            parse_numeral(o["value"]).alias("value"),
+        ),
     )
+    live = live.select("area_code", "series_id", F.inline(parsed), F.lit("live").alias("source"))
     if static is None:
         return live.where(F.col("obs_date").isNotNull())
     # A static row without an area or a series belongs to no series.

@@ -26,7 +26,7 @@ from panelmart.plans.companies import (
     sector_updated,
 )
 from panelmart.plans.panel import national_panel, with_calendar_events
-from panelmart.schemas import COMPANIES, CURATED, MARKET_SECTORS, PANEL_SERIES, RATE_CYCLE_COLUMNS
+from panelmart.schemas import COMPANIES, CURATED, MARKET_SECTORS, MONTH_SPINE, PANEL_SERIES, RATE_CYCLE_COLUMNS
 from panelmart.sources.csv_files import conform, read_csv
 from panelmart.sources.responses import land_responses
 from panelmart.sources.staging import Staging
@@ -50,6 +50,23 @@ OUTCOME = T.StructType(
 )
 
 
+STAGING_SCHEMAS = {**CURATED, "month_spine": MONTH_SPINE, "companies": COMPANIES}
+
+
+def create_layers(staging: Staging) -> list[str]:
+    """Declare every staging table with its typed schema (an empty first snapshot) if it is missing.
+
+    Returns the tables it declared.  Views over staging can then be built
+    before the first load, and read as empty.
+    """
+    made = []
+    for name, schema in STAGING_SCHEMAS.items():
+        if not staging.exists(name):
+            staging.write(name, staging.spark.createDataFrame([], schema))
+            made.append(name)
+    return made
+
+
 class Stopped(Exception):
     """Raised when a refresh is stopped after a given number of steps."""
 

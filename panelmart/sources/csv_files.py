@@ -56,3 +56,28 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     if len(df.columns) != len(schema.fields):
         raise LoadError(f"source has {len(df.columns)} columns, table has {len(schema.fields)}")
     return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+
+
+SERIES_FILE = T.StructType([T.StructField("date_text", T.StringType()), T.StructField("value_text", T.StringType())])
+
+
+def read_series_file(spark: SparkSession, path: str, series_id: str, area_code: str, date_format: str) -> DataFrame:
+    """A static two-column series file (date, value; any header names) as typed long rows.
+
+    Blank dates are dropped; a date that does not parse in ``date_format``
+    fails the load; values go through the strict numeral rule.
+    """
+    from panelmart.functions import is_blank, parse_numeral
+
+    raw = read_csv(spark, path, SERIES_FILE).where(~is_blank("date_text"))
+    d = F.trim("date_text")
+    parsed = F.coalesce(
+        F.try_to_date(d, date_format),
+        F.raise_error(F.concat(F.lit(f"malformed date in {path}: '"), F.col("date_text"), F.lit("'"))).cast("date"),
+    )
+    return raw.select(
+        F.lit(area_code).alias("area_code"),
+        F.lit(series_id).alias("series_id"),
+        parsed.alias("obs_date"),
+        parse_numeral("value_text").alias("value"),
+    )

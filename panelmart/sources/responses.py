@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions import parse_numeral, parse_series_date
+from panelmart.session import spread
 
 
 def successful(responses: DataFrame, non_empty: bool = True) -> DataFrame:
@@ -27,7 +28,7 @@ def flatten_observations(responses: DataFrame, keep: list[str]) -> DataFrame:
     ``inline`` turns the array of (date, value) structs into rows inside the
     scan's codegen stage; no shuffle is involved.
     """
-    return responses.select(*keep, F.inline("observations")).withColumnRenamed(
+    return spread(responses, "response_id").select(*keep, F.inline("observations")).withColumnRenamed(
         "date", "obs_date"
     ).withColumnRenamed("value", "value_text")
 

@@ -49,6 +49,7 @@ CASES = [
     ("yoy_monthly", measures.yoy_monthly_table, measures.YOY_MONTHLY_SQL),
     ("yoy_yearly", measures.yoy_yearly_table, measures.YOY_YEARLY_SQL),
     ("time_calculation_long", measures.time_calculation_long_table, measures.TIME_CALCULATION_LONG_SQL),
+    ("yoy_quarterly", measures.yoy_quarterly_table, measures.YOY_QUARTERLY_SQL),
     ("yoy_by_area", measures.yoy_by_area_table, measures.YOY_BY_AREA_SQL),
     ("series_divergence", measures.series_divergence_table, measures.SERIES_DIVERGENCE_SQL),
     ("indicator_annual_summary", measures.indicator_annual_summary_table, measures.INDICATOR_ANNUAL_SUMMARY_SQL),

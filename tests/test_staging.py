@@ -87,3 +87,22 @@ def test_refresh_rerun_after_stop_equals_one_clean_run(spark):
     }
     assert {r["gics_sector"] for r in stopped.read("companies").collect()} == {"Media"}
     assert stopped.log().count() == 3 + 7
+
+
+def test_create_layers_declares_typed_empty_tables_once(spark):
+    staging = _stage(spark)
+    made = refresh.create_layers(staging)
+    assert set(made) == set(refresh.STAGING_SCHEMAS)
+    assert staging.read("companies").count() == 0
+    assert dict(staging.read("economic_events").dtypes)["year"] == "int"
+    assert refresh.create_layers(staging) == []
+
+
+def test_static_series_file_with_bom_and_quotes(spark):
+    from panelmart.sources.csv_files import read_series_file
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up gold prices for the test.
+    path = _csv(folder, "gold.csv", '﻿"Date","Value"\r\n"01/01/1915","19.25"\r\n"02/01/1915",""\r\n"","3"')
+    rows = sorted(read_series_file(spark, path, "gold", "US", "MM/dd/yyyy").collect(), key=lambda r: r["obs_date"])
+    assert [(str(r["obs_date"]), r["value"]) for r in rows] == [("1915-01-01", 19.25), ("1915-02-01", None)]
