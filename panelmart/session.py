@@ -50,16 +50,16 @@ def spread(df: DataFrame, *keys: str, probe: DataFrame | None = None) -> DataFra
     """Spread few, heavy rows over every core before they are exploded.
 
     A landed response carries its whole observation array in one row, and a
-    small landing may be a single file (one scan task).  When the batch scan
-    ``probe`` (default ``df``; pass the plain scan so that asking for its
-    partition count runs nothing) yields fewer partitions than the cluster has
-    cores, the rows are hash-partitioned by ``keys``; large landings (many
-    files) are left as they are, with no shuffle.
+    small landing may be a single file (one scan task).  When the files
+    behind ``probe`` (default ``df``) are fewer than the cluster's cores, the
+    rows are hash-partitioned by ``keys``; large landings (many files) are
+    left as they are, with no shuffle.  Counting files only lists them; no
+    job runs.
     """
     probe = probe if probe is not None else df
     if df.isStreaming or probe.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if probe.rdd.getNumPartitions() >= target:
+    if len(probe.inputFiles()) >= target:
         return df
     return df.repartition(target, *keys)

@@ -38,6 +38,8 @@ class Staging:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Snapshots this instance committed; a staging area has one writer at a time.
+        self._mine: dict[str, str] = {}
         # An empty append creates the commit list if it is missing, so reads never fail on it.
         spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(self._commits())
 
@@ -62,10 +64,13 @@ class Staging:
         got = {k: int(v or 0) for k, v in obs.get.items()}
         commit = self.spark.createDataFrame([(name, seq, path, got["rows"])], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._commits())
+        self._mine[name] = path
         return got
 
     def current(self, name: str) -> str | None:
         """Path of the latest committed snapshot, or None when the table was never loaded."""
+        if name in self._mine:
+            return self._mine[name]
         commits = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits())
         last = commits.where(F.col("table") == name).orderBy(F.desc("seq")).select("path").limit(1).collect()
         return last[0]["path"] if last else None
