@@ -169,9 +169,45 @@ def store_rows(slots: DataFrame) -> DataFrame:
     return slots.select(*SLOT, F.col("_v.value").alias("value"), F.col("_v.response_id").alias("response_id"))
 
 
+def series_revisions(responses: DataFrame) -> DataFrame:
+    """Per slot carried by two or more vintages: first and final value and whether it was revised.
+
+    Vintages are ordered by (fetched_at, response_id); the slot's first value
+    comes from the earliest fetch holding it and its final value from the
+    newest.  All three picks are ``min``/``max`` over structs, so the
+    aggregate combines map-side.
+    """
+    landed = land_responses(responses)
+    rows = landed.select(
+        "area_code",
+        "series_id",
+        parse_iso_date("obs_date", what="observation date").alias("obs_date"),
+        "response_id",
+        F.struct("fetched_at", "response_id", parse_numeral("value_text").alias("value")).alias("_v"),
+    ).where(F.col("obs_date").isNotNull())
+    g = rows.groupBy(*SLOT).agg(
+        F.count_distinct("response_id").alias("vintages"),
+        F.min("_v").alias("_first"),
+        F.max("_v").alias("_last"),
+        (F.count_distinct("_v.value") + F.max(F.col("_v.value").isNull().cast("int"))).cast("long").alias("distinct_values"),
+    )
+    return g.where(F.col("vintages") >= 2).select(
+        *SLOT,
+        "vintages",
+        F.col("_first.value").alias("first_value"),
+        F.col("_last.value").alias("final_value"),
+        "distinct_values",
+        (~F.col("_first.value").eqNullSafe(F.col("_last.value"))).alias("revised"),
+    )
+
+
 # -- jobs over the input tables -------------------------------------------------
 
 
+def series_revisions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_revisions(read_table(spark, data_dir, "series_responses"))
+
+
 def land_series_responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_responses(read_table(spark, data_dir, "series_responses"))
 
@@ -252,6 +288,27 @@ SELECT area_code, series_id, count(*) AS fetch_count, count(*) FILTER (WHERE NOT
        max(fetched_at) FILTER (WHERE good) AS last_success_at
 FROM r GROUP BY area_code, series_id"""
 
+SERIES_REVISIONS_SQL = f"""WITH e AS (
+    SELECT area_code, series_id, {sqltext.iso_date('o.date')} AS obs_date, {sqltext.numeral('o.value')} AS value,
+           response_id, fetched_at
+    FROM (SELECT *, unnest(observations) AS o FROM series_responses
+          WHERE http_status = 200 AND observations IS NOT NULL)
+),
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY area_code, series_id, obs_date ORDER BY fetched_at, response_id, value NULLS FIRST) AS up,
+              row_number() OVER (PARTITION BY area_code, series_id, obs_date ORDER BY fetched_at DESC, response_id DESC, value DESC NULLS LAST) AS down
+    FROM e WHERE obs_date IS NOT NULL
+),
+g AS (
+    SELECT area_code, series_id, obs_date, count(DISTINCT response_id) AS vintages,
+           count(DISTINCT coalesce(CAST(value AS VARCHAR), '<null>')) AS distinct_values,
+           max(value) FILTER (WHERE up = 1) AS first_value, max(value) FILTER (WHERE down = 1) AS final_value
+    FROM r GROUP BY ALL
+)
+SELECT area_code, series_id, obs_date, vintages, first_value, final_value, distinct_values,
+       first_value IS DISTINCT FROM final_value AS revised
+FROM g WHERE vintages >= 2"""
+
 UPSERT_OBSERVATIONS_SQL = f"""WITH e AS (
     SELECT area_code, series_id, {sqltext.iso_date('o.date')} AS obs_date, {sqltext.numeral('o.value')} AS value,
            response_id, fetched_at

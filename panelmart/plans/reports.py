@@ -9,7 +9,8 @@ from panelmart.operators.episodes import direction_phases, episode_years, event_
 from panelmart.operators.timeintel import to_long
 from panelmart.operators.turning import turning_points
 from panelmart.plans import sqltext
-from panelmart.plans.panel import national_panel
+from panelmart.plans.companies import CRISIS_FUNDING_SQL, crisis_funding_table
+from panelmart.plans.panel import national_panel, panel_by_area
 from panelmart.schemas import PANEL_SERIES
 from panelmart.session import broadcast_if_small
 from panelmart.sources.tables import read_table
@@ -77,9 +78,48 @@ def rate_turning_points(panel: DataFrame, rate_col: str = "interest_rate_10yr",
     return turns.select("turn_date", "turn_type", "rate")
 
 
+def area_rate_turning_points(panel: DataFrame, rate_col: str = "interest_rate_10yr", threshold: float = 1.0) -> DataFrame:
+    """Confirmed peaks and troughs of the rate for every area (one walk per area)."""
+    turns = turning_points(panel, "area_code", "observation_date", rate_col, threshold)
+    return turns.select(F.col("key").alias("area_code"), "turn_date", "turn_type", "rate")
+
+
+def funding_by_episode(crisis: DataFrame, events: DataFrame) -> DataFrame:
+    """Positive crisis-year funding per event episode and sector, with the sector's share of the episode.
+
+    A crisis row belongs to the episode of its event name that covers its
+    event year; episodes are exploded into their years so the match is an
+    equi-join against a broadcast side.
+    """
+    years = broadcast_if_small(episode_years(event_episodes(events)).withColumnRenamed("event", "_ev"))
+    base = crisis.where(F.col("funding_total_usd") > 0)
+    j = base.join(years, (F.col("crisis_event") == F.col("_ev")) & (F.col("event_year") == F.col("year")))
+    g = j.groupBy(F.col("_ev").alias("event"), "start_year", "end_year", "gics_sector").agg(
+        F.count(F.lit(1)).alias("company_count"), F.sum("funding_total_usd").alias("total_funding_usd")
+    )
+    ep = Window.partitionBy("event", "start_year")
+    return g.withColumn(
+        "share", F.try_divide(F.col("total_funding_usd").cast("double"), F.sum("total_funding_usd").over(ep))
+    )
+
+
 # -- jobs over the input tables -------------------------------------------------
 
 
+def area_rate_turning_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel = panel_by_area(
+        read_table(spark, data_dir, "series_responses"),
+        read_table(spark, data_dir, "static_series"),
+        read_table(spark, data_dir, "calendar_dates"),
+        series=["interest_rate_10yr"],
+    )
+    return area_rate_turning_points(panel)
+
+
+def funding_by_episode_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funding_by_episode(crisis_funding_table(spark, data_dir), read_table(spark, data_dir, "economic_events"))
+
+
 def _panel(spark: SparkSession, data_dir: str, series=PANEL_SERIES) -> DataFrame:
     return national_panel(
         read_table(spark, data_dir, "series_responses"),
@@ -158,6 +198,18 @@ SELECT event, start_year, measure, mdd AS max_drawdown,
        trough AS trough_date
 FROM pk"""
 
+FUNDING_BY_EPISODE_SQL = f"""WITH {EPISODES_CTE},
+crisis_rows AS (
+    SELECT * FROM ({CRISIS_FUNDING_SQL}) WHERE funding_total_usd > 0
+),
+g AS (
+    SELECT e.event, e.start_year, e.end_year, c.gics_sector, count(*) AS company_count,
+           CAST(sum(c.funding_total_usd) AS BIGINT) AS total_funding_usd
+    FROM crisis_rows c JOIN episodes e ON c.crisis_event = e.event AND c.event_year BETWEEN e.start_year AND e.end_year
+    GROUP BY ALL
+)
+SELECT g.*, CAST(total_funding_usd AS DOUBLE) / sum(total_funding_usd) OVER (PARTITION BY event, start_year) AS share FROM g"""
+
 RATE_CYCLE_PHASES_SQL = f"""WITH {sqltext.panel_ctes(sqltext.NATIONAL, ["interest_rate_10yr"])},
 r AS (SELECT observation_date AS d, interest_rate_10yr AS v,
              lag(interest_rate_10yr) OVER (ORDER BY observation_date) AS pv

@@ -25,6 +25,7 @@ USES_LOOKUP = {
     "funding_macro_context",
     "funding_by_rate_regime",
     "real_funding_by_year",
+    "funding_by_episode",
 }
 ODD_CASES = [c for c in CASES if c[0] not in USES_LOOKUP]
 

@@ -57,6 +57,8 @@ CASES = [
     ("event_performance", reports.event_performance_table, reports.EVENT_PERFORMANCE_SQL),
     ("drawdown_by_episode", reports.drawdown_by_episode_table, reports.DRAWDOWN_BY_EPISODE_SQL),
     ("rate_cycle_phases", reports.rate_cycle_phases_table, reports.RATE_CYCLE_PHASES_SQL),
+    ("funding_by_episode", reports.funding_by_episode_table, reports.FUNDING_BY_EPISODE_SQL),
+    ("series_revisions", observations.series_revisions_table, observations.SERIES_REVISIONS_SQL),
     ("funding_macro_context", macro_funding.funding_macro_context_table, macro_funding.FUNDING_MACRO_CONTEXT_SQL),
     ("funding_by_rate_regime", macro_funding.funding_by_rate_regime_table, macro_funding.FUNDING_BY_RATE_REGIME_SQL),
     ("real_funding_by_year", macro_funding.real_funding_by_year_table, macro_funding.REAL_FUNDING_BY_YEAR_SQL),

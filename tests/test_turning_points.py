@@ -97,3 +97,19 @@ def test_phases_match_the_stated_rule(spark, ints):
     ]
     want = [(dates[a], dates[b], d, m, float(s), float(e)) for a, b, d, m, s, e in phases_by_text(ints)]
     assert got == want
+
+
+def test_every_area_walks_its_own_series(spark, sf001):
+    from panelmart.plans.panel import indicator_panel_by_area_table
+
+    panel = indicator_panel_by_area_table(spark, sf001).select("area_code", "observation_date", "interest_rate_10yr")
+    got = {}
+    for r in reports.area_rate_turning_points(panel).collect():
+        got.setdefault(r["area_code"], []).append((r["turn_date"], r["turn_type"]))
+    by_area = {}
+    for r in panel.where("interest_rate_10yr IS NOT NULL").orderBy("observation_date").collect():
+        by_area.setdefault(r["area_code"], []).append((r["observation_date"], r["interest_rate_10yr"]))
+    for area, seq in by_area.items():
+        dates = [d for d, _ in seq]
+        want = [(dates[i], t) for i, t in walk_by_text([v for _, v in seq])]
+        assert sorted(got.get(area, [])) == want
