@@ -4,9 +4,11 @@ A load writes a complete new snapshot into its own folder and only then
 records it as current, by appending one row to the table's commit list.  A
 load that fails half-way leaves a folder nobody points to, so readers keep
 seeing the previous snapshot; rerunning a load writes another snapshot and
-never touches the old ones.  Every path lives below one shared root (by
-default under the cluster's ``spark.checkpoint.dir``), so executors and a
-restarted driver see the same tables.
+never touches the old ones.  A table may also take *deltas*: folders
+appended after its latest snapshot and read together with it, so an
+incremental merge writes only what arrived.  Every path lives below one
+shared root (by default under the cluster's ``spark.checkpoint.dir``), so
+executors and a restarted driver see the same tables.
 """
 
 from __future__ import annotations
@@ -28,9 +30,13 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("kind", T.StringType()),
     ]
 )
 
+SNAPSHOT = "snapshot"
+DELTA = "delta"
+
 
 class Staging:
     """Named staging tables below ``root``, each a list of committed snapshots."""
@@ -38,8 +44,8 @@ class Staging:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Snapshots this instance committed; a staging area has one writer at a time.
-        self._mine: dict[str, str] = {}
+        # Commits this instance made, per table; a staging area has one writer at a time.
+        self._mine: dict[str, list[tuple[int, str, str]]] = {}
         # An empty append creates the commit list if it is missing, so reads never fail on it.
         spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(self._commits())
 
@@ -51,38 +57,60 @@ class Staging:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def write(self, name: str, df: DataFrame, metrics: dict | None = None, drop: tuple[str, ...] = ()) -> dict:
-        """Write ``df`` as the next snapshot of ``name``; returns ``rows`` and any ``metrics``.
-
-        Counts are observed on the write itself, so the data is read once.
-        """
+    def _commit(self, name: str, df: DataFrame, kind: str, metrics: dict | None, drop: tuple[str, ...]) -> dict:
         seq = time.time_ns()
         path = f"{self.root}/{name}/v{seq}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{name}_{seq}")
         extra = [c.alias(k) for k, c in (metrics or {}).items()]
         df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra).drop(*drop).write.parquet(path)
         got = {k: int(v or 0) for k, v in obs.get.items()}
-        commit = self.spark.createDataFrame([(name, seq, path, got["rows"])], COMMIT_SCHEMA)
+        commit = self.spark.createDataFrame([(name, seq, path, got["rows"], kind)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._commits())
-        self._mine[name] = path
+        self._mine.setdefault(name, self._history(name)).append((seq, kind, path))
         return got
 
-    def current(self, name: str) -> str | None:
-        """Path of the latest committed snapshot, or None when the table was never loaded."""
+    def write(self, name: str, df: DataFrame, metrics: dict | None = None, drop: tuple[str, ...] = ()) -> dict:
+        """Write ``df`` as the next snapshot of ``name``; returns ``rows`` and any ``metrics``.
+
+        Counts are observed on the write itself, so the data is read once.
+        """
+        return self._commit(name, df, SNAPSHOT, metrics, drop)
+
+    def append(self, name: str, df: DataFrame) -> dict:
+        """Add ``df`` as a delta of ``name``: read together with its latest snapshot."""
+        return self._commit(name, df, DELTA, None, ())
+
+    def _history(self, name: str) -> list[tuple[int, str, str]]:
         if name in self._mine:
             return self._mine[name]
-        commits = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits())
-        last = commits.where(F.col("table") == name).orderBy(F.desc("seq")).select("path").limit(1).collect()
-        return last[0]["path"] if last else None
+        commits = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits()).where(F.col("table") == name)
+        return sorted((r["seq"], r["kind"] or SNAPSHOT, r["path"]) for r in commits.select("seq", "kind", "path").collect())
+
+    def paths(self, name: str) -> list[str]:
+        """The latest snapshot of ``name`` and every delta committed after it."""
+        hist = self._history(name)
+        start = max((i for i, (_, kind, _) in enumerate(hist) if kind == SNAPSHOT), default=0)
+        return [p for _, _, p in hist[start:]]
+
+    def deltas(self, name: str) -> int:
+        """Number of deltas committed since the latest snapshot."""
+        paths = self.paths(name)
+        return len(paths) - (1 if self.current(name) in paths else 0)
+
+    def current(self, name: str) -> str | None:
+        """Path of the latest committed snapshot, or None when the table was never loaded."""
+        snaps = [p for _, kind, p in self._history(name) if kind == SNAPSHOT]
+        return snaps[-1] if snaps else None
 
     def exists(self, name: str) -> bool:
-        return self.current(name) is not None
+        return bool(self._history(name))
 
     def read(self, name: str) -> DataFrame:
-        path = self.current(name)
-        if path is None:
+        """The latest snapshot, with any later deltas appended to it."""
+        paths = self.paths(name)
+        if not paths:
             raise LookupError(f"staging table {name} has no snapshot")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
 
     # -- the load log -----------------------------------------------------------
 

@@ -22,21 +22,38 @@ from panelmart.streaming.sources import file_stream, run_available
 STORE = "observation_store"
 
 
+# Deltas tolerated before the store is folded into one snapshot again.
+COMPACT_AFTER = 16
+
+
 def merge_into_store(staging: Staging, landed: DataFrame) -> int:
-    """Merge long landed rows into the store; returns the store's row count."""
-    incoming = newest_per_slot(landed)
-    if staging.exists(STORE):
-        old = staging.read(STORE).select(
-            *SLOT, F.struct("fetched_at", "response_id", "value").alias("_v")
-        )
-        incoming = old.unionByName(incoming).groupBy(*SLOT).agg(F.max("_v").alias("_v"))
-    merged = incoming.select(*SLOT, "_v.fetched_at", "_v.response_id", "_v.value")
+    """Merge long landed rows into the store; returns the rows this merge added.
+
+    The merge appends the batch's newest row per slot as a delta, so its
+    cost follows the batch, not the store.  Reads take the newest row per
+    slot over the snapshot and its deltas; after ``COMPACT_AFTER`` deltas
+    the store is folded into a new snapshot.
+    """
+    incoming = newest_per_slot(landed).select(*SLOT, "_v.fetched_at", "_v.response_id", "_v.value")
+    added = staging.append(STORE, incoming)["rows"]
+    if staging.deltas(STORE) >= COMPACT_AFTER:
+        compact_store(staging)
+    return added
+
+
+def _newest(staging: Staging) -> DataFrame:
+    s = staging.read(STORE).select(*SLOT, F.struct("fetched_at", "response_id", "value").alias("_v"))
+    return s.groupBy(*SLOT).agg(F.max("_v").alias("_v"))
+
+
+def compact_store(staging: Staging) -> int:
+    """Fold the store's snapshot and deltas into one new snapshot (old folders stay untouched)."""
+    merged = _newest(staging).select(*SLOT, "_v.fetched_at", "_v.response_id", "_v.value")
     return staging.write(STORE, merged)["rows"]
 
 
 def read_store(staging: Staging) -> DataFrame:
-    s = staging.read(STORE)
-    return store_rows(s.select(*SLOT, F.struct("fetched_at", "response_id", "value").alias("_v")))
+    return store_rows(_newest(staging))
 
 
 def upsert_observations(staging: Staging, responses: DataFrame) -> DataFrame:

@@ -93,3 +93,14 @@ def test_incremental_panel_equals_rebuilt_panel(spark, sf0001):
     _split(spark, resp, src, "fetched_at")
     got = stream_panel.stream_panel(spark, src, static, cal, f"{work}/run", max_files_per_trigger=1)
     _same(got, panel_by_area(resp, static, cal))
+
+
+def test_store_compaction_keeps_the_newest_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(latest, "COMPACT_AFTER", 2)
+    resp = read_table(spark, sf0001, "series_responses")
+    ids = [r["response_id"] for r in resp.select("response_id").collect()]
+    st = Staging.fresh(spark)
+    for chunk in (ids[0::3], ids[1::3], ids[2::3]):
+        latest.upsert_observations(st, resp.where(F.col("response_id").isin(chunk)))
+    assert st.current(latest.STORE) is not None and st.deltas(latest.STORE) <= 1
+    _same(latest.read_store(st), store_rows(newest_per_slot(land_responses(resp))))
