@@ -1,15 +1,19 @@
 """Maintain every area's filled monthly panel incrementally as responses land.
 
 Each micro-batch appends its successful responses to a landed-responses table
-partitioned by area, finds the areas whose winning fetch changed, rebuilds
-the panel rows of those areas only (reading just their partitions), and
-replaces them in the stored panel.  Areas a batch does not touch are carried
-over unchanged.  Rebuilding is deterministic and picks winners by
-(fetched_at, response_id), so a replayed batch leaves the same panel.
+partitioned by area, rebuilds the panel rows of the areas the batch touches
+(reading just their partitions), and appends those rows to the stored panel
+as a delta tagged with a version.  Reading the panel takes, per area, the
+rows of its newest version; after ``COMPACT_AFTER`` deltas the panel is folded
+into one snapshot.  Areas a batch does not touch are never rewritten.
+Rebuilding is deterministic and picks winners by (fetched_at, response_id),
+so a replayed batch leaves the same panel.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +27,15 @@ from panelmart.streaming.sources import file_stream, run_available
 PANEL = "area_panel"
 
 
+# Deltas tolerated before the stored panel is folded into one snapshot again.
+COMPACT_AFTER = 16
+
+
 def update_panel(staging: Staging, landed_dir: str, batch: DataFrame, static: DataFrame, spine: DataFrame) -> None:
     """Fold one batch of responses into the stored panel.
 
     The affected areas stay a DataFrame: they select landed partitions and
-    static rows by semi-join and drop the stale panel rows by anti-join, so
-    no list of areas passes through the driver.
+    static rows by semi-join, so no list of areas passes through the driver.
     """
     batch.persist()
     try:
@@ -41,19 +48,26 @@ def update_panel(staging: Staging, landed_dir: str, batch: DataFrame, static: Da
         affected = affected.where(F.col("area_code").isNotNull()).distinct()
         landed = staging.spark.read.parquet(landed_dir).join(affected, "area_code", "left_semi")
         rebuilt = panel_by_area_from_spine(
-            landed,
-            static.join(affected, "area_code", "left_semi"),
-            spine,
-            areas=affected,
-        )
+            landed, static.join(affected, "area_code", "left_semi"), spine, areas=affected
+        ).withColumn("_version", F.lit(time.time_ns()))
         if have_panel:
-            kept = staging.read(PANEL).join(affected, "area_code", "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        staging.write(PANEL, rebuilt)
+            staging.append(PANEL, rebuilt)
+            if staging.deltas(PANEL) >= COMPACT_AFTER:
+                staging.write(PANEL, read_panel(staging, keep_version=True))
+        else:
+            staging.write(PANEL, rebuilt)
     finally:
         batch.unpersist()
 
 
+def read_panel(staging: Staging, keep_version: bool = False) -> DataFrame:
+    """The stored panel: for every area, the rows of its newest version."""
+    rows = staging.read(PANEL)
+    newest = rows.groupBy("area_code").agg(F.max("_version").alias("_version"))
+    out = rows.join(newest, ["area_code", "_version"], "left_semi")
+    return out if keep_version else out.drop("_version")
+
+
 def stream_panel(
     spark: SparkSession,
     source: str,
@@ -70,7 +84,7 @@ def stream_panel(
         update_panel(staging, f"{root}/landed", batch, static, spine)
 
     run_available(stream.writeStream.foreachBatch(fold), f"{root}/checkpoint")
-    return staging.read(PANEL).select("area_code", "observation_date", *PANEL_SERIES)
+    return read_panel(staging).select("area_code", "observation_date", *PANEL_SERIES)
 
 
 def stream_panel_incremental_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,16 @@ def test_store_compaction_keeps_the_newest_rows(spark, sf0001, monkeypatch):
         latest.upsert_observations(st, resp.where(F.col("response_id").isin(chunk)))
     assert st.current(latest.STORE) is not None and st.deltas(latest.STORE) <= 1
     _same(latest.read_store(st), store_rows(newest_per_slot(land_responses(resp))))
+
+
+def test_incremental_panel_with_compaction_equals_rebuilt_panel(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(stream_panel, "COMPACT_AFTER", 1)
+    resp = read_table(spark, sf0001, "series_responses")
+    static = read_table(spark, sf0001, "static_series")
+    cal = read_table(spark, sf0001, "calendar_dates")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    _split(spark, resp, src, "fetched_at")
+    got = stream_panel.stream_panel(spark, src, static, cal, f"{work}/run", max_files_per_trigger=1)
+    _same(got, panel_by_area(resp, static, cal))
