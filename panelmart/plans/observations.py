@@ -117,8 +117,8 @@ def series_coverage(responses: DataFrame, static: DataFrame) -> DataFrame:
 
 def failed_fetches(responses: DataFrame) -> DataFrame:
     """Fetch health per area and series: attempts, failures, usable fetch, last times."""
-    r = responses.select("area_code", "series_id", "http_status", "fetched_at", "observations")
-    good = (F.col("http_status") == 200) & F.coalesce(F.size("observations") > 0, F.lit(False))
+    r = responses.select("area_code", "series_id", "http_status", "fetched_at", F.col("observations.date").alias("_dates"))
+    good = (F.col("http_status") == 200) & F.coalesce(F.size("_dates") > 0, F.lit(False))
     return r.groupBy("area_code", "series_id").agg(
         F.count(F.lit(1)).alias("fetch_count"),
         F.count_if(~good).alias("failed_count"),
@@ -201,9 +201,30 @@ def series_revisions(responses: DataFrame) -> DataFrame:
     )
 
 
+def revision_magnitude(revisions: DataFrame) -> DataFrame:
+    """Per area and series: how many slots were revised and by how much, relative to the first value.
+
+    ``mean_abs_revision`` and ``max_abs_revision`` are over revised slots whose
+    first and final values are numbers and whose first value is not zero;
+    ``last_revised_date`` is the latest revised slot.
+    """
+    rel = F.abs(F.try_divide(F.col("final_value") - F.col("first_value"), F.abs(F.col("first_value"))))
+    return revisions.groupBy("area_code", "series_id").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count_if("revised").alias("revised_slots"),
+        F.avg(F.when(F.col("revised"), rel)).alias("mean_abs_revision"),
+        F.max(F.when(F.col("revised"), rel)).alias("max_abs_revision"),
+        F.max(F.when(F.col("revised"), F.col("obs_date"))).alias("last_revised_date"),
+    )
+
+
 # -- jobs over the input tables -------------------------------------------------
 
 
+def revision_magnitude_by_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revision_magnitude(series_revisions(read_table(spark, data_dir, "series_responses")))
+
+
 def series_revisions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_revisions(read_table(spark, data_dir, "series_responses"))
 
@@ -309,6 +330,14 @@ SELECT area_code, series_id, obs_date, vintages, first_value, final_value, disti
        first_value IS DISTINCT FROM final_value AS revised
 FROM g WHERE vintages >= 2"""
 
+REVISION_MAGNITUDE_BY_SERIES_SQL = f"""WITH rev AS ({SERIES_REVISIONS_SQL}),
+m AS (SELECT *, CASE WHEN first_value IS NULL OR final_value IS NULL OR first_value = 0 THEN NULL
+                     ELSE abs((final_value - first_value) / abs(first_value)) END AS rel FROM rev)
+SELECT area_code, series_id, count(*) AS slots, count(*) FILTER (WHERE revised) AS revised_slots,
+       avg(rel) FILTER (WHERE revised) AS mean_abs_revision, max(rel) FILTER (WHERE revised) AS max_abs_revision,
+       max(obs_date) FILTER (WHERE revised) AS last_revised_date
+FROM m GROUP BY area_code, series_id"""
+
 UPSERT_OBSERVATIONS_SQL = f"""WITH e AS (
     SELECT area_code, series_id, {sqltext.iso_date('o.date')} AS obs_date, {sqltext.numeral('o.value')} AS value,
            response_id, fetched_at

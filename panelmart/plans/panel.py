@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelmart.operators.align import align_series, pivot_series, resolve_slots
 from panelmart.operators.enrich import tag_events
-from panelmart.operators.fill import forward_fill
+from panelmart.operators.fill import forward_fill, forward_fill_bucketed
 from panelmart.operators.spine import business_days_from, keyed_spine, month_spine
 from panelmart.plans import sqltext
 from panelmart.plans.observations import SLOT, current_observations
@@ -160,6 +160,20 @@ def forward_fill_keyed(responses: DataFrame, static: DataFrame, calendar: DataFr
     return forward_fill(long, "month_date", ["value"], keys=("area_code", "series_id"))
 
 
+def forward_fill_keyed_bucketed(responses: DataFrame, static: DataFrame, calendar: DataFrame) -> DataFrame:
+    """:func:`forward_fill_keyed` computed with the two-level fill, one bucket per calendar year.
+
+    Each (area, series, year) is filled on its own and year tails are carried
+    across, so no window partition holds more than a year of one series.
+    """
+    spine = month_spine(calendar)
+    slots = aligned_slots(responses, static, spine)
+    keys = keyed_spine(_series_keys(all_areas(responses, static), PANEL_SERIES), spine)
+    rows = keys.select("area_code", "series_id", "month_date", F.lit(None).cast("double").alias("value"))
+    long = rows.unionByName(slots).groupBy("area_code", "series_id", "month_date").agg(F.max("value").alias("value"))
+    return forward_fill_bucketed(long, "month_date", "value", ("area_code", "series_id"), F.year("month_date"))
+
+
 def forward_fill_daily(
     responses: DataFrame, static: DataFrame, end: str = DAILY_FILL_END, series: list[str] = DAILY_SERIES
 ) -> DataFrame:
@@ -226,6 +240,10 @@ def forward_fill_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return forward_fill_keyed(*_inputs(spark, data_dir))
 
 
+def forward_fill_bucketed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forward_fill_keyed_bucketed(*_inputs(spark, data_dir))
+
+
 def forward_fill_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     r, s, _ = _inputs(spark, data_dir)
     return forward_fill_daily(r, s)

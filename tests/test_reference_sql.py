@@ -38,6 +38,7 @@ CASES = [
     ("align_exact", panel.align_exact_table, panel.ALIGN_EXACT_SQL),
     ("align_quarter", panel.align_quarter_table, panel.ALIGN_QUARTER_SQL),
     ("forward_fill_keyed", panel.forward_fill_keyed_table, panel.FORWARD_FILL_KEYED_SQL),
+    ("forward_fill_bucketed", panel.forward_fill_bucketed_table, panel.FORWARD_FILL_KEYED_SQL),
     ("forward_fill_daily", panel.forward_fill_daily_table, panel.FORWARD_FILL_DAILY_SQL),
     ("indicator_panel", panel.indicator_panel_table, panel.INDICATOR_PANEL_SQL),
     ("indicator_panel_by_area", panel.indicator_panel_by_area_table, panel.INDICATOR_PANEL_BY_AREA_SQL),
@@ -59,6 +60,7 @@ CASES = [
     ("rate_cycle_phases", reports.rate_cycle_phases_table, reports.RATE_CYCLE_PHASES_SQL),
     ("funding_by_episode", reports.funding_by_episode_table, reports.FUNDING_BY_EPISODE_SQL),
     ("series_revisions", observations.series_revisions_table, observations.SERIES_REVISIONS_SQL),
+    ("revision_magnitude_by_series", observations.revision_magnitude_by_series_table, observations.REVISION_MAGNITUDE_BY_SERIES_SQL),
     ("funding_macro_context", macro_funding.funding_macro_context_table, macro_funding.FUNDING_MACRO_CONTEXT_SQL),
     ("funding_by_rate_regime", macro_funding.funding_by_rate_regime_table, macro_funding.FUNDING_BY_RATE_REGIME_SQL),
     ("real_funding_by_year", macro_funding.real_funding_by_year_table, macro_funding.REAL_FUNDING_BY_YEAR_SQL),
