@@ -54,22 +54,29 @@ def align_series(
     exact: list[str],
     quarter: list[str],
     keys: tuple[str, ...] = ("area_code",),
+    cluster: bool = False,
 ) -> DataFrame:
     """Long aligned slots ``(keys…, series_id, month_date, value)`` on spine months only.
 
     ``obs`` carries ``series_id``, ``obs_date`` and a parsed ``value``.  The
-    spine is bounded (one row per month) and broadcast.
+    spine is bounded (one row per month) and broadcast.  With ``cluster`` the
+    slots are hash-partitioned by ``keys`` before the conflict check, so a
+    following per-key pivot and fill need no further shuffle.
     """
     cols = [*keys, "series_id", "obs_date", "value"]
-    parts = []
-    if exact:
-        parts.append(to_exact_slots(obs.where(F.col("series_id").isin(exact)).select(*cols)))
-    if quarter:
-        parts.append(to_quarter_slots(obs.where(F.col("series_id").isin(quarter)).select(*cols)))
-    slots = parts[0]
-    for p in parts[1:]:
-        slots = slots.unionByName(p)
+    # One pass: each observation names the spine months it may fill (its own
+    # month start, or the three months of its quarter) and is exploded once.
+    q = F.trunc("obs_date", "quarter")
+    quarter_months = F.sequence(q, F.add_months(q, 2), one_month())
+    own_month = F.when(F.dayofmonth("obs_date") == 1, F.array(F.col("obs_date")))
+    sid = F.col("series_id")
+    months = F.when(sid.isin(quarter) if quarter else F.lit(False), quarter_months).when(
+        sid.isin(exact) if exact else F.lit(False), own_month
+    )
+    slots = obs.where(sid.isin([*exact, *quarter])).select(*cols, F.explode(months).alias("month_date"))
     slots = slots.join(F.broadcast(spine.select("month_date")), "month_date", "left_semi")
+    if cluster:
+        slots = slots.repartition(*keys)
     return resolve_slots(slots, [*keys, "series_id", "month_date"])
 
 

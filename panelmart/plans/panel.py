@@ -12,13 +12,13 @@ the spine (one per month), so no window partition grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmart.operators.align import align_series, pivot_series, resolve_slots
 from panelmart.operators.enrich import tag_events
 from panelmart.operators.fill import forward_fill, forward_fill_bucketed
-from panelmart.operators.spine import business_days_from, keyed_spine, month_spine
+from panelmart.operators.spine import keyed_spine, month_spine, one_day
 from panelmart.plans import sqltext
 from panelmart.plans.observations import SLOT, current_observations
 from panelmart.schemas import (
@@ -52,6 +52,7 @@ def aligned_slots(
     spine: DataFrame,
     exact: list[str] = EXACT_SERIES,
     quarter: list[str] = QUARTER_SERIES,
+    cluster: bool = False,
 ) -> DataFrame:
     """``(area_code, series_id, month_date, value)`` for spine months that carry an observation."""
     cur = current_observations(
@@ -61,7 +62,7 @@ def aligned_slots(
         element_filter=_spine_elements(exact, quarter),
         static_filter=_spine_static(exact, quarter),
     )
-    return align_series(cur, spine, exact, quarter)
+    return align_series(cur, spine, exact, quarter, cluster=cluster)
 
 
 def all_areas(responses: DataFrame, static: DataFrame | None) -> DataFrame:
@@ -93,9 +94,9 @@ def panel_by_area_from_spine(
     """:func:`panel_by_area` over a given month spine (and, optionally, a given set of areas)."""
     exact = [s for s in series if s not in QUARTER_SERIES]
     quarter = [s for s in series if s in QUARTER_SERIES]
-    slots = aligned_slots(responses, static, spine, exact, quarter)
+    slots = aligned_slots(responses, static, spine, exact, quarter, cluster=True)
     areas = areas if areas is not None else all_areas(responses, static)
-    skeleton = keyed_spine(areas, spine).select(
+    skeleton = keyed_spine(areas.repartition("area_code"), spine).select(
         "area_code", "month_date", F.lit(None).cast("string").alias("series_id"), F.lit(None).cast("double").alias("value")
     )
     wide = pivot_series(skeleton.unionByName(slots), ["area_code", "month_date"], series)
@@ -180,18 +181,31 @@ def forward_fill_daily(
     """Business-day series per area: the last valid value carried over holidays and gaps.
 
     Each (area, series) runs from its earliest current observation through
-    ``end``.  Weekend observations still seed the fill.  Rows per key are
-    bounded by the calendar span, not by the data volume.
+    ``end``; weekend observations still seed the fill.  The current rows are
+    partitioned once by (area, series): the slot check, the start date (a
+    window minimum), the business-day rows (generated next to each series'
+    first observation) and the fill all run inside that partitioning, with no
+    further shuffle.  Rows per key are bounded by the calendar span, not by
+    the data volume.
     """
-    cur = resolve_slots(current_observations(responses, static, series=series), SLOT)
-    starts = cur.groupBy("area_code", "series_id").agg(F.min("obs_date").alias("_start"))
-    days = business_days_from(starts, "_start", end).select(
-        *SLOT, F.lit(None).cast("double").alias("value"), F.lit(True).alias("_out")
+    keys = ("area_code", "series_id")
+    cur = current_observations(responses, static, series=series).repartition(*keys)
+    slots = resolve_slots(cur, SLOT)
+    slots = slots.withColumn("_start", F.min("obs_date").over(Window.partitionBy(*keys)))
+    stop = F.lit(end).cast("date")
+    days = F.when(
+        (F.col("obs_date") == F.col("_start")) & (F.col("_start") <= stop),
+        F.filter(F.sequence(F.col("_start"), stop, one_day()), lambda d: ~F.dayofweek(d).isin(1, 7)),
+    )
+    skeleton = F.transform(
+        F.coalesce(days, F.array().cast("array<date>")),
+        lambda d: F.struct(d.alias("obs_date"), F.lit(None).cast("double").alias("value"), F.lit(True).alias("_out")),
     )
-    rows = days.unionByName(cur.select(*SLOT, "value", F.lit(False).alias("_out")))
+    own = F.array(F.struct(F.col("obs_date"), F.col("value"), F.lit(False).alias("_out")))
+    rows = slots.select(*keys, F.inline(F.concat(own, skeleton)))
     g = rows.groupBy(*SLOT).agg(F.max("value").alias("value"), F.bool_or("_out").alias("_out"))
     g = g.withColumn("is_filled", F.col("value").isNull())
-    filled = forward_fill(g, "obs_date", ["value"], keys=("area_code", "series_id"))
+    filled = forward_fill(g, "obs_date", ["value"], keys=keys)
     return filled.where("_out").select(*SLOT, "value", "is_filled")
 
 
