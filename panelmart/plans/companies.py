@@ -347,6 +347,39 @@ def approx_funding_percentiles(companies: DataFrame, lookup: DataFrame) -> DataF
     )
 
 
+def funding_velocity(companies: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per sector and first funding year: funding per round and how many raise again within two years.
+
+    Base: companies with positive funding and a valid first funding date
+    (sector from the lookup).  ``funding_per_round`` divides the funding of
+    rows with at least one round by their rounds.  A company raises again
+    within two years when its last funding date is valid, later than its
+    first and no more than 24 months after it.
+    """
+    c = sector_updated(
+        companies.select("market", "gics_sector", "funding_total_usd", "funding_rounds", "first_funding_at", "last_funding_at"),
+        lookup,
+    )
+    c = _funded_year(c).where(positive_funding())
+    last = F.when(is_iso_date_text("last_funding_at"), F.to_date("last_funding_at", "yyyy-MM-dd"))
+    again = (last > F.col("_fd")) & (last <= F.add_months(F.col("_fd"), 24))
+    rounds = F.col("funding_rounds")
+    g = c.groupBy("gics_sector", "funding_year").agg(
+        F.count(F.lit(1)).alias("company_count"),
+        F.sum(F.when(rounds > 0, F.col("funding_total_usd"))).alias("_f"),
+        F.sum(F.when(rounds > 0, rounds)).alias("_r"),
+        F.count_if(F.coalesce(again, F.lit(False))).alias("raised_again_2y"),
+    )
+    return g.select(
+        "gics_sector",
+        "funding_year",
+        "company_count",
+        F.try_divide(F.col("_f").cast("double"), F.col("_r")).alias("funding_per_round"),
+        "raised_again_2y",
+        (F.col("raised_again_2y") / F.col("company_count")).alias("raised_again_share"),
+    )
+
+
 # -- curated sector returns ------------------------------------------------------
 
 SECTOR_COLUMNS = ["year", "event", "sector", "return_pct", "performance_rank"]
@@ -467,6 +500,10 @@ def approx_funding_percentiles_table(spark: SparkSession, data_dir: str) -> Data
     return approx_funding_percentiles(_c(spark, data_dir), _l(spark, data_dir))
 
 
+def funding_velocity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funding_velocity(_c(spark, data_dir), _l(spark, data_dir))
+
+
 def sector_rotation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_rotation(read_table(spark, data_dir, "sector_returns"))
 
@@ -633,3 +670,18 @@ SECTOR_RETURN_PARSE_AUDIT_SQL = """SELECT * FROM (
            NOT EXISTS (SELECT 1 FROM economic_events e WHERE e.year = s.year AND e.event = s.event) AS unknown_event
     FROM sector_returns s
 ) WHERE bad_return OR unknown_event"""
+
+FUNDING_VELOCITY_SQL = f"""WITH {UPDATED_COMPANIES_CTE},
+b AS (
+    SELECT gics_sector, CAST(year({_iso_date('first_funding_at')}) AS INTEGER) AS funding_year, funding_total_usd,
+           funding_rounds, {_iso_date('first_funding_at')} AS fd,
+           CASE WHEN {_iso_valid('last_funding_at')} THEN {_iso_date('last_funding_at')} END AS ld
+    FROM updated
+    WHERE first_funding_at IS NOT NULL AND first_funding_at <> '' AND funding_total_usd > 0
+)
+SELECT gics_sector, funding_year, count(*) AS company_count,
+       CAST(sum(funding_total_usd) FILTER (WHERE funding_rounds > 0) AS DOUBLE)
+         / nullif(sum(funding_rounds) FILTER (WHERE funding_rounds > 0), 0) AS funding_per_round,
+       count(*) FILTER (WHERE ld > fd AND ld <= fd + INTERVAL 24 MONTH) AS raised_again_2y,
+       CAST(count(*) FILTER (WHERE ld > fd AND ld <= fd + INTERVAL 24 MONTH) AS DOUBLE) / count(*) AS raised_again_share
+FROM b GROUP BY 1, 2"""

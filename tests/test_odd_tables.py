@@ -26,6 +26,7 @@ USES_LOOKUP = {
     "funding_by_rate_regime",
     "real_funding_by_year",
     "funding_by_episode",
+    "funding_velocity",
 }
 ODD_CASES = [c for c in CASES if c[0] not in USES_LOOKUP]
 
