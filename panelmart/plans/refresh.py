@@ -177,7 +177,29 @@ VIEW_ORDER = [
 ]
 
 
-def publish_views(staging: Staging, responses: DataFrame, static: DataFrame) -> DataFrame:
+class InputStaging:
+    """Read-only staging over a folder of input tables, for publishing views without a refresh.
+
+    Companies come back with the sector update applied and the month spine is
+    built from the date file, both lazily, so the views equal those over a
+    refreshed staging area and nothing is written.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def read(self, name: str) -> DataFrame:
+        if name == "companies":
+            return sector_updated(
+                read_table(self.spark, self.data_dir, "companies"), read_table(self.spark, self.data_dir, "market_sectors")
+            )
+        if name == "month_spine":
+            return month_spine(read_table(self.spark, self.data_dir, "calendar_dates"))
+        return read_table(self.spark, self.data_dir, name)
+
+
+def publish_views(staging: Staging | InputStaging, responses: DataFrame, static: DataFrame) -> DataFrame:
     """Create or replace the eight views in dependency order; returns each view's row count."""
     spark = staging.spark
     companies = staging.read("companies")
@@ -250,14 +272,11 @@ def land_series_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_marts_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the inputs (copies of the tables), refresh the spine and sectors, then publish."""
-    staging = Staging.fresh(spark)
-    copy_tables(staging, data_dir, list(CURATED))
-    refresh_month_spine(staging, read_table(spark, data_dir, "calendar_dates"))
-    copy_company_staging(staging, read_table(spark, data_dir, "companies"))
-    apply_sector_lookup(staging)
+    """Publish the eight views over the input tables taken as current staging."""
     return publish_views(
-        staging, read_table(spark, data_dir, "series_responses"), read_table(spark, data_dir, "static_series")
+        InputStaging(spark, data_dir),
+        read_table(spark, data_dir, "series_responses"),
+        read_table(spark, data_dir, "static_series"),
     )
 
 
