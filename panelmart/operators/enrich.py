@@ -30,7 +30,7 @@ def apply_lookup(
     dim = lookup.where(F.col(lookup_key).isNotNull()).groupBy(F.rtrim(lookup_key).alias("_lk")).agg(
         F.first(lookup_value).alias("_lv"), F.count(F.lit(1)).alias("_ln")
     )
-    dim = broadcast_if_small(dim)
+    dim = broadcast_if_small(dim, bound=lookup)
     joined = df.join(dim, F.trim(F.col(key)) == F.col("_lk"), "left")
     matched = F.col("_lk").isNotNull()
     dup = F.when(
@@ -57,6 +57,7 @@ def tag_events(df: DataFrame, events: DataFrame, year, how: str = "left", prefix
             F.col("year").alias(f"{prefix}year"),
             F.col("event").alias(f"{prefix}event"),
             F.col("description").alias(f"{prefix}description"),
-        )
+        ),
+        bound=events,
     )
     return df.join(ev, year == F.col(f"{prefix}year"), how)

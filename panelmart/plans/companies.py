@@ -55,8 +55,13 @@ def positive_funding():
     return F.col("funding_total_usd") > 0
 
 
-def sector_updated(companies: DataFrame, lookup: DataFrame, matched_col: str | None = None) -> DataFrame:
-    """Companies with ``gics_sector`` set from the market lookup; ``market`` unchanged."""
+def sector_updated(companies: DataFrame, lookup: DataFrame | None, matched_col: str | None = None) -> DataFrame:
+    """Companies with ``gics_sector`` set from the market lookup; ``market`` unchanged.
+
+    ``lookup=None`` means the rows already carry the update (staged companies).
+    """
+    if lookup is None:
+        return companies
     return apply_lookup(companies, lookup, "market", "gics_sector", matched_col=matched_col)
 
 
@@ -255,7 +260,9 @@ def company_date_audit(companies: DataFrame) -> DataFrame:
 
 def unmapped_markets(companies: DataFrame, lookup: DataFrame) -> DataFrame:
     """Space-trimmed markets that match no lookup key, with affected rows and stale sectors."""
-    keys = broadcast_if_small(lookup.where(F.col("market").isNotNull()).select(F.rtrim("market").alias("_lk")).distinct())
+    keys = broadcast_if_small(
+        lookup.where(F.col("market").isNotNull()).select(F.rtrim("market").alias("_lk")).distinct(), bound=lookup
+    )
     c = companies.where(F.col("market").isNotNull()).select(F.trim("market").alias("market"), "gics_sector")
     miss = c.join(keys, F.col("market") == F.col("_lk"), "left_anti")
     return miss.groupBy("market").agg(
@@ -409,7 +416,8 @@ def sector_leaders(returns: DataFrame) -> DataFrame:
 def sector_return_parse_audit(returns: DataFrame, events: DataFrame) -> DataFrame:
     """Sector returns with unclean text or an event name unknown to the calendar in that year."""
     known = broadcast_if_small(
-        events.select(F.col("year").alias("_y"), F.col("event").alias("_ev")).distinct().withColumn("_hit", F.lit(True))
+        events.select(F.col("year").alias("_y"), F.col("event").alias("_ev")).distinct().withColumn("_hit", F.lit(True)),
+        bound=events,
     )
     j = returns.join(known, (F.col("year") == F.col("_y")) & (F.col("event") == F.col("_ev")), "left")
     bad = F.col("return_pct").isNull() | ~F.col("return_pct").rlike(CLEAN_RETURN)

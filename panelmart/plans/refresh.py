@@ -26,7 +26,7 @@ from panelmart.plans.companies import (
     sector_updated,
 )
 from panelmart.plans.panel import national_panel, with_calendar_events
-from panelmart.schemas import COMPANIES, CURATED, MARKET_SECTORS, MONTH_SPINE, PANEL_SERIES, RATE_CYCLE_COLUMNS
+from panelmart.schemas import COMPANIES, CURATED, MONTH_SPINE, PANEL_SERIES, RATE_CYCLE_COLUMNS
 from panelmart.sources.csv_files import conform, read_csv
 from panelmart.sources.responses import land_responses
 from panelmart.sources.staging import Staging
@@ -204,12 +204,11 @@ def publish_views(staging: Staging | InputStaging, responses: DataFrame, static:
     spark = staging.spark
     companies = staging.read("companies")
     events = staging.read("economic_events")
-    no_lookup = spark.createDataFrame([], MARKET_SECTORS)
     builders = {
         "indicator_panel": lambda: national_panel(responses, static, None, spine=staging.read("month_spine")),
         "companies_clean": lambda: companies.withColumn("market", F.trim("market")),
-        "companies_with_events": lambda: companies_with_events(companies, no_lookup, events),
-        "crisis_funding": lambda: crisis_funding(companies, no_lookup, events),
+        "companies_with_events": lambda: companies_with_events(companies, None, events),
+        "crisis_funding": lambda: crisis_funding(companies, None, events),
         "sector_rotation": lambda: sector_rotation(staging.read("sector_returns")),
         "funding_summary": lambda: funding_summary(spark.table("crisis_funding")),
         "economic_indicators": lambda: with_calendar_events(spark.table("indicator_panel"), events).select(

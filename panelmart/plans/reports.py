@@ -18,21 +18,21 @@ from panelmart.sources.tables import read_table
 DRAWDOWN_SERIES = ["sp500", "nasdaq", "gold"]
 
 
-def _episode_months(panel: DataFrame, episodes: DataFrame, measures: list[str]) -> DataFrame:
+def _episode_months(panel: DataFrame, events: DataFrame, measures: list[str]) -> DataFrame:
     """Non-NULL panel values of each measure tagged with every episode covering their year.
 
-    The year range of an episode is exploded into years (a handful per
-    episode, from a fixed calendar) so the range condition becomes an
-    equi-join against a broadcast side.
+    The year range of an episode is exploded into years (one row per distinct
+    event and year of the calendar, so the calendar's row count bounds it) and
+    the range condition becomes an equi-join against a broadcast side.
     """
     long = to_long(panel, "observation_date", measures)
-    years = broadcast_if_small(episode_years(episodes))
+    years = broadcast_if_small(episode_years(event_episodes(events)), bound=events)
     return long.join(years, F.year("observation_date") == F.col("year")).drop("year")
 
 
 def event_performance(panel: DataFrame, events: DataFrame, measures: list[str] = PANEL_SERIES) -> DataFrame:
     """First and last value of each series over each event episode, and their relative change."""
-    m = _episode_months(panel, event_episodes(events), measures)
+    m = _episode_months(panel, events, measures)
     d = "observation_date"
     g = m.groupBy("event", "start_year", "end_year", "measure").agg(
         F.min(d).alias("first_date"),
@@ -47,7 +47,7 @@ def event_performance(panel: DataFrame, events: DataFrame, measures: list[str] =
 
 def drawdown_by_episode(panel: DataFrame, events: DataFrame, measures: list[str] = DRAWDOWN_SERIES) -> DataFrame:
     """Deepest fall from a running high within each episode, with its peak and trough months."""
-    m = _episode_months(panel, event_episodes(events), measures)
+    m = _episode_months(panel, events, measures)
     key = ["event", "start_year", "measure"]
     d = "observation_date"
     w = Window.partitionBy(*key).orderBy(d)
@@ -91,7 +91,9 @@ def funding_by_episode(crisis: DataFrame, events: DataFrame) -> DataFrame:
     event year; episodes are exploded into their years so the match is an
     equi-join against a broadcast side.
     """
-    years = broadcast_if_small(episode_years(event_episodes(events)).withColumnRenamed("event", "_ev"))
+    years = broadcast_if_small(
+        episode_years(event_episodes(events)).withColumnRenamed("event", "_ev"), bound=events
+    )
     base = crisis.where(F.col("funding_total_usd") > 0)
     j = base.join(years, (F.col("crisis_event") == F.col("_ev")) & (F.col("event_year") == F.col("year")))
     g = j.groupBy(F.col("_ev").alias("event"), "start_year", "end_year", "gics_sector").agg(

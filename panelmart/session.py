@@ -34,15 +34,17 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/panelmart/{kind}/{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only after counting it; larger sides take a shuffle join.
 
     Used for the fixed dimensions (event calendar, market lookup).  The count
     is one cheap job over a small table and is the size check that makes the
     broadcast safe; past the limit the join falls back to a sort-merge or a
-    shuffled hash join chosen by Spark.
+    shuffled hash join chosen by Spark.  ``bound`` may name a plain table whose
+    row count bounds ``df``'s (the table ``df`` was filtered or aggregated
+    from), so the check is a single scan without a shuffle.
     """
-    n = df.count()
+    n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
