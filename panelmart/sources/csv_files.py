@@ -41,14 +41,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .schema(_text_schema(n))
         .csv(path)
     )
-    return raw.select(
-        *[
-            (F.col(f"_c{i}") if f.dataType == T.StringType() else F.trim(F.col(f"_c{i}")).cast(f.dataType)).alias(
-                f.name
-            )
-            for i, f in enumerate(schema.fields)
-        ]
-    )
+    return raw.select(*[_convert(F.col(f"_c{i}"), f, path).alias(f.name) for i, f in enumerate(schema.fields)])
+
+
+def _convert(c, field: T.StructField, path: str):
+    """Text to the field's type; whole numbers must look like whole numbers, whatever the session's ANSI mode."""
+    if field.dataType == T.StringType():
+        return c
+    s = F.trim(c)
+    if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+        ok = s.rlike(r"^[+-]?[0-9]+$") & s.try_cast(field.dataType).isNotNull()
+        bad = F.raise_error(F.concat(F.lit(f"{path}: {field.name} is not a whole number: '"), c, F.lit("'")))
+        return F.when(c.isNull() | (s == ""), F.lit(None).cast(field.dataType)).when(ok, s.cast(field.dataType)).otherwise(
+            bad.cast(field.dataType)
+        )
+    return s.cast(field.dataType)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

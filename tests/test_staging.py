@@ -106,3 +106,15 @@ def test_static_series_file_with_bom_and_quotes(spark):
     path = _csv(folder, "gold.csv", '﻿"Date","Value"\r\n"01/01/1915","19.25"\r\n"02/01/1915",""\r\n"","3"')
     rows = sorted(read_series_file(spark, path, "gold", "US", "MM/dd/yyyy").collect(), key=lambda r: r["obs_date"])
     assert [(str(r["obs_date"]), r["value"]) for r in rows] == [("1915-01-01", 19.25), ("1915-02-01", None)]
+
+
+def test_bad_year_fails_even_without_ansi_mode(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bad = _csv(folder, "events.csv", "year,event,description\r\n20x1,Shock,x\r\n")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        out = refresh.refresh_external_staging(_stage(spark), {"economic_events": bad})
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert out[0]["status"] == "FAILED" and "whole number" in out[0]["error_message"]
