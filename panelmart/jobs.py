@@ -27,6 +27,7 @@ JOBS = {
     "repeated_companies": companies.repeated_companies_table,
     "time_to_first_funding": companies.time_to_first_funding_table,
     "funding_velocity": companies.funding_velocity_table,
+    "follow_on_by_event": companies.follow_on_by_event_table,
     "approx_distinct_companies": companies.approx_distinct_companies_table,
     "approx_funding_percentiles": companies.approx_funding_percentiles_table,
     "company_outcome_model": model.company_outcome_model_table,

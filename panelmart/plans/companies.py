@@ -387,6 +387,32 @@ def funding_velocity(companies: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def follow_on_by_event(companies: DataFrame, lookup: DataFrame, events: DataFrame) -> DataFrame:
+    """US companies with positive funding, split by whether their first funding year had an event.
+
+    Per sector and ``crisis_year`` flag: companies, how many raised again
+    within two years of their first funding (a valid last funding date later
+    than the first and at most 24 months after it), and that share.
+    """
+    c = sector_updated(
+        companies.where(is_country("USA")).select(
+            "market", "gics_sector", "funding_total_usd", "first_funding_at", "last_funding_at", "country_code"
+        ),
+        lookup,
+    )
+    c = _funded_year(c).where(positive_funding())
+    years = broadcast_if_small(
+        events.where(F.col("year").isNotNull()).select(F.col("year").alias("_ey")).distinct(), bound=events
+    )
+    c = c.join(years, F.col("funding_year") == F.col("_ey"), "left").withColumn("crisis_year", F.col("_ey").isNotNull())
+    last = F.when(is_iso_date_text("last_funding_at"), F.to_date("last_funding_at", "yyyy-MM-dd"))
+    again = F.coalesce((last > F.col("_fd")) & (last <= F.add_months(F.col("_fd"), 24)), F.lit(False))
+    g = c.groupBy("gics_sector", "crisis_year").agg(
+        F.count(F.lit(1)).alias("company_count"), F.count_if(again).alias("raised_again_2y")
+    )
+    return g.withColumn("raised_again_share", F.col("raised_again_2y") / F.col("company_count"))
+
+
 # -- curated sector returns ------------------------------------------------------
 
 SECTOR_COLUMNS = ["year", "event", "sector", "return_pct", "performance_rank"]
@@ -512,6 +538,10 @@ def funding_velocity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding_velocity(_c(spark, data_dir), _l(spark, data_dir))
 
 
+def follow_on_by_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return follow_on_by_event(_c(spark, data_dir), _l(spark, data_dir), _e(spark, data_dir))
+
+
 def sector_rotation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_rotation(read_table(spark, data_dir, "sector_returns"))
 
@@ -693,3 +723,20 @@ SELECT gics_sector, funding_year, count(*) AS company_count,
        count(*) FILTER (WHERE ld > fd AND ld <= fd + INTERVAL 24 MONTH) AS raised_again_2y,
        CAST(count(*) FILTER (WHERE ld > fd AND ld <= fd + INTERVAL 24 MONTH) AS DOUBLE) / count(*) AS raised_again_share
 FROM b GROUP BY 1, 2"""
+
+FOLLOW_ON_BY_EVENT_SQL = f"""WITH {UPDATED_COMPANIES_CTE},
+b AS (
+    SELECT gics_sector, {_iso_date('first_funding_at')} AS fd,
+           CASE WHEN {_iso_valid('last_funding_at')} THEN {_iso_date('last_funding_at')} END AS ld
+    FROM updated
+    WHERE rtrim(country_code) = 'USA' AND first_funding_at IS NOT NULL AND first_funding_at <> ''
+      AND funding_total_usd > 0
+),
+f AS (
+    SELECT gics_sector, EXISTS (SELECT 1 FROM economic_events e WHERE e.year = year(b.fd)) AS crisis_year,
+           coalesce(ld > fd AND ld <= fd + INTERVAL 24 MONTH, false) AS again
+    FROM b
+)
+SELECT gics_sector, crisis_year, count(*) AS company_count, count(*) FILTER (WHERE again) AS raised_again_2y,
+       CAST(count(*) FILTER (WHERE again) AS DOUBLE) / count(*) AS raised_again_share
+FROM f GROUP BY 1, 2"""

@@ -27,6 +27,7 @@ USES_LOOKUP = {
     "real_funding_by_year",
     "funding_by_episode",
     "funding_velocity",
+    "follow_on_by_event",
 }
 ODD_CASES = [c for c in CASES if c[0] not in USES_LOOKUP]
 

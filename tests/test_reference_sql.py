@@ -24,6 +24,7 @@ CASES = [
     ("repeated_companies", companies.repeated_companies_table, companies.REPEATED_COMPANIES_SQL),
     ("time_to_first_funding", companies.time_to_first_funding_table, companies.TIME_TO_FIRST_FUNDING_SQL),
     ("funding_velocity", companies.funding_velocity_table, companies.FUNDING_VELOCITY_SQL),
+    ("follow_on_by_event", companies.follow_on_by_event_table, companies.FOLLOW_ON_BY_EVENT_SQL),
     ("sector_rotation", companies.sector_rotation_table, companies.SECTOR_ROTATION_SQL),
     ("sector_leaders", companies.sector_leaders_table, companies.SECTOR_LEADERS_SQL),
     ("sector_return_parse_audit", companies.sector_return_parse_audit_table, companies.SECTOR_RETURN_PARSE_AUDIT_SQL),
