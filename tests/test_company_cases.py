@@ -171,3 +171,14 @@ def test_sector_leaders_rank_with_ties_and_nulls(spark):
     )
     got = {r["sector"]: r["leader_rank"] for r in C.sector_leaders(df).collect()}
     assert got == {"a": 1, "b": 1, "c": 3, "d": None}
+
+
+def test_rollup_ignores_input_order_and_partitioning(spark, sf0001):
+    from panelmart.sources.tables import read_table
+
+    c = read_table(spark, sf0001, "companies")
+    lk = read_table(spark, sf0001, "market_sectors")
+    ev = read_table(spark, sf0001, "economic_events")
+    a = C.funding_summary(C.crisis_funding(c, lk, ev))
+    b = C.funding_summary(C.crisis_funding(c.repartition(7).orderBy(F.rand(3)), lk.repartition(2), ev))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -49,3 +49,20 @@ def test_winner_choice_skips_observation_values(spark, sf0001):
     text = plan_text(latest_fetches(read_table(spark, sf0001, "series_responses")))
     scan = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     assert "value:string" not in scan and "date:string" in scan
+
+
+def test_many_file_landings_are_not_reshuffled(spark, sf0001):
+    import os
+    import tempfile
+
+    from panelmart.session import spread
+    from panelmart.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/responses"
+    parts = spark.sparkContext.defaultParallelism + 2
+    read_table(spark, sf0001, "series_responses").repartition(parts).write.parquet(folder)
+    many = spark.read.parquet(folder)
+    assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) >= spark.sparkContext.defaultParallelism
+    assert "REPARTITION_BY_NUM" not in plan_text(spread(many, "response_id"))
+    one = read_table(spark, sf0001, "series_responses")
+    assert "REPARTITION_BY_NUM" in plan_text(spread(one, "response_id"))
