@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count of a dimension we are willing to ship to every executor.
+# Largest row count of a dimension we are willing to ship to every executor,
+# unless the session sets panelmart.broadcastMaxRows.
 BROADCAST_MAX_ROWS = 200_000
 
 
@@ -34,7 +35,7 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/panelmart/{kind}/{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only after counting it; larger sides take a shuffle join.
 
     Used for the fixed dimensions (event calendar, market lookup).  The count
@@ -44,6 +45,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound:
     row count bounds ``df``'s (the table ``df`` was filtered or aggregated
     from), so the check is a single scan without a shuffle.
     """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get("panelmart.broadcastMaxRows", str(BROADCAST_MAX_ROWS)))
     n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -66,3 +66,22 @@ def test_many_file_landings_are_not_reshuffled(spark, sf0001):
     assert "REPARTITION_BY_NUM" not in plan_text(spread(many, "response_id"))
     one = read_table(spark, sf0001, "series_responses")
     assert "REPARTITION_BY_NUM" in plan_text(spread(one, "response_id"))
+
+
+def test_broadcast_limit_follows_the_session_setting(spark, sf0001):
+    from panelmart.session import broadcast_if_small
+    from panelmart.sources.tables import read_table
+
+    def hinted(df) -> bool:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain(extended=True)
+        return "strategy=broadcast" in buf.getvalue()
+
+    lk = read_table(spark, sf0001, "market_sectors")
+    assert hinted(broadcast_if_small(lk))
+    spark.conf.set("panelmart.broadcastMaxRows", "1")
+    try:
+        assert not hinted(broadcast_if_small(lk))
+    finally:
+        spark.conf.unset("panelmart.broadcastMaxRows")
