@@ -1,9 +1,12 @@
 """Count failed load steps per table and day as the load log grows.
 
 A streaming aggregation keeps one small state row per (table, day) in the
-checkpointed state store; without a watermark no late row is dropped.  Every
-micro-batch rewrites the (small) alert table from the full state, so a
-restart resumes from saved state without double counting.
+checkpointed state store; without a watermark no late row is dropped.  In
+update mode each micro-batch emits only the (table, day) counts it changed;
+they are appended to the alert table as a delta tagged with the batch id, and
+reads take the newest version of every (table, day).  A restart resumes from
+saved state without double counting, and a replayed batch re-emits the same
+counts under the same id.
 """
 
 from __future__ import annotations
@@ -28,14 +31,33 @@ def alert_counts(log: DataFrame) -> DataFrame:
     )
 
 
+# Deltas tolerated before the alert table is folded into one snapshot again.
+COMPACT_AFTER = 16
+KEY = ["table_name", "day"]
+
+
+def read_alerts(staging: Staging, keep_version: bool = False) -> DataFrame:
+    """Current counts: the newest emitted row of every (table, day)."""
+    rows = staging.read(ALERTS)
+    newest = rows.groupBy(*KEY).agg(F.max("_batch").alias("_batch"))
+    out = rows.join(newest, [*KEY, "_batch"], "left_semi")
+    return out if keep_version else out.drop("_batch")
+
+
 def stream_alerts(spark: SparkSession, source: str, staging: Staging, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     counts = alert_counts(file_stream(spark, source, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        staging.write(ALERTS, batch)
+        rows = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+        if not staging.exists(ALERTS):
+            staging.write(ALERTS, rows)
+            return
+        staging.append(ALERTS, rows)
+        if staging.deltas(ALERTS) >= COMPACT_AFTER:
+            staging.write(ALERTS, read_alerts(staging, keep_version=True))
 
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return staging.read(ALERTS)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return read_alerts(staging)
 
 
 def stream_load_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:

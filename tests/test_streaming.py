@@ -117,3 +117,14 @@ def test_incremental_panel_with_compaction_equals_rebuilt_panel(spark, sf0001, m
     _split(spark, resp, src, "fetched_at")
     got = stream_panel.stream_panel(spark, src, static, cal, f"{work}/run", max_files_per_trigger=1)
     _same(got, panel_by_area(resp, static, cal))
+
+
+def test_load_alert_stream_with_compaction(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(alerts, "COMPACT_AFTER", 1)
+    log = read_table(spark, sf0001, "load_log")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    _split(spark, log, src, "executed_at")
+    got = alerts.stream_alerts(spark, src, Staging(spark, f"{work}/st"), f"{work}/ckpt", max_files_per_trigger=1)
+    _same(got, alerts.alert_counts(log))
