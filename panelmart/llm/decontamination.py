@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelmart.llm.lineage import keep_result
 from panelmart.llm.words import ascii_lower, corpus_counts, document_key, words
+from panelmart.session import broadcast_if_small
 from panelmart.sources.tables import read_table
 
 # Windows broadcast at a time: some tens of MB.
@@ -70,7 +71,7 @@ def find_windows(docs: DataFrame, windows: DataFrame, per_block: int = WINDOWS_P
 def contamination(
     docs: DataFrame, items: DataFrame, keep: Sequence[str] = ("doc_id",), length: int = 13, one_in: int = 20
 ) -> DataFrame:
-    """How much of each document repeats benchmark items, as (doc, n_words, n_hit, item_ids, contaminated).
+    """How much of each document repeats benchmark items, as (doc, key, n_words, n_hit, item_ids, contaminated).
 
     ``doc`` is a struct of the columns named in ``keep``.  Documents are
     compared with every run of ``length`` item words, A to Z in lower case.  A
@@ -96,11 +97,18 @@ def contamination(
     )
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return counted.join(hits, "key", "left").select(
-        "doc", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "doc", "key", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", F.array()).alias("item_ids"),
         ((n_hit > 0) & (n_hit * one_in >= F.col("n_words"))).alias("contaminated"),
     )
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that are not contaminated, as they are."""
+    found = contamination(docs, items).where("contaminated").select("key").distinct()
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), document_key().alias("key"))
+    return keyed.join(broadcast_if_small(found), "key", "left_anti").select("doc.*")
+
+
 def contamination_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the words that it shares with benchmark items, and the verdict."""
     found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def keep_result(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and store it in the shared folder named by ``spark.checkpoint.dir``.
+def use_shared_folder(spark: SparkSession) -> None:
+    """Store results in the folder named by ``spark.checkpoint.dir``.
 
-    Later steps read the stored rows, also after the loss of executors.  Only a
-    local session may leave the folder unset; it then gets a temporary one.
+    Only a local session may leave it unset; it then gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all nodes")
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
+
+
+def keep_result(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and store it in the shared folder.
+
+    Later steps read the stored rows, also after the loss of executors.
+    """
+    use_shared_folder(df.sparkSession)
     return df.checkpoint()
