@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +15,10 @@ from panelmart.llm.hashes import WORD_BYTE, TextHashes, scramble, shingles
 from panelmart.sources.tables import read_table
 
 BITS = 128
+COMPARED = T.StructType(
+    [T.StructField("n_chars", T.LongType())]
+    + [T.StructField(name, T.StringType()) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+)
 # Documents in id order are handled in blocks of about this many, but in no more than MOST_BLOCKS.
 BLOCK_ROWS = 2000
 MOST_BLOCKS = 10_000
@@ -33,9 +40,28 @@ def simhash(text: str | None) -> str:
     return np.packbits(2 * votes > len(terms)).tobytes().hex()
 
 
-@F.pandas_udf(T.StringType())
-def simhash_of(text: pd.Series) -> pd.Series:
-    return text.map(simhash)
+@F.pandas_udf(T.BinaryType())
+def packed(text: pd.Series) -> pd.Series:
+    """Texts compressed, so that moving them takes half the space."""
+    return text.map(lambda t: zlib.compress((t or "").encode(), 1))
+
+
+def edit(text: str, following: str) -> str:
+    """A text whose last quarter of code points gives way to as many from the start of another, or to all of it."""
+    quarter = len(text) // 4
+    return text[: len(text) - quarter] + following[:quarter]
+
+
+@F.pandas_udf(COMPARED)
+def compared(text: pd.Series, following: pd.Series) -> pd.DataFrame:
+    """Digest and fingerprints of packed texts, edited with the packed ones that follow them."""
+    rows = []
+    for own, other in zip(text, following):
+        whole = zlib.decompress(own).decode()
+        changed = edit(whole, zlib.decompress(other).decode() if other else "")
+        digest = hashlib.sha256(changed.encode()).hexdigest()
+        rows.append((len(whole), digest, simhash(whole), simhash(changed)))
+    return pd.DataFrame(rows, columns=["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"])
 
 
 def distance(a: Column, b: Column) -> Column:
@@ -78,14 +104,14 @@ def near_fingerprints(prints: DataFrame, queries: DataFrame, radius: int = 3) ->
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
-    """Each document beside the one that follows by ascending id, as (block, last, id, doc_id, text, next_text).
+    """Each document beside the one that follows by ascending id, as (block, last, id, doc_id, packed, next_packed).
 
     After the last comes the first.  Ids are cut into ranges; the first
     document of a range is also put at the end of the range before, marked
     ``last``, so that every range finds its followers by itself.
     """
     least = -(1 << 63)  # rows without an id come first
-    rows = docs.select(F.coalesce("doc_id", F.lit(least)).alias("id"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.coalesce("doc_id", F.lit(least)).alias("id"), "doc_id", packed("text").alias("packed"))
     blocks = int(min(MOST_BLOCKS, max(1, docs.count() // BLOCK_ROWS)))
     ranges = rows.select("id").repartitionByRange(blocks, "id").groupBy(F.spark_partition_id()).agg(F.min("id").alias("first"))
     firsts = np.array(sorted({row["first"] for row in ranges.collect()}), dtype=np.int64)
@@ -97,8 +123,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
         return pd.Series([[b, (b - 1) % len(firsts)] if first else [b] for b, first in zip(own, opens)])
 
     placed = rows.select("*", F.posexplode(blocks_of("id")).alias("last", "block"))
-    following = Window.partitionBy("block").orderBy("last", "id", "text")
-    return placed.withColumn("next_text", F.lead("text").over(following))
+    following = Window.partitionBy("block").orderBy("last", "id", "packed")
+    return placed.withColumn("next_packed", F.lead("packed").over(following))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -114,14 +140,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     several first rows only one follows the last.
     """
     rows = with_next_text(docs)
-    n_chars = F.length("text")
-    quarter = F.floor(n_chars / 4).cast("int")
-    edited = F.concat(F.left("text", n_chars - quarter), F.left("next_text", quarter))
-    printed = rows.select(
-        "block", "last", "id", "doc_id", n_chars.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        simhash_of("text").alias("fingerprint"), simhash_of(edited).alias("edited_fingerprint"), "text",
-    )
-    following = Window.partitionBy("block").orderBy("last", "id", "text")
+    printed = rows.select("block", "last", "id", "doc_id", "packed", compared("packed", "next_packed").alias("c"))
+    printed = printed.select("block", "last", "id", "doc_id", "packed", "c.*")
+    following = Window.partitionBy("block").orderBy("last", "id", "packed")
     return printed.withColumn("next", F.lead("fingerprint").over(following)).where("last = 0").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
