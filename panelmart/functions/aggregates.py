@@ -15,7 +15,7 @@ def int_avg(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     total = F.sum(c)
     n = F.count(c)
-    return F.when(n > 0, (total.cast("decimal(38,0)") / n).cast("bigint"))
+    return F.when(n > 0, F.call_function("div", total, n))
 
 
 def rtrim_eq(c, value: str) -> Column:

@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with an optional fraction, optional exponent.
-NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Optional sign, digits with an optional fraction; no exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c) -> Column:
@@ -51,13 +51,13 @@ def parse_numeral(c) -> Column:
     does a numeral too large for a double.
     """
     s = strip_ws(c)
-    return _finite(F.when(s.rlike(NUMERAL), s.cast("double")))
+    return _finite(F.when(s.rlike(NUMERAL), s.try_cast("double")))
 
 
 def parse_plain_decimal(c) -> Column:
     """Space-trimmed text read as a signed decimal without exponent, else NULL."""
     s = F.trim(_col(c))
-    return F.when(s.rlike(PLAIN_DECIMAL), s.cast("double"))
+    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
 
 
 def is_iso_date_text(c) -> Column:

@@ -26,6 +26,7 @@ JOBS = {
     "unmapped_markets": companies.unmapped_markets_table,
     "repeated_companies": companies.repeated_companies_table,
     "time_to_first_funding": companies.time_to_first_funding_table,
+    "funding_gap_by_state": companies.funding_gap_by_state_table,
     "funding_velocity": companies.funding_velocity_table,
     "follow_on_by_event": companies.follow_on_by_event_table,
     "approx_distinct_companies": companies.approx_distinct_companies_table,

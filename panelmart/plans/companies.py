@@ -97,7 +97,8 @@ def status_is(label: str):
 
 def funding_summary(crisis: DataFrame) -> DataFrame:
     """Positive funding by sector and year, with sector subtotals and a grand total, labelled."""
-    base = crisis.where(positive_funding())
+    # One condition, so that rows without funding have their dates checked too.
+    base = crisis.where(F.when(F.col("first_funding_year").isNotNull(), positive_funding()))
     f = F.col("funding_total_usd")
     out = rollup_summary(
         base,
@@ -313,6 +314,28 @@ def time_to_first_funding(companies: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def funding_gap_by_state(companies: DataFrame, events: DataFrame, country: str = "USA") -> DataFrame:
+    """Per state: median months from first to last funding, for companies first funded in event years and others.
+
+    The exact medians keep one counter per distinct number of months, so a
+    state with a third of all rows takes no more memory than others.
+    """
+    first, last = funding_date(), parse_iso_date(F.col("last_funding_at"), what="last_funding_at")
+    dated = companies.where(is_country(country)).select("state_code", first.alias("first"), last.alias("last"))
+    dated = dated.where(F.col("first").isNotNull() & F.col("last").isNotNull())
+    months = 12 * (F.year("last") - F.year("first")) + F.month("last") - F.month("first")
+    gaps = dated.select("state_code", F.year("first").alias("year"), months.alias("months"))
+    years = events.where(F.col("year").isNotNull()).select("year", F.lit(True).alias("in_event")).distinct()
+    tagged = gaps.join(broadcast_if_small(years), "year", "left")
+    event, other = F.col("in_event").isNotNull(), F.col("in_event").isNull()
+    return tagged.groupBy("state_code").agg(
+        F.count_if(event).alias("event_companies"),
+        F.median(F.when(event, F.col("months"))).cast("double").alias("event_median_months"),
+        F.count_if(other).alias("other_companies"),
+        F.median(F.when(other, F.col("months"))).cast("double").alias("other_median_months"),
+    ).withColumn("difference_months", F.col("event_median_months") - F.col("other_median_months"))
+
+
 # Sketch size for distinct counts: 2^14 registers, about 0.8 % standard error;
 # small groups are held as exact coupon lists.
 HLL_LG_K = 14
@@ -416,7 +439,7 @@ def follow_on_by_event(companies: DataFrame, lookup: DataFrame, events: DataFram
 # -- curated sector returns ------------------------------------------------------
 
 SECTOR_COLUMNS = ["year", "event", "sector", "return_pct", "performance_rank"]
-CLEAN_RETURN = r"^-?[0-9]+(\.[0-9]+)?$"
+CLEAN_RETURN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def sector_rotation(returns: DataFrame) -> DataFrame:
@@ -542,6 +565,10 @@ def follow_on_by_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_on_by_event(_c(spark, data_dir), _l(spark, data_dir), _e(spark, data_dir))
 
 
+def funding_gap_by_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funding_gap_by_state(_c(spark, data_dir), _e(spark, data_dir))
+
+
 def sector_rotation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_rotation(read_table(spark, data_dir, "sector_returns"))
 
@@ -690,6 +717,24 @@ SELECT gics_sector, count(*) AS companies, CAST(quantile_cont(days, 0.5) AS DOUB
        count(*) FILTER (WHERE days < 0) AS negative_count
 FROM base GROUP BY gics_sector"""
 
+FUNDING_GAP_BY_STATE_SQL = f"""WITH dated AS (
+    SELECT state_code, CAST({_iso_date('first_funding_at')} AS DATE) AS f, CAST({_iso_date('last_funding_at')} AS DATE) AS l
+    FROM companies WHERE rtrim(country_code) = 'USA' AND {_iso_valid('first_funding_at')} AND {_iso_valid('last_funding_at')}
+),
+gaps AS (
+    SELECT state_code, 12 * (year(l) - year(f)) + month(l) - month(f) AS months,
+           year(f) IN (SELECT year FROM economic_events WHERE year IS NOT NULL) AS in_event
+    FROM dated
+),
+medians AS (
+    SELECT state_code, count(*) FILTER (WHERE in_event) AS event_companies,
+           CAST(quantile_cont(months, 0.5) FILTER (WHERE in_event) AS DOUBLE) AS event_median_months,
+           count(*) FILTER (WHERE NOT in_event) AS other_companies,
+           CAST(quantile_cont(months, 0.5) FILTER (WHERE NOT in_event) AS DOUBLE) AS other_median_months
+    FROM gaps GROUP BY state_code
+)
+SELECT *, event_median_months - other_median_months AS difference_months FROM medians"""
+
 SECTOR_ROTATION_SQL = "SELECT year, event, sector, return_pct, performance_rank FROM sector_returns"
 
 SECTOR_LEADERS_SQL = """WITH r AS (

@@ -48,12 +48,9 @@ def load_failures_by_table(log: DataFrame) -> DataFrame:
     )
 
 
-# The day a refresh is checked from, as used by the daily report.
-REPORT_DAY = "2026-03-01"
-
-
-def load_report_table(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    return load_report(read_table(spark, data_dir, "load_log"), day)
+def load_report_table(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    """The load steps since ``day``, by default of today."""
+    return load_report(read_table(spark, data_dir, "load_log"), day or dt.date.today())
 
 
 def load_failures_by_table_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +59,9 @@ def load_failures_by_table_table(spark: SparkSession, data_dir: str) -> DataFram
 
 # -- reference SQL (DuckDB dialect); tests compare the plans above with these ------
 
-LOAD_REPORT_SQL = f"""SELECT table_name, status, rows_loaded, error_message, executed_at FROM load_log
-WHERE executed_at >= TIMESTAMP '{REPORT_DAY} 00:00:00'
+# To be formatted with the day.
+LOAD_REPORT_SQL = """SELECT table_name, status, rows_loaded, error_message, executed_at FROM load_log
+WHERE executed_at >= TIMESTAMP '{day} 00:00:00'
 ORDER BY executed_at DESC, log_id DESC"""
 
 LOAD_FAILURES_BY_TABLE_SQL = """SELECT procedure_name, table_name, count(*) AS steps,

@@ -12,6 +12,8 @@ the spine (one per month), so no window partition grows with the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +33,6 @@ from panelmart.schemas import (
 )
 from panelmart.sources.tables import read_table
 
-# Last business day the daily series are filled through.
-DAILY_FILL_END = "2026-03-31"
-
 
 def _spine_elements(exact: list[str], quarter: list[str]):
     """Array filter keeping what alignment can use: month starts, or all of a quarterly series."""
@@ -176,7 +175,7 @@ def forward_fill_keyed_bucketed(responses: DataFrame, static: DataFrame, calenda
 
 
 def forward_fill_daily(
-    responses: DataFrame, static: DataFrame, end: str = DAILY_FILL_END, series: list[str] = DAILY_SERIES
+    responses: DataFrame, static: DataFrame, end: dt.date | str, series: list[str] = DAILY_SERIES
 ) -> DataFrame:
     """Business-day series per area: the last valid value carried over holidays and gaps.
 
@@ -192,7 +191,7 @@ def forward_fill_daily(
     cur = current_observations(responses, static, series=series).repartition(*keys)
     slots = resolve_slots(cur, SLOT)
     slots = slots.withColumn("_start", F.min("obs_date").over(Window.partitionBy(*keys)))
-    stop = F.lit(end).cast("date")
+    stop = F.lit(str(end)).cast("date")
     days = F.when(
         (F.col("obs_date") == F.col("_start")) & (F.col("_start") <= stop),
         F.filter(F.sequence(F.col("_start"), stop, one_day()), lambda d: ~F.dayofweek(d).isin(1, 7)),
@@ -260,7 +259,9 @@ def forward_fill_bucketed_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forward_fill_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     r, s, _ = _inputs(spark, data_dir)
-    return forward_fill_daily(r, s)
+    dates = read_table(spark, data_dir, "calendar_dates")
+    end = dates.agg(F.max(F.try_to_date("observation_date", "yyyy-MM-dd"))).first()[0]
+    return forward_fill_daily(r, s, end)
 
 
 def build_month_spine_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +365,7 @@ obs AS (SELECT DISTINCT area_code, series_id, obs_date, value FROM cur
 starts AS (SELECT area_code, series_id, min(obs_date) AS s FROM obs GROUP BY ALL),
 days AS (
     SELECT st.area_code, st.series_id, CAST(x.d AS DATE) AS obs_date
-    FROM starts st, LATERAL (SELECT unnest(generate_series(CAST(st.s AS TIMESTAMP), TIMESTAMP '{DAILY_FILL_END}', INTERVAL 1 DAY)) AS d) x
+    FROM starts st, LATERAL (SELECT unnest(generate_series(CAST(st.s AS TIMESTAMP), (SELECT max(TRY_CAST(observation_date AS TIMESTAMP)) FROM calendar_dates), INTERVAL 1 DAY)) AS d) x
     WHERE dayofweek(CAST(x.d AS DATE)) NOT IN (0, 6)
 ),
 valid AS (SELECT * FROM obs WHERE value IS NOT NULL)

@@ -77,7 +77,7 @@ def _run_step(staging: Staging, procedure: str, table: str, work) -> dict:
         rows = int(work())
         outcome = dict(procedure_name=procedure, table_name=table, status="SUCCESS", rows_loaded=rows, error_message=None)
     except Exception as e:
-        msg = (str(e).strip().splitlines() or [type(e).__name__])[0][:1000] or type(e).__name__
+        msg = str(e).strip() or type(e).__name__
         outcome = dict(procedure_name=procedure, table_name=table, status="FAILED", rows_loaded=0, error_message=msg)
     staging.append_log([outcome])
     return outcome

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions import parse_numeral, parse_series_date
+from panelmart.functions import is_blank, parse_numeral, parse_series_date
 from panelmart.session import spread
 
 
@@ -43,7 +43,7 @@ def land_responses(responses: DataFrame) -> DataFrame:
 
 def static_observations(static: DataFrame) -> DataFrame:
     """Static series rows typed: blank dates dropped, dates parsed per series format, values parsed."""
-    rows = static.where(F.col("date_text").isNotNull() & (F.trim("date_text") != ""))
+    rows = static.where(~is_blank("date_text"))
     return rows.select(
         "area_code",
         "series_id",

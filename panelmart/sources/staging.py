@@ -64,9 +64,11 @@ class Staging:
         extra = [c.alias(k) for k, c in (metrics or {}).items()]
         df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra).drop(*drop).write.parquet(path)
         got = {k: int(v or 0) for k, v in obs.get.items()}
+        # Read before the commit is written, so that it is not listed twice.
+        history = self._mine.setdefault(name, self._history(name))
         commit = self.spark.createDataFrame([(name, seq, path, got["rows"], kind)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._commits())
-        self._mine.setdefault(name, self._history(name)).append((seq, kind, path))
+        history.append((seq, kind, path))
         return got
 
     def write(self, name: str, df: DataFrame, metrics: dict | None = None, drop: tuple[str, ...] = ()) -> dict:

@@ -39,8 +39,9 @@ KEY = ["table_name", "day"]
 def read_alerts(staging: Staging, keep_version: bool = False) -> DataFrame:
     """Current counts: the newest emitted row of every (table, day)."""
     rows = staging.read(ALERTS)
-    newest = rows.groupBy(*KEY).agg(F.max("_batch").alias("_batch"))
-    out = rows.join(newest, [*KEY, "_batch"], "left_semi")
+    # A batch that was published twice leaves equal rows, of which one stays.
+    newest = rows.groupBy(*KEY).agg(F.max(F.struct("_batch", *[c for c in rows.columns if c not in (*KEY, "_batch")])).alias("newest"))
+    out = newest.select(*KEY, "newest.*").select(*rows.columns)
     return out if keep_version else out.drop("_batch")
 
 

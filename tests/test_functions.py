@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from panelmart.functions.aggregates import int_avg
 from panelmart.functions import is_iso_date_text, parse_iso_date, parse_numeral, parse_plain_decimal
 
 
@@ -54,3 +55,14 @@ def test_empty_date_is_null_and_malformed_fails(spark):
 def test_parse_never_yields_nan(spark):
     df = spark.createDataFrame([("NaN",), ("-Infinity",), ("1e400",)], "s string")
     assert df.select(parse_numeral("s").alias("v")).where(F.col("v").isNotNull()).count() == 0
+
+
+def test_numerals_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("12\x85",), ("12\n",), ("12",)], "t string")
+    got = [tuple(r) for r in df.select(parse_numeral("t"), parse_plain_decimal("t")).collect()]
+    assert got == [(None, None), (12.0, None), (12.0, 12.0)]
+
+
+def test_whole_average_is_never_rounded_up(spark):
+    df = spark.range(3_000_000).select(F.when(F.col("id") == 0, 0).otherwise(1).alias("x"))
+    assert df.agg(int_avg("x")).first()[0] == 0

@@ -152,7 +152,7 @@ def test_daily_fill_covers_business_days_and_flags_fills(spark):
         spark,
         [(1, "sp500", "US", "2026-01-01T00:00:00", 200, [("2026-03-26", "10"), ("2026-03-27", "."), ("2026-03-28", "12")])],
     )
-    rows = {r["obs_date"]: (r["value"], r["is_filled"]) for r in forward_fill_daily(resp, R.static(spark, [])).collect()}
+    rows = {r["obs_date"]: (r["value"], r["is_filled"]) for r in forward_fill_daily(resp, R.static(spark, []), "2026-03-31").collect()}
     assert rows == {
         D(2026, 3, 26): (10.0, False),
         D(2026, 3, 27): (10.0, True),

@@ -23,6 +23,7 @@ CASES = [
     ("unmapped_markets", companies.unmapped_markets_table, companies.UNMAPPED_MARKETS_SQL),
     ("repeated_companies", companies.repeated_companies_table, companies.REPEATED_COMPANIES_SQL),
     ("time_to_first_funding", companies.time_to_first_funding_table, companies.TIME_TO_FIRST_FUNDING_SQL),
+    ("funding_gap_by_state", companies.funding_gap_by_state_table, companies.FUNDING_GAP_BY_STATE_SQL),
     ("funding_velocity", companies.funding_velocity_table, companies.FUNDING_VELOCITY_SQL),
     ("follow_on_by_event", companies.follow_on_by_event_table, companies.FOLLOW_ON_BY_EVENT_SQL),
     ("sector_rotation", companies.sector_rotation_table, companies.SECTOR_ROTATION_SQL),
@@ -83,6 +84,6 @@ def test_plan_matches_reference_sql(spark, sf001, con, name, job, sql):
 
 
 def test_load_report_order(spark, sf001, con):
-    df = loads.load_report_table(spark, sf001)
+    df = loads.load_report_table(spark, sf001, "2026-03-01")
     cols = df.columns
-    assert_same_rows(rows_of_spark(df, cols), rows_of_duck(con, loads.LOAD_REPORT_SQL, cols), ordered=True)
+    assert_same_rows(rows_of_spark(df, cols), rows_of_duck(con, loads.LOAD_REPORT_SQL.format(day="2026-03-01"), cols), ordered=True)

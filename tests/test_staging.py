@@ -118,3 +118,12 @@ def test_bad_year_fails_even_without_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert out[0]["status"] == "FAILED" and "whole number" in out[0]["error_message"]
+
+
+def test_a_reopened_staging_area_lists_each_delta_once(spark, tmp_path):
+    root = f"file://{tmp_path}/staging"
+    Staging(spark, root).write("t", spark.range(3))
+    again = Staging(spark, root)
+    again.append("t", spark.range(3, 5))
+    assert sorted(r["id"] for r in again.read("t").collect()) == [0, 1, 2, 3, 4]
+    assert again.deltas("t") == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -128,3 +129,12 @@ def test_load_alert_stream_with_compaction(spark, sf0001, monkeypatch):
     _split(spark, log, src, "executed_at")
     got = alerts.stream_alerts(spark, src, Staging(spark, f"{work}/st"), f"{work}/ckpt", max_files_per_trigger=1)
     _same(got, alerts.alert_counts(log))
+
+
+def test_a_replayed_alert_batch_counts_once(spark, tmp_path):
+    staging = Staging(spark, f"file://{tmp_path}/staging")
+    row = [("t", dt.date(2025, 1, 2), 3, 1, None, 0)]
+    kinds = "table_name string, day date, steps bigint, failures bigint, first_failure_at timestamp_ntz, _batch bigint"
+    staging.write(alerts.ALERTS, spark.createDataFrame(row, kinds))
+    staging.append(alerts.ALERTS, spark.createDataFrame(row, kinds))
+    assert [tuple(r)[:4] for r in alerts.read_alerts(staging).collect()] == [row[0][:4]]
