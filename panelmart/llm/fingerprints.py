@@ -104,7 +104,7 @@ def near_fingerprints(prints: DataFrame, queries: DataFrame, radius: int = 3) ->
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
-    """Each document beside the one that follows by ascending id, as (block, last, id, doc_id, packed, next_packed).
+    """Each document beside the one that follows by ascending id, as (block, last, place, doc_id, packed, next_packed).
 
     After the last comes the first.  Ids are cut into ranges; the first
     document of a range is also put at the end of the range before, marked
@@ -124,7 +124,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
     placed = rows.select("*", F.posexplode(blocks_of("id")).alias("last", "block"))
     following = Window.partitionBy("block").orderBy("last", "id", "packed")
-    return placed.withColumn("next_packed", F.lead("packed").over(following))
+    return placed.select("*", F.lead("packed").over(following).alias("next_packed"), F.row_number().over(following).alias("place"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -140,9 +140,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     several first rows only one follows the last.
     """
     rows = with_next_text(docs)
-    printed = rows.select("block", "last", "id", "doc_id", "packed", compared("packed", "next_packed").alias("c"))
-    printed = printed.select("block", "last", "id", "doc_id", "packed", "c.*")
-    following = Window.partitionBy("block").orderBy("last", "id", "packed")
+    printed = rows.select("block", "last", "place", "doc_id", compared("packed", "next_packed").alias("c"))
+    printed = printed.select("block", "last", "place", "doc_id", "c.*")
+    following = Window.partitionBy("block").orderBy("place")
     return printed.withColumn("next", F.lead("fingerprint").over(following)).where("last = 0").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
