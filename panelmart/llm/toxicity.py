@@ -50,17 +50,20 @@ class Classifier(NamedTuple):
 
 
 class Examples:
-    """Texts as sparse rows over a list of terms."""
+    """Texts as sparse rows over a list of terms; other terms are not kept."""
 
-    def __init__(self, texts: list[tuple[np.ndarray, np.ndarray]], terms: np.ndarray):
+    def __init__(self, texts: list[str | None], terms: np.ndarray):
         place = np.full(TERMS, -1)
         place[terms] = np.arange(len(terms))
-        row = np.repeat(np.arange(len(texts)), [len(t) for t, _ in texts])
-        column = place[np.concatenate([t for t, _ in texts])]
-        known = column >= 0
+        columns, values = [], []
+        for text in texts:
+            found, weights = term_weights(text)
+            known = place[found] >= 0
+            columns.append(place[found[known]])
+            values.append(weights[known])
         self.size, self.width = len(texts), len(terms)
-        self.row, self.column = row[known], column[known]
-        self.value = np.concatenate([v for _, v in texts])[known]
+        self.row = np.repeat(np.arange(len(texts)), [len(c) for c in columns])
+        self.column, self.value = np.concatenate(columns), np.concatenate(values)
 
     def outputs(self, weights: np.ndarray, bias: float) -> np.ndarray:
         return np.bincount(self.row, self.value * weights[self.column], self.size) + bias
@@ -69,11 +72,17 @@ class Examples:
         return np.bincount(self.column, self.value * by_output[self.row], self.width)
 
 
-def telling_terms(positive: list, unlabelled: list, support: int, ratio: float) -> np.ndarray:
+def texts_with(texts: list[str | None]) -> np.ndarray:
+    """For each term the number of texts that hold it."""
+    counts = np.zeros(TERMS, dtype=np.int64)
+    for text in texts:
+        counts[term_weights(text)[0]] += 1
+    return counts
+
+
+def telling_terms(positive: list[str | None], unlabelled: list[str | None], support: int, ratio: float) -> np.ndarray:
     """Terms found in ``support`` positive texts and at least ``ratio`` times as often there as in unlabelled ones."""
-    in_positive, in_unlabelled = (
-        np.bincount(np.concatenate([t for t, _ in texts]), minlength=TERMS) for texts in (positive, unlabelled)
-    )
+    in_positive, in_unlabelled = texts_with(positive), texts_with(unlabelled)
     often = in_positive * len(unlabelled) >= ratio * in_unlabelled * len(positive)
     return np.flatnonzero((in_positive >= support) & often)
 
@@ -90,13 +99,12 @@ def fit(
     back up that term until it is not.  Gradients are taken over all examples
     and followed with momentum and a rate for each weight.
     """
-    positive_terms, unlabelled_terms = [term_weights(t) for t in positive], [term_weights(t) for t in unlabelled]
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     bias = np.log(prior / (1 - prior))
     if not positive or not unlabelled:
         return Classifier(np.zeros(0, dtype=np.int64), np.zeros(0), float(bias))
-    terms = telling_terms(positive_terms, unlabelled_terms, support, ratio)
-    p, u = Examples(positive_terms, terms), Examples(unlabelled_terms, terms)
+    terms = telling_terms(positive, unlabelled, support, ratio)
+    p, u = Examples(positive, terms), Examples(unlabelled, terms)
     model = np.append(np.zeros(len(terms)), bias)
     mean, square = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, steps + 1):
