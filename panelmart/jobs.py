@@ -1,7 +1,9 @@
 """Every job by name, for running from the command line or a scheduler.
 
 Each entry takes (spark, data_dir), reads the input tables below
-``data_dir`` and returns the result as a DataFrame.
+``data_dir`` and returns the result as a DataFrame.  Streams and refreshes
+also take a ``run_dir`` in which later runs go on, and refreshes the paths of
+the curated ``files``.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ JOBS = {
     "observation_conflicts": observations.observation_conflicts_table,
     "series_coverage": observations.series_coverage_table,
     "failed_fetches": observations.failed_fetches_table,
+    "unassigned_static_rows": observations.unassigned_static_rows_table,
     "series_revisions": observations.series_revisions_table,
     "revision_magnitude_by_series": observations.revision_magnitude_by_series_table,
     "upsert_observations": latest.upsert_observations_table,
@@ -79,6 +82,8 @@ JOBS = {
     "load_report": loads.load_report_table,
     "load_failures_by_table": loads.load_failures_by_table_table,
     "refresh_company_staging": refresh.refresh_company_staging_table,
+    "refresh_all": refresh.refresh_all_table,
+    "daily_run": refresh.daily_run_table,
     "publish_marts": refresh.publish_marts_table,
     "stream_land_responses": land.stream_land_responses_table,
     "stream_latest_vintage": latest.stream_latest_vintage_table,

@@ -115,6 +115,13 @@ def series_coverage(responses: DataFrame, static: DataFrame) -> DataFrame:
     )
 
 
+def unassigned_static_rows(static: DataFrame) -> DataFrame:
+    """Static rows that name no area or no series and so belong to none, with how many carry a number."""
+    return static.where(F.col("area_code").isNull() | F.col("series_id").isNull()).groupBy("area_code", "series_id").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count(parse_numeral("value_text")).alias("value_count")
+    )
+
+
 def failed_fetches(responses: DataFrame) -> DataFrame:
     """Fetch health per area and series: attempts, failures, usable fetch, last times."""
     r = responses.select("area_code", "series_id", "http_status", "fetched_at", F.col("observations.date").alias("_dates"))
@@ -251,6 +258,10 @@ def series_coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unassigned_static_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unassigned_static_rows(read_table(spark, data_dir, "static_series"))
+
+
 def failed_fetches_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_fetches(read_table(spark, data_dir, "series_responses"))
 
@@ -301,6 +312,9 @@ SELECT area_code, series_id, min(source) AS source, min(obs_date) AS first_date,
        max(obs_date) FILTER (WHERE value IS NOT NULL) AS last_valid_date
 FROM d GROUP BY area_code, series_id"""
 
+UNASSIGNED_STATIC_ROWS_SQL = f"""SELECT area_code, series_id, count(*) AS row_count, count({sqltext.numeral('value_text')}) AS value_count
+FROM static_series WHERE area_code IS NULL OR series_id IS NULL GROUP BY area_code, series_id"""
+
 FAILED_FETCHES_SQL = """WITH r AS (
     SELECT *, (http_status = 200 AND coalesce(len(observations), 0) > 0) AS good FROM series_responses
 )

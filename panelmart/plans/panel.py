@@ -34,10 +34,17 @@ from panelmart.schemas import (
 from panelmart.sources.tables import read_table
 
 
+# Dates that are real whatever the month and year, and not the first of a month.
+WITHIN_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[2-9]|1[0-9]|2[0-8])\z"
+
+
 def _spine_elements(exact: list[str], quarter: list[str]):
-    """Array filter keeping what alignment can use: month starts, or all of a quarterly series."""
+    """Array filter dropping what alignment can't use: dates within a month, unless the series is quarterly.
+
+    Malformed dates stay and stop the job when they are parsed.
+    """
     q = F.col("series_id").isin(quarter) if quarter else F.lit(False)
-    return lambda o: q | o["date"].endswith("-01")
+    return lambda o: q | ~o["date"].rlike(WITHIN_MONTH)
 
 
 def _spine_static(exact: list[str], quarter: list[str]):

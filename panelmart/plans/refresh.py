@@ -27,6 +27,7 @@ from panelmart.plans.companies import (
 )
 from panelmart.plans.panel import national_panel, with_calendar_events
 from panelmart.schemas import COMPANIES, CURATED, MONTH_SPINE, PANEL_SERIES, RATE_CYCLE_COLUMNS
+from panelmart.session import new_run_dir
 from panelmart.sources.csv_files import conform, read_csv
 from panelmart.sources.responses import land_responses
 from panelmart.sources.staging import Staging
@@ -297,8 +298,7 @@ def daily_run(
     out += refresh_all(staging, files, calendar, companies)
 
     def publish() -> int:
-        counts = publish_views(staging, responses, static)
-        return counts.count()
+        return len(publish_views(staging, responses, static).collect())
 
     p = _run_step(staging, PUBLISH, None, publish)
     out.append(p)
@@ -312,3 +312,22 @@ def daily_run(
         ]
     )
     return spark.createDataFrame(rows, schema)
+
+
+def refresh_all_table(spark: SparkSession, data_dir: str, files: dict[str, str], run_dir: str | None = None) -> DataFrame:
+    """Refresh the staging area in ``run_dir``, by default a new one; one outcome per step.
+
+    ``files`` gives the path of each curated CSV file by table.
+    """
+    staging = Staging(spark, run_dir or new_run_dir(spark, "staging"))
+    calendar, companies = (read_table(spark, data_dir, t) for t in ("calendar_dates", "companies"))
+    return outcomes_frame(spark, refresh_all(staging, files, calendar, companies))
+
+
+def daily_run_table(spark: SparkSession, data_dir: str, files: dict[str, str], run_dir: str | None = None) -> DataFrame:
+    """The daily run on the staging area in ``run_dir``; arguments as for :func:`refresh_all_table`."""
+    staging = Staging(spark, run_dir or new_run_dir(spark, "staging"))
+    responses, static, calendar, companies = (
+        read_table(spark, data_dir, t) for t in ("series_responses", "static_series", "calendar_dates", "companies")
+    )
+    return daily_run(staging, responses, static, files, calendar, companies)

@@ -61,6 +61,7 @@ def stream_alerts(spark: SparkSession, source: str, staging: Staging, checkpoint
     return read_alerts(staging)
 
 
-def stream_load_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream-alerts")
+def stream_load_alerts_table(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The failure counts; a later run with the same ``run_dir`` reads new files only."""
+    run = run_dir or new_run_dir(spark, "stream-alerts")
     return stream_alerts(spark, f"{data_dir.rstrip('/')}/load_log.parquet", Staging(spark, f"{run}/staging"), f"{run}/checkpoint")

@@ -21,6 +21,7 @@ def stream_land(spark: SparkSession, source: str, sink: str, checkpoint: str, ma
     return spark.read.parquet(sink)
 
 
-def stream_land_responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream-land")
+def stream_land_responses_table(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The landed rows; a later run with the same ``run_dir`` reads new files only."""
+    run = run_dir or new_run_dir(spark, "stream-land")
     return stream_land(spark, f"{data_dir.rstrip('/')}/series_responses.parquet", f"{run}/sink", f"{run}/checkpoint")

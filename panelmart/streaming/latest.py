@@ -79,8 +79,9 @@ def upsert_observations_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_observations(Staging.fresh(spark), read_table(spark, data_dir, "series_responses"))
 
 
-def stream_latest_vintage_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream-latest")
+def stream_latest_vintage_table(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The observation store; a later run with the same ``run_dir`` reads new files only."""
+    run = run_dir or new_run_dir(spark, "stream-latest")
     return stream_latest(
         spark, f"{data_dir.rstrip('/')}/series_responses.parquet", Staging(spark, f"{run}/staging"), f"{run}/checkpoint"
     )

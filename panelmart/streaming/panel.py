@@ -1,8 +1,8 @@
 """Maintain every area's filled monthly panel incrementally as responses land.
 
 Each micro-batch appends its successful responses to a landed-responses table
-partitioned by area, rebuilds the panel rows of the areas the batch touches
-(reading just their partitions), and appends those rows to the stored panel
+partitioned by a hash of the area, rebuilds the panel rows of the areas the batch
+touches (reading just their partitions), and appends those rows to the stored panel
 as a delta tagged with a version.  Reading the panel takes, per area, the
 rows of its newest version; after ``COMPACT_AFTER`` deltas the panel is folded
 into one snapshot.  Areas a batch does not touch are never rewritten.
@@ -29,24 +29,35 @@ PANEL = "area_panel"
 
 # Deltas tolerated before the stored panel is folded into one snapshot again.
 COMPACT_AFTER = 16
+# Partitions of the landed responses; a batch adds about one file to each that it touches.
+BUCKETS = 64
+
+
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Add the landed partition that a row's area belongs to."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("area_code"), F.lit(BUCKETS)).cast("int"))
 
 
 def update_panel(staging: Staging, landed_dir: str, batch: DataFrame, static: DataFrame, spine: DataFrame) -> None:
     """Fold one batch of responses into the stored panel.
 
-    The affected areas stay a DataFrame: they select landed partitions and
-    static rows by semi-join, so no list of areas passes through the driver.
+    The affected areas stay a DataFrame: they select landed and static rows by
+    semi-join, so no list of areas passes through the driver, only the numbers
+    of their partitions.
     """
     batch.persist()
     try:
-        successful(batch).write.mode("append").partitionBy("area_code").parquet(landed_dir)
+        landing = with_bucket(successful(batch)).hint("rebalance", "bucket")
+        landing.write.mode("append").partitionBy("bucket").parquet(landed_dir)
         affected = batch.select("area_code")
         have_panel = staging.exists(PANEL)
         if not have_panel:
             # The first fold also covers areas known only from the static files.
             affected = affected.unionByName(static.select("area_code"))
         affected = affected.where(F.col("area_code").isNotNull()).distinct()
-        landed = staging.spark.read.parquet(landed_dir).join(affected, "area_code", "left_semi")
+        touched = [row["bucket"] for row in with_bucket(affected).select("bucket").distinct().collect()]
+        landed = staging.spark.read.schema(landing.schema).parquet(landed_dir)
+        landed = landed.where(F.col("bucket").isin(touched)).drop("bucket").join(affected, "area_code", "left_semi")
         rebuilt = panel_by_area_from_spine(
             landed, static.join(affected, "area_code", "left_semi"), spine, areas=affected
         ).withColumn("_version", F.lit(time.time_ns()))
@@ -87,7 +98,8 @@ def stream_panel(
     return read_panel(staging).select("area_code", "observation_date", *PANEL_SERIES)
 
 
-def stream_panel_incremental_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_panel_incremental_table(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every area's panel; a later run with the same ``run_dir`` reads new files only."""
     from panelmart.sources.tables import read_table
 
     return stream_panel(
@@ -95,5 +107,5 @@ def stream_panel_incremental_table(spark: SparkSession, data_dir: str) -> DataFr
         f"{data_dir.rstrip('/')}/series_responses.parquet",
         read_table(spark, data_dir, "static_series"),
         read_table(spark, data_dir, "calendar_dates"),
-        new_run_dir(spark, "stream-panel"),
+        run_dir or new_run_dir(spark, "stream-panel"),
     )

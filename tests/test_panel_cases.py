@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from panelmart.operators.spine import month_spine
-from panelmart.plans.observations import series_with_fallback
+from panelmart.plans.observations import series_with_fallback, unassigned_static_rows
 from panelmart.plans.panel import align_exact, forward_fill_daily, national_panel, panel_by_area
 from tests import rows as R
 
@@ -75,6 +75,19 @@ def test_malformed_calendar_date_fails(spark):
         month_spine(cal).collect()
 
 
+@pytest.mark.parametrize("date", ["2024-02-30", "2024-1-5", "soon"])
+def test_malformed_observation_date_fails(spark, date):
+    resp = R.responses(spark, [(1, "cpi", "US", "2026-01-01T00:00:00", 200, [("2024-01-01", "1"), (date, "2")])])
+    with pytest.raises(Exception, match="malformed"):
+        _panel(spark, resp)
+
+
+def test_static_rows_without_area_or_series_are_counted(spark):
+    stat = R.static(spark, [("gold", None, "01/01/2024", "1"), ("gold", None, "01/02/2024", "."), (None, "US", "", "2"), ("gold", "US", "", "3")])
+    got = {tuple(r) for r in unassigned_static_rows(stat).collect()}
+    assert got == {(None, "gold", 2, 1), ("US", None, 1, 1)}
+
+
 def test_two_values_in_one_slot_fail(spark):
     resp = R.responses(spark, [(1, "cpi", "US", "2026-01-01T00:00:00", 200, [("2024-01-01", "1"), ("2024-01-01", "2")])])
     with pytest.raises(Exception, match="two different values"):

@@ -36,6 +36,7 @@ CASES = [
     ("observation_conflicts", observations.observation_conflicts_table, observations.OBSERVATION_CONFLICTS_SQL),
     ("series_coverage", observations.series_coverage_table, observations.SERIES_COVERAGE_SQL),
     ("failed_fetches", observations.failed_fetches_table, observations.FAILED_FETCHES_SQL),
+    ("unassigned_static_rows", observations.unassigned_static_rows_table, observations.UNASSIGNED_STATIC_ROWS_SQL),
     ("build_month_spine", panel.build_month_spine_table, panel.BUILD_MONTH_SPINE_SQL),
     ("build_date_table", panel.build_date_table_table, panel.BUILD_DATE_TABLE_SQL),
     ("align_exact", panel.align_exact_table, panel.ALIGN_EXACT_SQL),

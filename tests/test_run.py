@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
+
 from panelmart import run
 from panelmart.jobs import JOBS
+from panelmart.schemas import CURATED
+from panelmart.sources.responses import land_responses
+from panelmart.sources.tables import read_table
 
 
 def test_runner_writes_the_job_result(spark, sf0001):
@@ -15,3 +21,32 @@ def test_runner_writes_the_job_result(spark, sf0001):
     got = spark.read.parquet(out)
     assert got.columns == want.columns
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_stream_started_again_reads_new_files_only(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{work}/data/series_responses.parquet"
+    responses = read_table(spark, sf0001, "series_responses")
+    for turn, part in enumerate(("response_id % 2 = 0", "response_id % 2 = 1")):
+        responses.where(part).coalesce(1).write.mode("append").parquet(landing)
+        run.main(["stream_land_responses", f"{work}/data", f"{work}/out-{turn}", "--run-dir", f"{work}/run"])
+    got, want = spark.read.parquet(f"{work}/out-1"), land_responses(responses)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_the_daily_run_takes_file_paths(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = []
+    for table in CURATED:
+        read_table(spark, sf0001, table).write.option("header", True).option("escape", '"').csv(f"{work}/{table}.csv")
+        files += ["--file", f"{table}={work}/{table}.csv"]
+    run.main(["daily_run", sf0001, f"{work}/out", "--run-dir", f"{work}/staging", *files])
+    assert {r["status"] for r in spark.read.parquet(f"{work}/out").collect()} == {"SUCCESS"}
+    assert os.path.isdir(f"{work}/staging/companies")
+
+
+def test_options_that_a_job_does_not_take_are_refused(sf0001):
+    with pytest.raises(SystemExit):
+        run.main(["funding_summary", sf0001, "unused", "--run-dir", "unused"])
+    with pytest.raises(SystemExit):
+        run.main(["daily_run", sf0001, "unused"])

@@ -84,16 +84,24 @@ def test_load_alert_stream_counts_every_row_once(spark, sf0001):
     _same(got, alerts.alert_counts(log))
 
 
-def test_incremental_panel_equals_rebuilt_panel(spark, sf0001):
-    resp = read_table(spark, sf0001, "series_responses")
-    static = read_table(spark, sf0001, "static_series")
+def test_incremental_panel_equals_rebuilt_panel_after_a_restart(spark, sf0001):
+    # The area US becomes 01, which must stay text.
+    numbered = F.translate("area_code", "US", "01")
+    resp = read_table(spark, sf0001, "series_responses").withColumn("area_code", numbered)
+    static = read_table(spark, sf0001, "static_series").withColumn("area_code", numbered)
     cal = read_table(spark, sf0001, "calendar_dates")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    src = os.path.join(work, "src")
+    src, later = os.path.join(work, "src"), os.path.join(work, "later")
     os.makedirs(src)
-    _split(spark, resp, src, "fetched_at")
+    os.makedirs(later)
+    first, *rest = _split(spark, resp, later, "fetched_at")
+    shutil.copy(first, src)
+    stream_panel.stream_panel(spark, src, static, cal, f"{work}/run")
+    for path in rest:
+        shutil.copy(path, src)
     got = stream_panel.stream_panel(spark, src, static, cal, f"{work}/run", max_files_per_trigger=1)
     _same(got, panel_by_area(resp, static, cal))
+    assert got.where("area_code = '01'").count() > 0
 
 
 def test_store_compaction_keeps_the_newest_rows(spark, sf0001, monkeypatch):
