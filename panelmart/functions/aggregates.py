@@ -1,4 +1,4 @@
-"""Aggregate and comparison helpers with warehouse semantics."""
+"""Aggregates with warehouse semantics."""
 
 from __future__ import annotations
 
@@ -16,9 +16,3 @@ def int_avg(c) -> Column:
     total = F.sum(c)
     n = F.count(c)
     return F.when(n > 0, F.call_function("div", total, n))
-
-
-def rtrim_eq(c, value: str) -> Column:
-    """Case-sensitive equality after dropping trailing spaces, like SQL ``=`` on padded text."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.rtrim(c) == F.lit(value)

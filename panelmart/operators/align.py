@@ -37,33 +37,14 @@ def resolve_slots(df: DataFrame, keys: list[str], value: str = "value", carry: t
     )
 
 
-def to_exact_slots(obs: DataFrame, date_col: str = "obs_date") -> DataFrame:
-    """Observations dated on the first of a month, keyed by that month."""
-    return obs.where(F.dayofmonth(date_col) == 1).withColumn("month_date", F.col(date_col))
-
-
-def to_quarter_slots(obs: DataFrame, date_col: str = "obs_date") -> DataFrame:
-    """Each observation copied to the three months of its calendar quarter."""
-    q = F.trunc(date_col, "quarter")
-    return obs.select(*obs.columns, F.explode(F.sequence(q, F.add_months(q, 2), one_month())).alias("month_date"))
-
-
-def align_series(
-    obs: DataFrame,
-    spine: DataFrame,
-    exact: list[str],
-    quarter: list[str],
-    keys: tuple[str, ...] = ("area_code",),
-    cluster: bool = False,
+def spine_slots(
+    obs: DataFrame, spine: DataFrame, exact: list[str], quarter: list[str], keys: tuple[str, ...] = ("area_code",)
 ) -> DataFrame:
-    """Long aligned slots ``(keys…, series_id, month_date, value)`` on spine months only.
+    """Observations ``(keys…, series_id, month_date, value)`` on the spine months they may fill, repeats included.
 
     ``obs`` carries ``series_id``, ``obs_date`` and a parsed ``value``.  The
-    spine is bounded (one row per month) and broadcast.  With ``cluster`` the
-    slots are hash-partitioned by ``keys`` before the conflict check, so a
-    following per-key pivot and fill need no further shuffle.
+    spine is bounded (one row per month) and broadcast.
     """
-    cols = [*keys, "series_id", "obs_date", "value"]
     # One pass: each observation names the spine months it may fill (its own
     # month start, or the three months of its quarter) and is exploded once.
     q = F.trunc("obs_date", "quarter")
@@ -73,15 +54,31 @@ def align_series(
     months = F.when(sid.isin(quarter) if quarter else F.lit(False), quarter_months).when(
         sid.isin(exact) if exact else F.lit(False), own_month
     )
-    slots = obs.where(sid.isin([*exact, *quarter])).select(*cols, F.explode(months).alias("month_date"))
+    slots = obs.where(sid.isin([*exact, *quarter])).select(*keys, "series_id", "value", F.explode(months).alias("month_date"))
     slots = slots.join(F.broadcast(spine.select("month_date")), "month_date", "left_semi")
-    if cluster:
-        slots = slots.repartition(*keys)
-    return resolve_slots(slots, [*keys, "series_id", "month_date"])
+    return slots.select(*keys, "series_id", "month_date", "value")
 
 
-def pivot_series(long: DataFrame, keys: list[str], series: list[str], value: str = "value") -> DataFrame:
-    """Long ``(keys…, series_id, value)`` to one column per series (a hand-written pivot)."""
-    return long.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("series_id") == s, F.col(value))).alias(s) for s in series]
-    )
+def pivot_slots(slots: DataFrame, keys: list[str], series: list[str]) -> DataFrame:
+    """Long ``(keys…, series_id, value)`` to one row per key with one column per series.
+
+    Repeats and conflicts are settled as by :func:`resolve_slots`, in the same
+    aggregate: every task sends one row per key, however often a slot repeats.
+    Rows without a series only make sure that their key is present.
+    """
+    aggregates = []
+    for s in series:
+        own = F.col("series_id") == s
+        aggregates += [
+            F.min(F.when(own, F.col("value"))).alias(f"_lo_{s}"),
+            F.max(F.when(own, F.col("value"))).alias(s),
+            F.bool_or(own & F.col("value").isNull()).alias(f"_missing_{s}"),
+        ]
+    wide = slots.groupBy(*keys).agg(*aggregates)
+    conflicts = [
+        F.when((F.col(f"_lo_{s}") != F.col(s)) | (F.col(f"_missing_{s}") & F.col(s).isNotNull()), F.lit(s)) for s in series
+    ]
+    conflict = F.coalesce(*conflicts)
+    where = F.concat_ws("/", *[F.col(k).cast("string") for k in keys], conflict)
+    check = F.when(conflict.isNotNull(), F.raise_error(F.concat(F.lit("two different values for one slot: "), where)))
+    return wide.where(F.coalesce(check.cast("boolean"), F.lit(True))).select(*keys, *series)

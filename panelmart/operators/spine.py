@@ -59,10 +59,3 @@ def keyed_spine(keys: DataFrame, spine: DataFrame, date_col: str = "month_date")
     hi = spine.select(F.max(date_col)).scalar()
     rows = keys.select(*keys.columns, F.explode(F.sequence(lo, hi, one_month())).alias(date_col))
     return rows.join(F.broadcast(spine.select(date_col)), date_col, "left_semi")
-
-
-def business_days_from(starts: DataFrame, start_col: str, end) -> DataFrame:
-    """Expand each row to every Monday-to-Friday from ``start_col`` through ``end``."""
-    end = F.lit(end).cast("date") if isinstance(end, str) else end
-    rows = starts.select(*starts.columns, F.explode(F.sequence(F.col(start_col), end, one_day())).alias("obs_date"))
-    return rows.where(~F.dayofweek("obs_date").isin(1, 7)).drop(start_col)

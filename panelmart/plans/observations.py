@@ -8,13 +8,12 @@ newest successful fetch (latest ``fetched_at``, ties to the larger
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmart.functions import parse_iso_date, parse_numeral
 from panelmart.operators.align import resolve_slots
 from panelmart.plans import sqltext
-from panelmart.session import spread
 from panelmart.sources.responses import (
     flatten_observations,
     land_responses,
@@ -26,16 +25,21 @@ from panelmart.sources.tables import read_table
 SLOT = ["area_code", "series_id", "obs_date"]
 
 
+def fetched_series(responses: DataFrame) -> DataFrame:
+    """Every (area_code, series_id) with a successful fetch, read without the observed values."""
+    return successful(responses).select("area_code", "series_id").distinct()
+
+
 def latest_fetches(responses: DataFrame) -> DataFrame:
-    """The winning successful response per (area_code, series_id).
+    """The newest of the given responses per (area_code, series_id), with its observations.
 
-    Reads only the metadata columns (the observation arrays are pruned from
-    the scan) and combines map-side, so it costs one small shuffle.
+    A rank limited to the first place is applied in every task before rows
+    move, so the arrays of older fetches stay where they were read.  A response
+    landed twice stays twice.
     """
-    ok = successful(responses).select("area_code", "series_id", "fetched_at", "response_id")
-    return ok.groupBy("area_code", "series_id").agg(
-        F.max(F.struct("fetched_at", "response_id")).alias("_w")
-    ).select("area_code", "series_id", F.col("_w.response_id").alias("response_id"))
+    newest = Window.partitionBy("area_code", "series_id").orderBy(F.desc("fetched_at"), F.desc("response_id"))
+    rows = responses.select("area_code", "series_id", "fetched_at", "response_id", "observations")
+    return rows.withColumn("_place", F.rank().over(newest)).where("_place = 1").drop("_place")
 
 
 def current_observations(
@@ -56,11 +60,10 @@ def current_observations(
         responses = responses.where(F.col("series_id").isin(series))
         if static is not None:
             static = static.where(F.col("series_id").isin(series))
-    winners = latest_fetches(responses)
     ok = successful(responses)
     if element_filter is not None:
         ok = ok.withColumn("observations", F.filter("observations", element_filter))
-    live = spread(ok.join(winners.select("response_id"), "response_id", "left_semi"), "response_id", probe=responses)
+    live = latest_fetches(ok)
     # Parse inside the array, so each element is parsed once however many
     # filters later refer to its date.
     parsed = F.transform(
@@ -78,9 +81,9 @@ def current_observations(
     fallback = static_observations(static)
     if static_filter is not None:
         fallback = fallback.where(static_filter)
-    fallback = fallback.join(
-        winners.select("area_code", "series_id"), ["area_code", "series_id"], "left_anti"
-    ).withColumn("source", F.lit("static"))
+    fallback = fallback.join(fetched_series(responses), ["area_code", "series_id"], "left_anti").withColumn(
+        "source", F.lit("static")
+    )
     return live.unionByName(fallback).where(F.col("obs_date").isNotNull())
 
 

@@ -1,12 +1,11 @@
 """The monthly indicator panel: eight series of mixed frequency on one spine, forward-filled.
 
-Plan shape: the winning fetch per (area, series) is chosen on metadata
-alone; its observation array is trimmed to the elements the spine can use
-(month starts for exact-date series, everything for the quarterly match)
-before it is exploded, so daily series shrink about twentyfold before any
-shuffle.  Slots are checked for conflicts, pivoted by hand into one row per
-(area, month) together with the area-by-spine skeleton, and all eight columns
-are filled by one window partitioned by area.  Rows per area are bounded by
+Plan shape: observation arrays are trimmed to the elements the spine can use
+(month starts for exact-date series, everything for the quarterly match), so
+daily series shrink about twentyfold, and only the newest fetch per (area,
+series) of each task is shuffled.  One aggregate checks slots for conflicts and
+pivots them, together with the area-by-spine skeleton, into one row per (area,
+month), and all eight columns are filled by one window partitioned by area.  Rows per area are bounded by
 the spine (one per month), so no window partition grows with the data.
 """
 
@@ -17,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmart.operators.align import align_series, pivot_series, resolve_slots
+from panelmart.operators.align import pivot_slots, resolve_slots, spine_slots
 from panelmart.operators.enrich import tag_events
 from panelmart.operators.fill import forward_fill, forward_fill_bucketed
 from panelmart.operators.spine import keyed_spine, month_spine, one_day
@@ -52,15 +51,10 @@ def _spine_static(exact: list[str], quarter: list[str]):
     return q | (F.dayofmonth("obs_date") == 1)
 
 
-def aligned_slots(
-    responses: DataFrame,
-    static: DataFrame | None,
-    spine: DataFrame,
-    exact: list[str] = EXACT_SERIES,
-    quarter: list[str] = QUARTER_SERIES,
-    cluster: bool = False,
+def panel_slots(
+    responses: DataFrame, static: DataFrame | None, spine: DataFrame, exact: list[str], quarter: list[str]
 ) -> DataFrame:
-    """``(area_code, series_id, month_date, value)`` for spine months that carry an observation."""
+    """Current observations ``(area_code, series_id, month_date, value)`` on spine months, repeats included."""
     cur = current_observations(
         responses,
         static,
@@ -68,7 +62,19 @@ def aligned_slots(
         element_filter=_spine_elements(exact, quarter),
         static_filter=_spine_static(exact, quarter),
     )
-    return align_series(cur, spine, exact, quarter, cluster=cluster)
+    return spine_slots(cur, spine, exact, quarter)
+
+
+def aligned_slots(
+    responses: DataFrame,
+    static: DataFrame | None,
+    spine: DataFrame,
+    exact: list[str] = EXACT_SERIES,
+    quarter: list[str] = QUARTER_SERIES,
+) -> DataFrame:
+    """``(area_code, series_id, month_date, value)`` for spine months that carry an observation."""
+    slots = panel_slots(responses, static, spine, exact, quarter)
+    return resolve_slots(slots, ["area_code", "series_id", "month_date"])
 
 
 def all_areas(responses: DataFrame, static: DataFrame | None) -> DataFrame:
@@ -100,12 +106,12 @@ def panel_by_area_from_spine(
     """:func:`panel_by_area` over a given month spine (and, optionally, a given set of areas)."""
     exact = [s for s in series if s not in QUARTER_SERIES]
     quarter = [s for s in series if s in QUARTER_SERIES]
-    slots = aligned_slots(responses, static, spine, exact, quarter, cluster=True)
+    slots = panel_slots(responses, static, spine, exact, quarter)
     areas = areas if areas is not None else all_areas(responses, static)
-    skeleton = keyed_spine(areas.repartition("area_code"), spine).select(
+    skeleton = keyed_spine(areas, spine).select(
         "area_code", "month_date", F.lit(None).cast("string").alias("series_id"), F.lit(None).cast("double").alias("value")
     )
-    wide = pivot_series(skeleton.unionByName(slots), ["area_code", "month_date"], series)
+    wide = pivot_slots(skeleton.unionByName(slots), ["area_code", "month_date"], series)
     filled = forward_fill(wide, "month_date", series, keys=("area_code",))
     return filled.select("area_code", F.col("month_date").alias("observation_date"), *series)
 
@@ -128,11 +134,11 @@ def national_panel(
     spine = spine if spine is not None else month_spine(calendar)
     exact = [s for s in series if s not in QUARTER_SERIES]
     quarter = [s for s in series if s in QUARTER_SERIES]
-    slots = aligned_slots(responses, static, spine, exact, quarter)
+    slots = panel_slots(responses, static, spine, exact, quarter)
     skeleton = spine.select(
         F.lit(area).alias("area_code"), "month_date", F.lit(None).cast("string").alias("series_id"), F.lit(None).cast("double").alias("value")
     )
-    wide = pivot_series(skeleton.unionByName(slots), ["area_code", "month_date"], series)
+    wide = pivot_slots(skeleton.unionByName(slots), ["area_code", "month_date"], series)
     filled = forward_fill(wide, "month_date", series, keys=("area_code",))
     return filled.select(F.col("month_date").alias("observation_date"), *series)
 
@@ -187,16 +193,15 @@ def forward_fill_daily(
     """Business-day series per area: the last valid value carried over holidays and gaps.
 
     Each (area, series) runs from its earliest current observation through
-    ``end``; weekend observations still seed the fill.  The current rows are
-    partitioned once by (area, series): the slot check, the start date (a
-    window minimum), the business-day rows (generated next to each series'
-    first observation) and the fill all run inside that partitioning, with no
-    further shuffle.  Rows per key are bounded by the calendar span, not by
-    the data volume.
+    ``end``; weekend observations still seed the fill.  The slot check combines
+    repeats before they move.  Its rows, one per slot, are then partitioned by
+    (area, series): the start date (a window minimum), the business-day rows
+    (generated next to each series' first observation) and the fill all run
+    inside that partitioning.  Rows per key are bounded by the calendar span,
+    not by the data volume.
     """
     keys = ("area_code", "series_id")
-    cur = current_observations(responses, static, series=series).repartition(*keys)
-    slots = resolve_slots(cur, SLOT)
+    slots = resolve_slots(current_observations(responses, static, series=series), SLOT)
     slots = slots.withColumn("_start", F.min("obs_date").over(Window.partitionBy(*keys)))
     stop = F.lit(str(end)).cast("date")
     days = F.when(

@@ -4,33 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Inputs of the warehouse, each one Parquet dataset named after the table.
-INPUT_TABLES = [
-    "companies",
-    "market_sectors",
-    "economic_events",
-    "sector_returns",
-    "series_catalog",
-    "calendar_dates",
-    "series_responses",
-    "static_series",
-    "load_log",
-]
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-class Tables:
-    """Lazy accessors for the input tables below one folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in INPUT_TABLES:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)

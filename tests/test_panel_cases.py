@@ -94,6 +94,18 @@ def test_two_values_in_one_slot_fail(spark):
         national_panel(resp, R.static(spark, []), R.calendar(spark, ["2024-01-01"])).collect()
 
 
+def test_number_beside_a_missing_value_in_one_slot_fails(spark):
+    resp = R.responses(spark, [(1, "cpi", "US", "2026-01-01T00:00:00", 200, [("2024-01-01", "1"), ("2024-01-01", ".")])])
+    with pytest.raises(Exception, match="two different values for one slot: US/2024-01-01/cpi"):
+        national_panel(resp, R.static(spark, []), R.calendar(spark, ["2024-01-01"])).collect()
+
+
+def test_response_landed_twice_counts_once(spark):
+    fetch = (1, "cpi", "US", "2026-01-01T00:00:00", 200, [("2024-01-01", "1.5")])
+    p = _panel(spark, R.responses(spark, [fetch, fetch]), cal=R.calendar(spark, ["2024-01-01"]))
+    assert p[D(2024, 1, 1)]["cpi"] == 1.5
+
+
 def test_equal_repeats_count_once(spark):
     resp = R.responses(spark, [(1, "cpi", "US", "2026-01-01T00:00:00", 200, [("2024-01-01", "1.50"), ("2024-01-01", "1.5")])])
     p = _panel(spark, resp, cal=R.calendar(spark, ["2024-01-01"]))
