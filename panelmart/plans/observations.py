@@ -37,11 +37,38 @@ def latest_fetches(responses: DataFrame) -> DataFrame:
     move, so the arrays of older fetches stay where they were read.  A response
     landed twice stays twice.
     """
+    return _newest(responses.select("area_code", "series_id", "fetched_at", "response_id", "observations"))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
     newest = Window.partitionBy("area_code", "series_id").orderBy(F.desc("fetched_at"), F.desc("response_id"))
-    rows = responses.select("area_code", "series_id", "fetched_at", "response_id", "observations")
     return rows.withColumn("_place", F.rank().over(newest)).where("_place = 1").drop("_place")
 
 
+def current_staged(landed: DataFrame, static: DataFrame) -> DataFrame:
+    """Current rows as by :func:`current_observations`, from long staging rows instead of responses."""
+    rows = _newest(landed.select("area_code", "series_id", "fetched_at", "response_id", "obs_date", "value_text"))
+    live = rows.select(
+        "area_code",
+        "series_id",
+        parse_iso_date("obs_date", what="observation date").alias("obs_date"),
+        parse_numeral("value_text").alias("value"),
+        F.lit("live").alias("source"),
+    )
+    return _with_static(live, static, landed.select("area_code", "series_id").distinct())
+
+
+def _with_static(live: DataFrame, static: DataFrame, fetched: DataFrame, static_filter=None) -> DataFrame:
+    """Live rows, and the static rows of every series that was never ``fetched``."""
+    # A static row without an area or a series belongs to no series.
+    static = static.where(F.col("area_code").isNotNull() & F.col("series_id").isNotNull())
+    fallback = static_observations(static)
+    if static_filter is not None:
+        fallback = fallback.where(static_filter)
+    fallback = fallback.join(fetched, ["area_code", "series_id"], "left_anti").withColumn("source", F.lit("static"))
+    return live.unionByName(fallback).where(F.col("obs_date").isNotNull())
+
+
 def current_observations(
     responses: DataFrame,
     static: DataFrame,
@@ -76,15 +103,7 @@ def current_observations(
     live = live.select("area_code", "series_id", F.inline(parsed), F.lit("live").alias("source"))
     if static is None:
         return live.where(F.col("obs_date").isNotNull())
-    # A static row without an area or a series belongs to no series.
-    static = static.where(F.col("area_code").isNotNull() & F.col("series_id").isNotNull())
-    fallback = static_observations(static)
-    if static_filter is not None:
-        fallback = fallback.where(static_filter)
-    fallback = fallback.join(fetched_series(responses), ["area_code", "series_id"], "left_anti").withColumn(
-        "source", F.lit("static")
-    )
-    return live.unionByName(fallback).where(F.col("obs_date").isNotNull())
+    return _with_static(live, static, fetched_series(responses), static_filter)
 
 
 def series_with_fallback(responses: DataFrame, static: DataFrame) -> DataFrame:

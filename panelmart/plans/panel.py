@@ -21,7 +21,7 @@ from panelmart.operators.enrich import tag_events
 from panelmart.operators.fill import forward_fill, forward_fill_bucketed
 from panelmart.operators.spine import keyed_spine, month_spine, one_day
 from panelmart.plans import sqltext
-from panelmart.plans.observations import SLOT, current_observations
+from panelmart.plans.observations import SLOT, current_observations, current_staged
 from panelmart.schemas import (
     DAILY_SERIES,
     EXACT_SERIES,
@@ -134,7 +134,18 @@ def national_panel(
     spine = spine if spine is not None else month_spine(calendar)
     exact = [s for s in series if s not in QUARTER_SERIES]
     quarter = [s for s in series if s in QUARTER_SERIES]
-    slots = panel_slots(responses, static, spine, exact, quarter)
+    return filled_panel(panel_slots(responses, static, spine, exact, quarter), spine, series, area)
+
+
+def staged_national_panel(landed: DataFrame, static: DataFrame, spine: DataFrame) -> DataFrame:
+    """The filled national panel, from long staged observations and the staged spine."""
+    landed, static = (df.where((F.col("area_code") == NATIONAL_AREA) & F.col("series_id").isin(PANEL_SERIES)) for df in (landed, static))
+    slots = spine_slots(current_staged(landed, static), spine, EXACT_SERIES, QUARTER_SERIES)
+    return filled_panel(slots, spine, PANEL_SERIES, NATIONAL_AREA)
+
+
+def filled_panel(slots: DataFrame, spine: DataFrame, series: list[str], area: str) -> DataFrame:
+    """One area's slots as a row per spine month, each series filled forward."""
     skeleton = spine.select(
         F.lit(area).alias("area_code"), "month_date", F.lit(None).cast("string").alias("series_id"), F.lit(None).cast("double").alias("value")
     )

@@ -11,6 +11,7 @@ written by executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from panelmart.plans.companies import (
     sector_rotation,
     sector_updated,
 )
-from panelmart.plans.panel import national_panel, with_calendar_events
+from panelmart.plans.panel import national_panel, staged_national_panel, with_calendar_events
 from panelmart.schemas import COMPANIES, CURATED, MONTH_SPINE, PANEL_SERIES, RATE_CYCLE_COLUMNS
 from panelmart.session import new_run_dir
 from panelmart.sources.csv_files import conform, read_csv
@@ -201,29 +202,49 @@ class InputStaging:
 
 
 def publish_views(staging: Staging | InputStaging, responses: DataFrame, static: DataFrame) -> DataFrame:
-    """Create or replace the eight views in dependency order; returns each view's row count."""
+    """Create or replace the eight views of this session in dependency order; returns each view's row count."""
     spark = staging.spark
+    panel = national_panel(responses, static, None, spine=staging.read("month_spine"))
+    builders = mart_builders(staging, panel, spark.table)
+    for name in VIEW_ORDER:
+        builders[name]().createOrReplaceTempView(name)
+    counts = [
+        spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
+        for v in VIEW_ORDER
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def store_marts(staging: Staging, static: DataFrame) -> dict[str, int]:
+    """Write the eight marts as staging tables, from staged tables alone; returns each one's row count.
+
+    Later sessions read them with ``Staging(spark, root).read(name)``.  Each
+    mart is built from the stored ones before it.  A build that fails stops the
+    rest, and the marts not written yet keep their previous version.
+    """
+    panel = staged_national_panel(staging.read("series_observations"), static, staging.read("month_spine"))
+    builders = mart_builders(staging, panel, staging.read)
+    return {name: staging.write(name, builders[name]())["rows"] for name in VIEW_ORDER}
+
+
+def mart_builders(
+    staging: Staging | InputStaging, panel: DataFrame, mart: Callable[[str], DataFrame]
+) -> dict[str, Callable[[], DataFrame]]:
+    """How each mart is made from staged tables, the panel and, through ``mart``, the marts before it."""
     companies = staging.read("companies")
     events = staging.read("economic_events")
-    builders = {
-        "indicator_panel": lambda: national_panel(responses, static, None, spine=staging.read("month_spine")),
+    return {
+        "indicator_panel": lambda: panel,
         "companies_clean": lambda: companies.withColumn("market", F.trim("market")),
         "companies_with_events": lambda: companies_with_events(companies, None, events),
         "crisis_funding": lambda: crisis_funding(companies, None, events),
         "sector_rotation": lambda: sector_rotation(staging.read("sector_returns")),
-        "funding_summary": lambda: funding_summary(spark.table("crisis_funding")),
-        "economic_indicators": lambda: with_calendar_events(spark.table("indicator_panel"), events).select(
+        "funding_summary": lambda: funding_summary(mart("crisis_funding")),
+        "economic_indicators": lambda: with_calendar_events(mart("indicator_panel"), events).select(
             "observation_date", "year", "month", *PANEL_SERIES, "crisis_event", "crisis_description"
         ),
-        "rate_cycles": lambda: spark.table("indicator_panel").select(*RATE_CYCLE_COLUMNS),
+        "rate_cycles": lambda: mart("indicator_panel").select(*RATE_CYCLE_COLUMNS),
     }
-    for name in VIEW_ORDER:
-        builders[name]().createOrReplaceTempView(name)
-    counts = [
-        spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
-        for v in VIEW_ORDER
-    ]
-    return reduce(DataFrame.unionByName, counts)
 
 
 # -- jobs over the input tables -------------------------------------------------
@@ -288,7 +309,7 @@ def daily_run(
     calendar: DataFrame,
     companies: DataFrame,
 ) -> DataFrame:
-    """Land the API series, refresh staging, publish the views; one outcome row per step."""
+    """Land the API series, refresh staging, store the marts; one outcome row per step."""
     spark = staging.spark
     out = [
         _run_step(
@@ -297,11 +318,7 @@ def daily_run(
     ]
     out += refresh_all(staging, files, calendar, companies)
 
-    def publish() -> int:
-        return len(publish_views(staging, responses, static).collect())
-
-    p = _run_step(staging, PUBLISH, None, publish)
-    out.append(p)
+    out.append(_run_step(staging, PUBLISH, None, lambda: len(store_marts(staging, static))))
     rows = [(o["procedure_name"], o["table_name"], o["status"], o["rows_loaded"]) for o in out]
     schema = T.StructType(
         [

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
 from panelmart import run
 from panelmart.jobs import JOBS
+from panelmart.plans.refresh import VIEW_ORDER, daily_run
 from panelmart.schemas import CURATED
 from panelmart.sources.responses import land_responses
+from panelmart.sources.staging import Staging
 from panelmart.sources.tables import read_table
 
+# Text is written as it is, padding included.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def test_runner_writes_the_job_result(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/funding_summary"
@@ -38,11 +42,28 @@ def test_the_daily_run_takes_file_paths(spark, sf0001):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = []
     for table in CURATED:
-        read_table(spark, sf0001, table).write.option("header", True).option("escape", '"').csv(f"{work}/{table}.csv")
+        read_table(spark, sf0001, table).write.csv(f"{work}/{table}.csv", **CSV)
         files += ["--file", f"{table}={work}/{table}.csv"]
     run.main(["daily_run", sf0001, f"{work}/out", "--run-dir", f"{work}/staging", *files])
     assert {r["status"] for r in spark.read.parquet(f"{work}/out").collect()} == {"SUCCESS"}
-    assert os.path.isdir(f"{work}/staging/companies")
+    staging = Staging(spark.newSession(), f"{work}/staging")
+    for mart in VIEW_ORDER:
+        # A CSV file does not tell empty text from none.
+        got, want = (df.replace("", None) for df in (spark.read.parquet(*staging.paths(mart)), JOBS[mart](spark, sf0001)))
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, mart
+
+
+def test_a_mart_that_cannot_be_built_is_logged_and_keeps_its_version(spark, sf0001):
+    staging = Staging(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    staging.write("indicator_panel", spark.range(3))
+    # Made-up calendar with a malformed date, and no curated files at all.
+    dates = spark.createDataFrame([("soon",)], "observation_date string")
+    tables = [read_table(spark, sf0001, t).limit(5) for t in ("series_responses", "static_series", "companies")]
+    steps = daily_run(staging, tables[0], tables[1], {}, dates, tables[2]).collect()
+    assert steps[-1].asDict() == {"step": "publish", "table_name": None, "status": "FAILED", "rows": 0}
+    assert staging.log().where("procedure_name = 'publish' and status = 'FAILED' and error_message is not null").count() == 1
+    assert staging.read("indicator_panel").count() == 3
 
 
 def test_options_that_a_job_does_not_take_are_refused(sf0001):
