@@ -107,7 +107,7 @@ def context_terms(spans: DataFrame) -> DataFrame:
     return beside.join(spans.select("key", "start", "end").alias("s"), within, "left_anti")
 
 
-def revealing_terms(docs: DataFrame, spans: DataFrame, support: int, generalise: float, remove: float) -> DataFrame:
+def revealing_terms(docs: DataFrame, spans: DataFrame, generalise: float, remove: float) -> DataFrame:
     """Words that give away the personal data beside them, as spans of kind ``generalise`` or ``remove``.
 
     The information that a term t carries about an entity e is
@@ -118,13 +118,14 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, support: int, generalise:
     """
     terms = keep_result(context_terms(spans))
     together = terms.select("key", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("key").alias("both"))
-    together = keep_result(together.where(F.col("both") >= support))
+    together = keep_result(together)
     alone = spans.select("key", F.struct("kind", "value").alias("entity")).distinct().groupBy("entity").agg(F.count("key").alias("n_entity"))
     spread = corpus_counts(docs, together.select(F.col("term").alias("word")).distinct(), once_per_text=True)
     known = together.join(alone, "entity").join(spread.select(F.col("word").alias("term"), F.col("n").alias("n_term")), "term")
     total = F.lit(float(docs.count()))
-    entity_bits = F.log2(total / F.col("n_entity"))
-    shared_bits = F.log2(F.col("both") * total / (F.greatest("n_term", "both") * F.col("n_entity")))
+    chance = F.col("n_entity") / total
+    entity_bits = -F.log2(chance)
+    shared_bits = F.log2((F.col("both") + chance) / (F.greatest("n_term", "both") + 1) / chance)
     disclosed = F.when(entity_bits > 0, shared_bits / entity_bits).otherwise(F.lit(0.0))
     told = known.select("entity", "term", disclosed.alias("disclosed")).where(F.col("disclosed") >= generalise)
     found = terms.join(told, ["entity", "term"]).groupBy("key", "start", "end").agg(F.max("disclosed").alias("disclosed"))
@@ -133,7 +134,7 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, support: int, generalise:
 
 
 def find_personal_data(
-    docs: DataFrame, keep: Sequence[str] = ("doc_id",), support: int = 3, generalise: float = 0.8, remove: float = 0.95
+    docs: DataFrame, keep: Sequence[str] = ("doc_id",), generalise: float = 0.8, remove: float = 0.95
 ) -> DataFrame:
     """Personal data of every row and the words that reveal it, as (doc, spans).
 
@@ -149,7 +150,7 @@ def find_personal_data(
     spans = keep_result(personal_spans(docs))
     place = F.struct("start", "rank", "end", "kind")
     every = spans.select("key", place.alias("span")).unionByName(
-        revealing_terms(docs, spans, support, generalise, remove).select("key", place.alias("span"))
+        revealing_terms(docs, spans, generalise, remove).select("key", place.alias("span"))
     )
     listed = every.groupBy("key").agg(F.array_sort(F.collect_set("span")).alias("spans"))
     named = docs.select(F.struct(*keep).alias("doc"), document_key().alias("key"))

@@ -152,6 +152,14 @@ def test_words_that_reveal_personal_data(spark):
     assert told == {"zanzibar"}
 
 
+def test_a_name_beside_an_address_seen_once_is_marked(spark):
+    # An invented person and address.
+    rows = [(0, "write to Zebedee at x@y.example.com about common words", None)]
+    rows += [(i, f"write to them at home about common words {i}", None) for i in range(1, 60)]
+    row = privacy.find_personal_data(documents(spark, rows), keep=["doc_id", "text"]).where("doc.doc_id = 0").first()
+    assert [row["doc"]["text"][s["start"] : s["end"]] for s in row["spans"]] == ["Zebedee", "x@y.example.com"]
+
+
 def test_later_passages_are_removed_with_their_places(spark):
     rng = random.Random(6)
     passage = ". ".join(sentence(rng, 12) for _ in range(5)) + "."
