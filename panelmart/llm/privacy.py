@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmart.llm.lineage import keep_result
-from panelmart.llm.words import corpus_counts, document_key
+from panelmart.llm.words import document_key, words
 from panelmart.sources.tables import read_table
 
 
@@ -27,9 +29,9 @@ KINDS = [
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", ""),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 ]
-ONE_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+EMAIL = KINDS[0]
+IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-CONTEXT = 60  # characters on either side of a span whose words count as its context
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -50,87 +52,102 @@ def is_personal(kind: Column, value: Column) -> Column:
     )
 
 
-def personal_spans(docs: DataFrame) -> DataFrame:
-    """Every piece of personal data: (key, kind, rank, start, end, value, left, right), in code points, end exclusive.
+def located(found: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every match of a pattern with its place: (``by``..., kind, value, start, end), in code points, end exclusive.
 
-    A match stands where the lengths of the matches and gaps before it end.
-    ``left`` and ``right`` are the characters beside it; ``rank`` orders kinds.
+    ``found`` has arrays of the matches, (value, kind), and of the gaps around
+    them.  A match stands where the matches and gaps before it end.
     """
+    pieces = found.where(F.size("matches") > 0).select(*by, F.posexplode(F.arrays_zip("matches", "gaps")))
+    pieces = pieces.where(F.col("col.matches").isNotNull()).select(*by, "pos", "col.matches.*", F.length("col.gaps").alias("gap"))
+    # The same text under the same id may come in several rows; its matches then share their places.
+    pieces = pieces.dropDuplicates([*by, "pos"])
+    end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy(*by).orderBy("pos"))
+    return pieces.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).drop("pos", "gap")
+
+
+def matches_of(kind: Kind) -> Column:
+    """All matches of a kind's pattern in ``text``; null where the text can hold none."""
+    return F.regexp_extract_all(F.when(F.contains("text", F.lit(kind.sign)), F.col("text")), F.lit(kind.pattern), F.lit(0))
+
+
+def personal_spans(docs: DataFrame) -> DataFrame:
+    """Every piece of personal data: (key, rank, kind, value, start, end); ``rank`` orders kinds."""
     def found(rank: int, kind: Kind) -> Column:
-        text = F.when(F.contains("text", F.lit(kind.sign)), F.col("text")) if kind.sign else F.col("text")
         return F.struct(
-            F.lit(kind.name).alias("kind"), F.lit(rank).alias("rank"),
-            F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("values"),
-            F.split(text, kind.pattern, -1).alias("gaps"),
+            F.lit(rank).alias("rank"),
+            F.transform(matches_of(kind), lambda v: F.struct(v.alias("value"), F.lit(kind.name).alias("kind"))).alias("matches"),
+            F.split(F.when(F.contains("text", F.lit(kind.sign)), F.col("text")), kind.pattern, -1).alias("gaps"),
         )
 
     searched = docs.select(document_key().alias("key"), F.explode(F.array(*[found(i, k) for i, k in enumerate(KINDS)])).alias("in"))
-    searched = searched.select("key", "in.*").where(F.size("values") > 0)
-    beside = F.slice("gaps", F.lit(2), F.size("gaps"))
-    pieces = searched.select("key", "kind", "rank", F.posexplode(F.arrays_zip("values", "gaps", beside.alias("next"))))
-    pieces = pieces.where(F.col("col.values").isNotNull()).select(
-        "key", "kind", "rank", "pos", F.col("col.values").alias("value"), F.length("col.gaps").alias("gap"),
-        F.right("col.gaps", F.lit(CONTEXT)).alias("left"), F.left("col.next", F.lit(CONTEXT)).alias("right"),
-    )
-    # The same text under the same id may come in several rows; its matches then share their places.
-    pieces = pieces.dropDuplicates(["key", "rank", "pos"])
-    so_far = Window.partitionBy("key", "rank").orderBy("pos")
-    end = F.sum(F.col("gap") + F.length("value")).over(so_far)
-    placed = pieces.withColumn("end", end).where(is_personal(F.col("kind"), F.col("value")))
-    return placed.withColumn("start", F.col("end") - F.length("value")).drop("pos", "gap")
+    return located(searched.select("key", "in.*"), ["key", "rank"]).where(is_personal(F.col("kind"), F.col("value")))
 
 
-def context_terms(spans: DataFrame) -> DataFrame:
-    """The words beside each span with their own places, as (key, entity, term, start, end).
+def texts_with_data(docs: DataFrame) -> DataFrame:
+    """The texts that hold personal data, as (key, text), each once."""
+    held = [F.exists(matches_of(k), lambda v: is_personal(F.lit(k.name), v)) for k in KINDS]
+    return docs.where(reduce(or_, held)).select(document_key().alias("key"), "text").dropDuplicates(["key"])
 
-    Words with digits, short words and those cut off at the edge of the context are left out.
-    """
-    def terms(side: str, base: Column, cut: Column) -> Column:
-        pieces = F.split(side, ONE_BETWEEN_WORDS, -1)
-        at = F.transform(
-            pieces,
-            lambda word, i: F.struct(
-                F.lower(word).alias("term"),
-                (base + F.length(F.array_join(F.slice(pieces, F.lit(1), i), " ")) + F.when(i > 0, 1).otherwise(0)).alias("start"),
-                (i == cut).alias("is_cut"),
-            ),
-        )
-        return F.filter(at, lambda t: ~t["is_cut"] & t["term"].rlike("^[^0-9]{3,}$"))
 
-    full = F.lit(CONTEXT)
-    left_cut = F.when(F.length("left") == full, 0).otherwise(-1)
-    right_cut = F.when(F.length("right") == full, F.size(F.split("right", ONE_BETWEEN_WORDS, -1)) - 1).otherwise(-1)
-    both = F.concat(terms("left", F.col("start") - F.length("left"), left_cut), terms("right", F.col("end"), right_cut))
-    beside = spans.select("key", F.struct("kind", "value").alias("entity"), F.explode(both).alias("t"))
-    beside = beside.select("key", "entity", "t.term", "t.start", (F.col("t.start") + F.length("t.term")).alias("end")).alias("b")
-    within = (F.col("b.key") == F.col("s.key")) & (F.col("b.start") < F.col("s.end")) & (F.col("s.start") < F.col("b.end"))
-    return beside.join(spans.select("key", "start", "end").alias("s"), within, "left_anti")
+def marked_terms(told: DataFrame) -> DataFrame:
+    """Every place where a text has one of its revealing words, from (key, text, terms, removed).
+
+    Addresses are matched first, so that the words inside them are passed over.
+    """
+    pattern = F.concat(
+        F.lit(f"{EMAIL.pattern}|(?<!{IN_WORD})(?iu:"), F.array_join("terms", "|"), F.lit(f")(?!{IN_WORD})")
+    )
+    def match(value: Column) -> Column:
+        kind = F.when(F.array_contains("removed", F.lower(value)), "remove").otherwise("generalise")
+        return F.struct(value.alias("value"), kind.alias("kind"))
+
+    found = told.withColumn("pattern", pattern).select(
+        "key",
+        F.transform(F.regexp_extract_all("text", "pattern", F.lit(0)), match).alias("matches"),
+        F.split("text", F.col("pattern"), -1).alias("gaps"),
+    )
+    return located(found, ["key"]).where(~F.contains("value", F.lit(EMAIL.sign)))
 
 
 def revealing_terms(docs: DataFrame, spans: DataFrame, generalise: float, remove: float) -> DataFrame:
-    """Words that give away the personal data beside them, as spans of kind ``generalise`` or ``remove``.
+    """Words that give away personal data of their document, as spans of kind ``generalise`` or ``remove``.
 
     The information that a term t carries about an entity e is
-    log2(p(t, e) / (p(t) p(e))), over documents; the entity itself has
+    log2(p(t, e) / (p(t) p(e))), over whole documents; the entity itself has
     log2(1 / p(e)).  A term that discloses at least the share ``remove`` of that
-    is to be removed, from ``generalise`` on it is to be generalised.  Only
-    terms found beside the entity in at least ``support`` documents count.
+    is to be removed, from ``generalise`` on it is to be generalised, wherever
+    it stands in a document with the entity.  Words with digits and those
+    under three letters are left out.
+
+    p(e | t) is estimated as if one more document with t held e as often as any
+    document does.  So a term seen once with an entity is judged too, but
+    with more caution than one that keeps occurring with it.
     """
-    terms = keep_result(context_terms(spans))
-    together = terms.select("key", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("key").alias("both"))
-    together = keep_result(together)
-    alone = spans.select("key", F.struct("kind", "value").alias("entity")).distinct().groupBy("entity").agg(F.count("key").alias("n_entity"))
-    spread = corpus_counts(docs, together.select(F.col("term").alias("word")).distinct(), once_per_text=True)
-    known = together.join(alone, "entity").join(spread.select(F.col("word").alias("term"), F.col("n").alias("n_term")), "term")
+    held = spans.select("key", F.struct("kind", "value").alias("entity")).distinct()
+    # Entities of the same documents are disclosed alike, so they are judged as one.
+    alike = held.groupBy("entity").agg(F.count("key").alias("n_entity"), F.bit_xor(F.xxhash64("key")).alias("places"))
+    entities = held.join(alike, "entity").select("key", "n_entity", "places").distinct()
+
+    texts = keep_result(texts_with_data(docs))
+    spoken = words(F.lower(F.regexp_replace("text", EMAIL.pattern, " ")))
+    terms = texts.select("key", F.explode(F.array_distinct(spoken)).alias("term")).where(F.col("term").rlike("^[^0-9]{3,}$"))
+    spread = docs.select(F.explode(F.array_distinct(words(F.lower("text")))).alias("term"))
+    spread = spread.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+
     total = F.lit(float(docs.count()))
     chance = F.col("n_entity") / total
-    entity_bits = -F.log2(chance)
-    shared_bits = F.log2((F.col("both") + chance) / (F.greatest("n_term", "both") + 1) / chance)
-    disclosed = F.when(entity_bits > 0, shared_bits / entity_bits).otherwise(F.lit(0.0))
-    told = known.select("entity", "term", disclosed.alias("disclosed")).where(F.col("disclosed") >= generalise)
-    found = terms.join(told, ["entity", "term"]).groupBy("key", "start", "end").agg(F.max("disclosed").alias("disclosed"))
-    kind = F.when(F.col("disclosed") >= remove, "remove").otherwise("generalise")
-    return found.select("key", "start", "end", kind.alias("kind"), F.lit(len(KINDS)).alias("rank"))
+    # Even a term that stands with every occurrence of the entity discloses too little if it is more frequent than this.
+    most = (total + 1) * F.pow(chance, F.lit(generalise)) * (1 + 1e-9)
+    pairs = terms.join(spread, "term").join(entities, "key").where(F.col("n_term") + 1 <= most)
+    both = F.count(F.lit(1)).over(Window.partitionBy("term", "n_entity", "places"))
+    shared_bits = F.log2((both + chance) / (F.col("n_term") + 1) / chance)
+    disclosed = F.when(chance < 1, shared_bits / -F.log2(chance)).otherwise(F.lit(0.0))
+    told = pairs.select("key", "term", disclosed.alias("disclosed")).where(F.col("disclosed") >= generalise)
+    told = told.groupBy("key").agg(
+        F.collect_set("term").alias("terms"), F.collect_set(F.when(F.col("disclosed") >= remove, F.col("term"))).alias("removed")
+    )
+    return marked_terms(texts.join(told, "key")).withColumn("rank", F.lit(len(KINDS)))
 
 
 def find_personal_data(
@@ -141,7 +158,7 @@ def find_personal_data(
     ``doc`` is a struct of the columns named in ``keep``.  ``spans`` is an array
     of (start, rank, end, kind) in that order; places count code points from 0,
     the end is exclusive.  Kinds are those of ``KINDS``, and ``generalise`` and
-    ``remove`` for context words by how much they disclose (see
+    ``remove`` for other words by how much they disclose (see
     ``revealing_terms``).
 
     Null and empty texts have no spans.  Repeated rows each get the same spans.

@@ -160,6 +160,15 @@ def test_a_name_beside_an_address_seen_once_is_marked(spark):
     assert [row["doc"]["text"][s["start"] : s["end"]] for s in row["spans"]] == ["Zebedee", "x@y.example.com"]
 
 
+def test_a_revealing_name_is_marked_in_the_whole_document(spark):
+    # An invented letter.
+    common = "write to them at home about common words "
+    letter = f"Zebedee, {common * 5} zebedee@x.example.com {common * 5} ZEBEDEE"
+    rows = [(0, letter, None), *[(i, common + str(i), None) for i in range(1, 60)]]
+    row = privacy.find_personal_data(documents(spark, rows)).where("doc.doc_id = 0").first()
+    assert [letter[s["start"] : s["end"]] for s in row["spans"]] == ["Zebedee", "zebedee@x.example.com", "ZEBEDEE"]
+
+
 def test_later_passages_are_removed_with_their_places(spark):
     rng = random.Random(6)
     passage = ". ".join(sentence(rng, 12) for _ in range(5)) + "."
