@@ -131,6 +131,16 @@ def test_license_phrases_and_templates(spark):
     assert got[2]["labels"] == ["apache-2.0"] and got[2]["n_phrases"] == 0
 
 
+def test_other_licenses_are_not_taken_for_those_of_templates(spark):
+    texts = [
+        "Released under the BSD License", "Licensed under the Educational Community License, Version 2.0",
+        "This work is licensed under the Mozilla Public License",
+        "Released in May, " + "so on " * 20 + "under the bridge " + "so on " * 20 + "mit license",
+    ]
+    found = licenses.license_scan(documents(spark, [(i, t, None) for i, t in enumerate(texts)])).collect()
+    assert [r["labels"] for r in found] == [[]] * len(texts)
+
+
 def test_personal_data_is_found_and_replaced(spark):
     # Invented data in the ranges kept for examples.
     text = "𝄞 a.b@c.example.com_d@e.example.org 192.0.2.1 192.0.2.256; 4111 1111 1111 1111 or +1 (212) 555-0100."
