@@ -73,8 +73,7 @@ def similar_blocks(docs: DataFrame, templates: Mapping[str, Template], threshold
     rare = F.array(*[F.lit(token) for token in rare]).cast("array<string>")
     # Texts are compared in stretches that overlap by a block, so that every block lies within one.
     step = 4 * room
-    lines = docs.select(document_key().alias("key"), F.explode(F.split("text", "\n")).alias("line"))
-    spoken = lines.select("key", words(ascii_lower(F.col("line"))).alias("spoken"))
+    spoken = docs.select(document_key().alias("key"), words(ascii_lower(F.col("text"))).alias("spoken"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("spoken"), F.lit(1)), F.lit(step))
     stretches = spoken.select("key", F.explode(F.transform(starts, lambda s: F.slice("spoken", s, F.lit(step + room - 1)))).alias("words"))
     met = stretches.select("key", "words", F.explode(F.array_intersect("words", rare)).alias("token")).join(F.broadcast(prefix), "token")
@@ -124,8 +123,8 @@ def license_scan(
     ``doc`` is a struct of the columns named in ``keep``.  Phrases count wherever
     their words stand consecutively, A to Z in lower case; ``first_word`` and
     ``last_word`` are the smallest and largest start, words counted from 0.
-    ``labels`` adds every template of which some block of a line holds the
-    names and at least ``threshold`` of the distinct words.  The score is 1 with a phrase, else the
+    ``labels`` adds every template of which some block of the text, whatever its
+    line breaks, holds the names and at least ``threshold`` of the distinct words.  The score is 1 with a phrase, else the
     greatest such share, else 0.
 
     Null and empty texts have no words and no labels.  Repeated rows each get

@@ -141,6 +141,11 @@ def test_other_licenses_are_not_taken_for_those_of_templates(spark):
     assert [r["labels"] for r in found] == [[]] * len(texts)
 
 
+def test_a_license_header_may_be_wrapped(spark):
+    header = "own words " * 70 + "\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided"
+    assert licenses.license_scan(documents(spark, [(1, header, None)])).first()["labels"] == ["bsd"]
+
+
 def test_personal_data_is_found_and_replaced(spark):
     # Invented data in the ranges kept for examples.
     text = "𝄞 a.b@c.example.com_d@e.example.org 192.0.2.1 192.0.2.256; 4111 1111 1111 1111 or +1 (212) 555-0100."
