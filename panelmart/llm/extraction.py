@@ -24,10 +24,10 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text.
 ASIDE = frozenset(
-    "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg "
+    "aside button canvas dialog footer head header iframe menu nav noscript object script select style svg "
     "template textarea".split()
 )
-# Words in a class, id or role that mark such an element.
+# Forms, and elements with one of these words in a class, id or role, hold none either unless the article is in them.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
     "disqus footer header login menu modal nav navbar navigation newsletter notice popup promo promotion related "
@@ -35,6 +35,8 @@ ASIDE_WORDS = frozenset(
 )
 REGIONS = frozenset(["article", "main"])
 PARTS = frozenset(["body", "div", "section", "td"])
+# With so many characters outside of doubtful elements, the article is known to stand there.
+ARTICLE_SIZE = 250
 
 
 class Line(NamedTuple):
@@ -52,16 +54,18 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._open: list[tuple[str, bool, int]] = []  # tag, whether it is set aside, part
+        self._open: list[tuple[str, bool, int, int]] = []  # tag, whether it is set aside, part, innermost doubtful element
         self._counts: Counter[str] = Counter()
         self._parts, self._in_region = 0, 0
-        self._text: list[str] = []
+        self._text: list[tuple[int, bool, str]] = []  # doubtful element, whether in an article, text
         self._tags = 0
+        self._ended: list[tuple[list[tuple[int, bool, str]], int, int]] = []  # texts, tags, part
+        # Doubtful elements by number, each with the one around it, and whether it has or is in an article; 0 is the page.
+        self._around, self._has_region, self._inside = [0], [False], [False]
 
     def _end_line(self) -> None:
-        text = " ".join("".join(self._text).split())
-        if text:
-            self.lines.append(Line(text, self._tags, self._open[-1][2] if self._open else 0))
+        if self._text:
+            self._ended.append((self._text, self._tags, self._open[-1][2] if self._open else 0))
         self._text, self._tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -70,18 +74,24 @@ class PageLines(HTMLParser):
         self._tags += 1
         if tag in VOID:
             return
-        _, aside, part = self._open[-1] if self._open else ("", False, 0)
+        _, aside, part, doubtful = self._open[-1] if self._open else ("", False, 0, 0)
         if not aside:
             marks = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-            hidden = any(name == "hidden" for name, _ in attrs)
             words = re.findall("[a-z]+", marks.lower()) if marks else ()
-            aside = tag in ASIDE or hidden or (tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(words))
+            aside = tag in ASIDE or any(name == "hidden" for name, _ in attrs)
+            if not aside and (tag == "form" or (tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(words))):
+                self._around.append(doubtful)
+                self._has_region.append(False)
+                self._inside.append(self._in_region > 0)
+                doubtful = len(self._around) - 1
+            if not aside and tag in REGIONS:
+                self._has_region[doubtful] = True
         if not self._in_region and (tag in REGIONS or tag in PARTS):
             self._parts += 1
             part = self._parts
         self._in_region += tag in REGIONS
         self._counts[tag] += 1
-        self._open.append((tag, aside, part))
+        self._open.append((tag, aside, part, doubtful))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -96,11 +106,40 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self._open and self._open[-1][1]):
-            self._text.append(data)
+            self._text.append((self._open[-1][3] if self._open else 0, self._in_region > 0, data))
+
+    def _kept(self) -> list[bool]:
+        """For each doubtful element, whether it stays: it has the article, or most of the page's text.
+
+        Once enough of an article stands outside of them, the others go.  Those
+        beside an article go even if it is short.
+        """
+        size, in_region = [0] * len(self._around), [0] * len(self._around)
+        for texts, _, _ in self._ended:
+            for element, region, text in texts:
+                length = len(text.strip())
+                size[element] += length
+                in_region[element] += length * region
+        has_region = list(self._has_region)
+        for i in range(len(size) - 1, 0, -1):  # elements come after those around them
+            size[self._around[i]] += size[i]
+            has_region[self._around[i]] |= has_region[i]
+        kept, known = [True] + [False] * (len(size) - 1), in_region[0]
+        for i in sorted(range(1, len(size)), key=lambda i: -size[i]):
+            most = 2 * size[i] > size[0] and (self._inside[i] or not known)
+            if known < ARTICLE_SIZE and kept[self._around[i]] and (has_region[i] or most):
+                kept[i] = True
+                known += in_region[i]
+        return kept
 
     def close(self) -> None:
         super().close()
         self._end_line()
+        kept = self._kept()
+        for texts, tags, part in self._ended:
+            text = " ".join("".join(text for element, _, text in texts if kept[element]).split())
+            if text:
+                self.lines.append(Line(text, tags, part))
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -121,7 +160,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     lines of an article stay.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments are left out by their elements and class names.  A null or
+    and comments are left out by their elements and class names.  A form or a
+    class name does not count against an element around the article.  A null or
     empty page, and one without text, gives an empty text.
     """
     parser = PageLines()

@@ -26,6 +26,20 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content has-sidebar"><article>{}</article><div class="sidebar">Side</div></div>',
+        '<article class="post tag-notice">{}</article><div class="related"><article>Teaser</article></div>',
+        '<form><div>{}</div><div class="ad">Buy</div></form>',
+    ],
+    ids=["around the article", "article", "form around the page"],
+)
+def test_class_names_and_forms_do_not_hide_the_article(wrapper):
+    text = f"{BODY}{BODY}".strip()
+    assert main_text(f"<body><nav>Menu</nav>{wrapper.format(f'<p>{text}</p>')}</body>") == text
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (1, "u", "<p>Hi 𝄞", "y"), (None, "u", "", "z")], "page_id bigint, url string, html string, text string")
     assert sorted((r["text"], r["n_chars"]) for r in extract_pages(pages).collect()) == [("", 0), ("", 0), ("Hi 𝄞", 4)]
