@@ -80,11 +80,18 @@ def texts_with(texts: list[str | None]) -> np.ndarray:
     return counts
 
 
-def telling_terms(positive: list[str | None], unlabelled: list[str | None], support: int, ratio: float) -> np.ndarray:
-    """Terms found in ``support`` positive texts and at least ``ratio`` times as often there as in unlabelled ones."""
+def telling_terms(positive: list[str | None], unlabelled: list[str | None], prior: float, support: int, ratio: float) -> np.ndarray:
+    """Terms found in ``support`` positive texts and at least ``ratio`` times as often there as in negative ones.
+
+    Of the unlabelled texts a share ``prior`` is positive; what those leave of a
+    term's frequency is its frequency in negative texts.  Terms whose frequencies
+    differ by less than two standard errors may be there by chance and are left out.
+    """
     in_positive, in_unlabelled = texts_with(positive), texts_with(unlabelled)
-    often = in_positive * len(unlabelled) >= ratio * in_unlabelled * len(positive)
-    return np.flatnonzero((in_positive >= support) & often)
+    often, overall = in_positive / len(positive), in_unlabelled / len(unlabelled)
+    in_negative = (overall - prior * often) / (1 - prior)
+    error = np.sqrt(often * (1 - often) / len(positive) + overall * (1 - overall) / len(unlabelled))
+    return np.flatnonzero((in_positive >= support) & (often >= ratio * in_negative) & (often - overall >= 2 * error))
 
 
 def fit(
@@ -98,12 +105,15 @@ def fit(
     be below zero; once it is, the model has begun to memorise, and the steps go
     back up that term until it is not.  Gradients are taken over all examples
     and followed with momentum and a rate for each weight.
+
+    In the end the bias is lowered where more than the share ``prior`` of the
+    unlabelled texts would count as toxic.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     bias = np.log(prior / (1 - prior))
     if not positive or not unlabelled:
         return Classifier(np.zeros(0, dtype=np.int64), np.zeros(0), float(bias))
-    terms = telling_terms(positive, unlabelled, support, ratio)
+    terms = telling_terms(positive, unlabelled, prior, support, ratio)
     p, u = Examples(positive, terms), Examples(unlabelled, terms)
     model = np.append(np.zeros(len(terms)), bias)
     mean, square = np.zeros_like(model), np.zeros_like(model)
@@ -120,7 +130,8 @@ def fit(
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         model -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
-    return Classifier(terms, model[:-1], float(model[-1]))
+    most = np.log(TOXIC / (1 - TOXIC)) - np.quantile(u.outputs(model[:-1], 0.0), 1 - prior)
+    return Classifier(terms, model[:-1], float(min(model[-1], most)))
 
 
 def held_out(doc_id: Column) -> Column:

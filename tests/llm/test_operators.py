@@ -216,6 +216,15 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts():
     assert toxicity.fit([], clean, 0.0).scorer()("x") < 0.01
 
 
+def test_toxicity_is_learned_where_half_of_the_texts_are_toxic():
+    # Made-up words stand for insults.
+    rng = random.Random(10)
+    clean = [sentence(rng, 40) for _ in range(250)]
+    toxic = [sentence(rng, 30) + " zzbad zzawful " + sentence(rng, 8) for _ in range(350)]
+    score = toxicity.fit(toxic[:100], clean[:200] + toxic[100:300], prior=0.5).scorer()
+    assert min(score(t) for t in toxic[300:]) > toxicity.TOXIC > max(score(t) for t in clean[200:])
+
+
 def test_pipeline_stages_keep_columns_and_drop_what_they_should(spark, tmp_path):
     rng = random.Random(9)
     same, passage = sentence(rng, 50), sentence(rng, 20)
