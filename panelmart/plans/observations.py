@@ -37,17 +37,21 @@ def latest_fetches(responses: DataFrame) -> DataFrame:
     move, so the arrays of older fetches stay where they were read.  A response
     landed twice stays twice.
     """
-    return _newest(responses.select("area_code", "series_id", "fetched_at", "response_id", "observations"))
-
-
-def _newest(rows: DataFrame) -> DataFrame:
     newest = Window.partitionBy("area_code", "series_id").orderBy(F.desc("fetched_at"), F.desc("response_id"))
+    rows = responses.select("area_code", "series_id", "fetched_at", "response_id", "observations")
     return rows.withColumn("_place", F.rank().over(newest)).where("_place = 1").drop("_place")
 
 
 def current_staged(landed: DataFrame, static: DataFrame) -> DataFrame:
-    """Current rows as by :func:`current_observations`, from long staging rows instead of responses."""
-    rows = _newest(landed.select("area_code", "series_id", "fetched_at", "response_id", "obs_date", "value_text"))
+    """Current rows as by :func:`current_observations`, from long staging rows instead of responses.
+
+    The newest fetch of every series is found first, by an aggregate that
+    combines before it moves, and the rows of older ones are then dropped.
+    """
+    series = ["area_code", "series_id"]
+    newest = landed.groupBy(*series).agg(F.max(F.struct("fetched_at", "response_id")).alias("_f"))
+    newest = newest.select(*series, "_f.fetched_at", "_f.response_id")
+    rows = landed.join(newest, [*series, "fetched_at", "response_id"], "left_semi")
     live = rows.select(
         "area_code",
         "series_id",
@@ -55,7 +59,7 @@ def current_staged(landed: DataFrame, static: DataFrame) -> DataFrame:
         parse_numeral("value_text").alias("value"),
         F.lit("live").alias("source"),
     )
-    return _with_static(live, static, landed.select("area_code", "series_id").distinct())
+    return _with_static(live, static, newest.select(*series))
 
 
 def _with_static(live: DataFrame, static: DataFrame, fetched: DataFrame, static_filter=None) -> DataFrame:

@@ -27,7 +27,7 @@ from panelmart.plans.companies import (
     sector_updated,
 )
 from panelmart.plans.panel import national_panel, staged_national_panel, with_calendar_events
-from panelmart.schemas import COMPANIES, CURATED, MONTH_SPINE, PANEL_SERIES, RATE_CYCLE_COLUMNS
+from panelmart.schemas import COMPANIES, CURATED, LANDED, MONTH_SPINE, PANEL_SERIES, RATE_CYCLE_COLUMNS
 from panelmart.session import new_run_dir
 from panelmart.sources.csv_files import conform, read_csv
 from panelmart.sources.responses import land_responses
@@ -39,7 +39,7 @@ SPINE = "refresh_month_spine"
 COPY = "copy_company_staging"
 SECTOR = "apply_sector_lookup"
 LAND = "land_series"
-PUBLISH = "publish"
+PUBLISH = "publish_mart"
 
 OUTCOME = T.StructType(
     [
@@ -52,7 +52,9 @@ OUTCOME = T.StructType(
 )
 
 
-STAGING_SCHEMAS = {**CURATED, "month_spine": MONTH_SPINE, "companies": COMPANIES}
+STAGING_SCHEMAS = {**CURATED, "month_spine": MONTH_SPINE, "companies": COMPANIES, "series_observations": LANDED}
+# The table that a logged step writes, where the log names its source.
+WRITTEN = {"calendar_dates": "month_spine"}
 
 
 def create_layers(staging: Staging) -> list[str]:
@@ -64,7 +66,7 @@ def create_layers(staging: Staging) -> list[str]:
     made = []
     for name, schema in STAGING_SCHEMAS.items():
         if not staging.exists(name):
-            staging.write(name, staging.spark.createDataFrame([], schema))
+            staging.declare(name, schema)
             made.append(name)
     return made
 
@@ -106,7 +108,7 @@ def apply_sector_lookup(staging: Staging) -> int:
     Reads the current snapshot and writes the next one, so the update is never
     applied on top of itself: rerunning after a fresh copy gives the same rows.
     """
-    updated = sector_updated(staging.read("companies"), staging.read("market_sectors"), matched_col="_matched")
+    updated = sector_updated(staging.loaded("companies"), staging.loaded("market_sectors"), matched_col="_matched")
     got = staging.write(
         "companies",
         updated,
@@ -156,13 +158,7 @@ STAGING_TABLES = ["economic_events", "sector_returns", "series_catalog", "market
 
 def staging_row_counts(staging: Staging) -> DataFrame:
     """Row count of every staging table, as one lazily combined Spark job."""
-    spark = staging.spark
-    parts = [
-        staging.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
-        for t in STAGING_TABLES
-        if staging.exists(t)
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return staging.row_counts(STAGING_TABLES)
 
 
 # -- views over current staging --------------------------------------------------
@@ -201,11 +197,12 @@ class InputStaging:
         return read_table(self.spark, self.data_dir, name)
 
 
-def publish_views(staging: Staging | InputStaging, responses: DataFrame, static: DataFrame) -> DataFrame:
+def publish_views(staging: InputStaging, responses: DataFrame, static: DataFrame) -> DataFrame:
     """Create or replace the eight views of this session in dependency order; returns each view's row count."""
     spark = staging.spark
-    panel = national_panel(responses, static, None, spine=staging.read("month_spine"))
-    builders = mart_builders(staging, panel, spark.table)
+    builders = mart_builders(
+        staging.read, lambda: national_panel(responses, static, None, spine=staging.read("month_spine")), spark.table
+    )
     for name in VIEW_ORDER:
         builders[name]().createOrReplaceTempView(name)
     counts = [
@@ -215,32 +212,46 @@ def publish_views(staging: Staging | InputStaging, responses: DataFrame, static:
     return reduce(DataFrame.unionByName, counts)
 
 
-def store_marts(staging: Staging, static: DataFrame) -> dict[str, int]:
-    """Write the eight marts as staging tables, from staged tables alone; returns each one's row count.
+def store_marts(staging: Staging, static: DataFrame) -> list[dict]:
+    """Write the eight marts as staging tables, from staged tables alone; one logged outcome per mart.
 
-    Later sessions read them with ``Staging(spark, root).read(name)``.  Each
-    mart is built from the stored ones before it.  A build that fails stops the
-    rest, and the marts not written yet keep their previous version.
+    Later sessions read them with ``Staging(spark, root).read(name)``.  A mart
+    that can't be built keeps its previous version, and so does every mart made
+    from it; the others are written.  Staging tables whose last load failed count with
+    their earlier content, but one that was never loaded fails its marts.
     """
-    panel = staged_national_panel(staging.read("series_observations"), static, staging.read("month_spine"))
-    builders = mart_builders(staging, panel, staging.read)
-    return {name: staging.write(name, builders[name]())["rows"] for name in VIEW_ORDER}
+    failed = set()
+
+    def stored(name: str) -> DataFrame:
+        if name in failed:
+            raise LookupError(f"{name} was not published in this run")
+        return staging.read(name)
+
+    def panel() -> DataFrame:
+        return staged_national_panel(staging.loaded("series_observations"), static, staging.loaded("month_spine"))
+
+    builders = mart_builders(staging.loaded, panel, stored)
+    outcomes = []
+    for name in VIEW_ORDER:
+        outcome = _run_step(staging, PUBLISH, name, lambda: staging.write(name, builders[name]())["rows"])
+        outcomes.append(outcome)
+        if outcome["status"] == "FAILED":
+            failed.add(name)
+    return outcomes
 
 
 def mart_builders(
-    staging: Staging | InputStaging, panel: DataFrame, mart: Callable[[str], DataFrame]
+    table: Callable[[str], DataFrame], panel: Callable[[], DataFrame], mart: Callable[[str], DataFrame]
 ) -> dict[str, Callable[[], DataFrame]]:
-    """How each mart is made from staged tables, the panel and, through ``mart``, the marts before it."""
-    companies = staging.read("companies")
-    events = staging.read("economic_events")
+    """How each mart is made from staging tables, the panel and, through ``mart``, the marts before it."""
     return {
-        "indicator_panel": lambda: panel,
-        "companies_clean": lambda: companies.withColumn("market", F.trim("market")),
-        "companies_with_events": lambda: companies_with_events(companies, None, events),
-        "crisis_funding": lambda: crisis_funding(companies, None, events),
-        "sector_rotation": lambda: sector_rotation(staging.read("sector_returns")),
+        "indicator_panel": panel,
+        "companies_clean": lambda: table("companies").withColumn("market", F.trim("market")),
+        "companies_with_events": lambda: companies_with_events(table("companies"), None, table("economic_events")),
+        "crisis_funding": lambda: crisis_funding(table("companies"), None, table("economic_events")),
+        "sector_rotation": lambda: sector_rotation(table("sector_returns")),
         "funding_summary": lambda: funding_summary(mart("crisis_funding")),
-        "economic_indicators": lambda: with_calendar_events(mart("indicator_panel"), events).select(
+        "economic_indicators": lambda: with_calendar_events(mart("indicator_panel"), table("economic_events")).select(
             "observation_date", "year", "month", *PANEL_SERIES, "crisis_event", "crisis_description"
         ),
         "rate_cycles": lambda: mart("indicator_panel").select(*RATE_CYCLE_COLUMNS),
@@ -301,6 +312,45 @@ def publish_marts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_day(
+    staging: Staging,
+    responses: DataFrame,
+    static: DataFrame,
+    files: dict[str, str],
+    calendar: DataFrame,
+    companies: DataFrame,
+) -> int:
+    """Land the API series, refresh staging and store the marts; every step is logged.
+
+    No failed step stops the later ones.  Returns the log id that the run's
+    rows start from, for :func:`run_log` and :func:`run_report`.
+    """
+    start = staging.next_log_id()
+    create_layers(staging)
+    _run_step(staging, LAND, "series_observations", lambda: staging.write("series_observations", land_responses(responses))["rows"])
+    refresh_all(staging, files, calendar, companies)
+    store_marts(staging, static)
+    return start
+
+
+def run_log(staging: Staging, start: int) -> DataFrame:
+    """The log's rows from ``start`` on."""
+    return staging.log().where(F.col("log_id") >= start)
+
+
+def run_report(staging: Staging, start: int) -> DataFrame:
+    """The logged steps of a run, each with the rows that its table holds now (``readable_rows``).
+
+    A failed step's table still holds what an earlier run wrote; NULL means that there is no such table.
+    """
+    written = F.coalesce(*[F.when(F.col("table_name") == logged, F.lit(t)) for logged, t in WRITTEN.items()], "table_name")
+    counts = staging.row_counts([*STAGING_SCHEMAS, *VIEW_ORDER]).withColumnsRenamed(
+        {"table_name": "_written", "row_count": "readable_rows"}
+    )
+    log = run_log(staging, start).withColumn("_written", written).join(F.broadcast(counts), "_written", "left")
+    return log.select("procedure_name", "table_name", "status", "rows_loaded", "readable_rows", "error_message", "log_id")
+
+
 def daily_run(
     staging: Staging,
     responses: DataFrame,
@@ -309,26 +359,22 @@ def daily_run(
     calendar: DataFrame,
     companies: DataFrame,
 ) -> DataFrame:
-    """Land the API series, refresh staging, store the marts; one outcome row per step."""
-    spark = staging.spark
-    out = [
-        _run_step(
-            staging, LAND, "series_responses", lambda: staging.write("series_observations", land_responses(responses))["rows"]
-        )
-    ]
-    out += refresh_all(staging, files, calendar, companies)
-
-    out.append(_run_step(staging, PUBLISH, None, lambda: len(store_marts(staging, static))))
-    rows = [(o["procedure_name"], o["table_name"], o["status"], o["rows_loaded"]) for o in out]
-    schema = T.StructType(
-        [
-            T.StructField("step", T.StringType()),
-            T.StructField("table_name", T.StringType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("rows", T.LongType()),
-        ]
+    """:func:`run_day`, then one outcome row per step, read from the log.
+
+    The marts count as one step, ``publish``, with their number as its rows; it fails if one of them does.
+    """
+    log = run_log(staging, run_day(staging, responses, static, files, calendar, companies))
+    is_mart = F.col("procedure_name") == PUBLISH
+    steps = log.where(~is_mart).select("log_id", F.col("procedure_name").alias("step"), "table_name", "status", F.col("rows_loaded").alias("rows"))
+    failed = F.count_if(F.col("status") == "FAILED") > 0
+    publish = log.where(is_mart).agg(
+        F.max("log_id").alias("log_id"),
+        F.lit("publish").alias("step"),
+        F.lit(None).cast("string").alias("table_name"),
+        F.when(failed, "FAILED").otherwise("SUCCESS").alias("status"),
+        F.when(failed, 0).otherwise(F.count(F.lit(1))).alias("rows"),
     )
-    return spark.createDataFrame(rows, schema)
+    return steps.unionByName(publish).orderBy("log_id").drop("log_id")
 
 
 def refresh_all_table(spark: SparkSession, data_dir: str, files: dict[str, str], run_dir: str | None = None) -> DataFrame:

@@ -88,6 +88,18 @@ SERIES_RESPONSES = T.StructType(
         T.StructField("observations", T.ArrayType(OBSERVATION)),
     ]
 )
+# One row per observation of a landed response.
+LANDED = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("area_code", T.StringType()),
+        T.StructField("series_id", T.StringType()),
+        T.StructField("realtime_start", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("obs_date", T.StringType()),
+        T.StructField("value_text", T.StringType()),
+    ]
+)
 STATIC_SERIES = T.StructType(
     [
         T.StructField("series_id", T.StringType()),

@@ -62,7 +62,10 @@ def test_a_mart_that_cannot_be_built_is_logged_and_keeps_its_version(spark, sf00
     tables = [read_table(spark, sf0001, t).limit(5) for t in ("series_responses", "static_series", "companies")]
     steps = daily_run(staging, tables[0], tables[1], {}, dates, tables[2]).collect()
     assert steps[-1].asDict() == {"step": "publish", "table_name": None, "status": "FAILED", "rows": 0}
-    assert staging.log().where("procedure_name = 'publish' and status = 'FAILED' and error_message is not null").count() == 1
+    marts = {r["table_name"]: r for r in staging.log().where("procedure_name = 'publish_mart'").orderBy("log_id").collect()}
+    assert list(marts) == VIEW_ORDER
+    assert {n for n, r in marts.items() if r["status"] == "SUCCESS"} == {"companies_clean"}
+    assert all(r["error_message"] for n, r in marts.items() if n != "companies_clean")
     assert staging.read("indicator_panel").count() == 3
 
 
