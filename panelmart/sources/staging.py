@@ -60,14 +60,12 @@ class Staging:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def _commit(
-        self, name: str, df: DataFrame, kind: str, metrics: dict | None = None, drop: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()
-    ) -> dict:
+    def _commit(self, name: str, df: DataFrame, kind: str, metrics: dict | None = None, drop: tuple[str, ...] = ()) -> dict:
         seq = time.time_ns()
         path = f"{self.root}/{name}/v{seq}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{name}_{seq}")
         extra = [c.alias(k) for k, c in (metrics or {}).items()]
-        df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra).drop(*drop).write.partitionBy(*partition_by).parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra).drop(*drop).write.parquet(path)
         got = {k: int(v or 0) for k, v in obs.get.items()}
         # Read before the commit is written, so that it is not listed twice.
         history = self._history(name)
@@ -76,23 +74,16 @@ class Staging:
         self._mine[name] = [*(history if kind == DELTA else []), (seq, kind, path)]
         return got
 
-    def write(
-        self,
-        name: str,
-        df: DataFrame,
-        metrics: dict | None = None,
-        drop: tuple[str, ...] = (),
-        partition_by: tuple[str, ...] = (),
-    ) -> dict:
+    def write(self, name: str, df: DataFrame, metrics: dict | None = None, drop: tuple[str, ...] = ()) -> dict:
         """Write ``df`` as the next snapshot of ``name``; returns ``rows`` and any ``metrics``.
 
         Counts are observed on the write itself, so the data is read once.
         """
-        return self._commit(name, df, SNAPSHOT, metrics, drop, partition_by)
+        return self._commit(name, df, SNAPSHOT, metrics, drop)
 
-    def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> dict:
+    def append(self, name: str, df: DataFrame) -> dict:
         """Add ``df`` as a delta of ``name``: read together with its latest snapshot."""
-        return self._commit(name, df, DELTA, partition_by=partition_by)
+        return self._commit(name, df, DELTA)
 
     def _history(self, name: str) -> list[tuple[int, str, str]]:
         """Commits of ``name`` from its latest snapshot on, read once per instance."""

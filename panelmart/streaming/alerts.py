@@ -57,7 +57,7 @@ def stream_alerts(spark: SparkSession, source: str, staging: Staging, checkpoint
         if staging.deltas(ALERTS) >= COMPACT_AFTER:
             staging.write(ALERTS, read_alerts(staging, keep_version=True))
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return read_alerts(staging)
 
 

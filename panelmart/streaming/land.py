@@ -17,7 +17,7 @@ from panelmart.streaming.sources import file_stream, run_available
 def stream_land(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flatten every successful response arriving under ``source`` into ``sink``; returns the sink."""
     flat = land_responses(file_stream(spark, source, max_files_per_trigger))
-    run_available(flat.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    run_available(spark, flat.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.parquet(sink)
 
 

@@ -69,7 +69,7 @@ def stream_latest(spark: SparkSession, source: str, staging: Staging, checkpoint
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into_store(staging, batch)
 
-    run_available(landed.writeStream.foreachBatch(merge), checkpoint)
+    run_available(spark, landed.writeStream.foreachBatch(merge), checkpoint)
     return read_store(staging)
 
 

@@ -17,6 +17,7 @@ from panelmart.sources.staging import Staging
 from panelmart.sources.tables import read_table
 from panelmart.streaming import alerts, land, latest
 from panelmart.streaming import panel as stream_panel
+from panelmart.streaming.sources import stream_runs
 
 
 def _split(spark, df, folder, order_col, parts=3):
@@ -126,6 +127,29 @@ def test_incremental_panel_with_compaction_equals_rebuilt_panel(spark, sf0001, m
     _split(spark, resp, src, "fetched_at")
     got = stream_panel.stream_panel(spark, src, static, cal, f"{work}/run", max_files_per_trigger=1)
     _same(got, panel_by_area(resp, static, cal))
+    # However many batches arrived, one version is read and holds one fetch per series.
+    landed = Staging(spark, f"{work}/run/staging")
+    assert len(landed.paths(stream_panel.LANDED)) == 1
+    assert landed.read(stream_panel.LANDED).groupBy("area_code", "series_id").count().where("count > 1").count() == 0
+
+
+def test_every_run_counts_its_input_and_takes_up_old_files(spark, sf0001):
+    log = read_table(spark, sf0001, "load_log")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    later, src = f"{work}/later", f"{work}/src"
+    os.makedirs(later)
+    os.makedirs(src)
+    first, *rest = _split(spark, log, later, "executed_at")
+    for arriving in ([first], rest, []):
+        for path in arriving:
+            # Files may keep the time at which they were made, here a long time ago.
+            os.utime(path, (10**9, 10**9) if path != first else None)
+            shutil.copy2(path, src)
+        staging = Staging(spark.newSession(), f"{work}/st")
+        alerts.stream_alerts(staging.spark, src, staging, f"{work}/ckpt", max_files_per_trigger=1)
+    taken = [r["input_rows"] for r in stream_runs(spark, f"{work}/ckpt").orderBy("started_at").collect()]
+    n = spark.read.parquet(first).count()
+    assert taken == [n, log.count() - n, 0]
 
 
 def test_load_alert_stream_with_compaction(spark, sf0001, monkeypatch):
