@@ -31,7 +31,7 @@ TURN_SCHEMA = T.StructType(
 
 def _reaches(diff: float, threshold: float) -> bool:
     # Rates carry two decimals; rounding keeps 5.22 - 4.22 from falling short of 1.0.
-    return round(diff, 9) >= threshold
+    return round(diff, 6) >= threshold
 
 
 def confirmed_turns(dates, values, threshold: float) -> list[tuple]:
