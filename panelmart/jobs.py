@@ -8,7 +8,23 @@ the curated ``files``.
 
 from __future__ import annotations
 
-from panelmart.plans import companies, loads, macro_funding, measures, model, observations, panel, refresh, reports
+from panelmart.plans import (
+    companies,
+    company_master,
+    history,
+    loads,
+    macro_funding,
+    measures,
+    model,
+    observations,
+    panel,
+    playbook,
+    quarantine,
+    refresh,
+    relations,
+    reports,
+    suggestions,
+)
 from panelmart.streaming import alerts, land, latest
 from panelmart.streaming import panel as stream_panel
 
@@ -79,6 +95,13 @@ JOBS = {
     "funding_macro_context": macro_funding.funding_macro_context_table,
     "funding_by_rate_regime": macro_funding.funding_by_rate_regime_table,
     "real_funding_by_year": macro_funding.real_funding_by_year_table,
+    "company_master": company_master.company_master_table,
+    "suggested_sectors": suggestions.suggested_sectors_table,
+    "sector_playbook": playbook.sector_playbook_table,
+    "series_lead_lag": relations.series_lead_lag_table,
+    "performance_by_rate_cycle": relations.performance_by_rate_cycle_table,
+    "panel_history": history.panel_history_table,
+    "quarantine_bad_inputs": quarantine.quarantine_bad_inputs_table,
     "load_report": loads.load_report_table,
     "load_failures_by_table": loads.load_failures_by_table_table,
     "refresh_company_staging": refresh.refresh_company_staging_table,

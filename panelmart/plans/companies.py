@@ -10,7 +10,7 @@ sector costs no more shuffle than a cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmart.functions import int_avg, is_iso_date_text, parse_iso_date, parse_plain_decimal, strip_ws
@@ -77,8 +77,13 @@ def companies_with_events(companies: DataFrame, lookup: DataFrame, events: DataF
     return tagged.select(*COMPANY_NAMES, F.col("_e_event").alias("event"), F.col("_e_description").alias("description"))
 
 
-def crisis_funding(companies: DataFrame, lookup: DataFrame, events: DataFrame, country: str = "USA") -> DataFrame:
-    """Companies of one country first funded in an event year: one row per company and event."""
+def crisis_funding(
+    companies: DataFrame, lookup: DataFrame, events: DataFrame, country: str = "USA", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Companies of one country first funded in an event year: one row per company and event.
+
+    Further columns of ``companies`` come along if ``keep`` names them.
+    """
     c = companies_clean(companies.where(is_country(country)), lookup)
     c = c.withColumn("first_funding_year", F.year(funding_date()))
     tagged = tag_events(c, events, F.col("first_funding_year"), "inner", prefix="_e_")
@@ -88,6 +93,7 @@ def crisis_funding(companies: DataFrame, lookup: DataFrame, events: DataFrame, c
         F.col("_e_event").alias("crisis_event"),
         F.col("_e_description").alias("crisis_description"),
         F.col("_e_year").alias("event_year"),
+        *keep,
     )
 
 
@@ -95,14 +101,17 @@ def status_is(label: str):
     return F.rtrim("status") == label
 
 
+def funded_in_crisis(crisis: DataFrame) -> DataFrame:
+    """The rows with positive funding."""
+    # One condition, so that rows without funding have their dates checked too.
+    return crisis.where(F.when(F.col("first_funding_year").isNotNull(), positive_funding()))
+
+
 def funding_summary(crisis: DataFrame) -> DataFrame:
     """Positive funding by sector and year, with sector subtotals and a grand total, labelled."""
-    # One condition, so that rows without funding have their dates checked too.
-    base = crisis.where(F.when(F.col("first_funding_year").isNotNull(), positive_funding()))
     f = F.col("funding_total_usd")
-    out = rollup_summary(
-        base,
-        ["gics_sector", "first_funding_year"],
+    return labelled_summary(
+        funded_in_crisis(crisis),
         [
             F.count(F.lit(1)).alias("company_count"),
             F.sum(f).alias("total_funding_usd"),
@@ -114,6 +123,15 @@ def funding_summary(crisis: DataFrame) -> DataFrame:
             F.count_if(status_is("acquired")).alias("acquired"),
             F.count_if(status_is("closed")).alias("closed"),
         ],
+    )
+
+
+def labelled_summary(base: DataFrame, aggregates: list[Column]) -> DataFrame:
+    """The funding summary's rows and labels, with its measures given as ``aggregates`` over ``base``."""
+    out = rollup_summary(
+        base,
+        ["gics_sector", "first_funding_year"],
+        aggregates,
         ["ALL SECTORS", "ALL YEARS"],
         ["is_sector_subtotal", "is_year_subtotal"],
     )
