@@ -11,6 +11,7 @@ from __future__ import annotations
 from panelmart.plans import (
     companies,
     company_master,
+    drivers,
     history,
     loads,
     macro_funding,
@@ -22,6 +23,7 @@ from panelmart.plans import (
     quarantine,
     refresh,
     relations,
+    report_model,
     reports,
     suggestions,
 )
@@ -100,6 +102,9 @@ JOBS = {
     "sector_playbook": playbook.sector_playbook_table,
     "series_lead_lag": relations.series_lead_lag_table,
     "performance_by_rate_cycle": relations.performance_by_rate_cycle_table,
+    "similar_periods": relations.similar_periods_table,
+    "sector_share_drivers": drivers.sector_share_drivers_table,
+    "publish_report_model": report_model.publish_report_model_table,
     "panel_history": history.panel_history_table,
     "quarantine_bad_inputs": quarantine.quarantine_bad_inputs_table,
     "load_report": loads.load_report_table,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmart.operators.leadlag import lead_lag
 from panelmart.operators.spine import month_spine, one_month
-from panelmart.operators.timeintel import with_prior_year, yoy_ratio
+from panelmart.operators.timeintel import month_number, with_prior_year, yoy_ratio
 from panelmart.operators.turning import turning_points
 from panelmart.plans.measures import YOY_BY_AREA_SQL
 from panelmart.plans.panel import panel_by_area
@@ -18,11 +20,52 @@ POLICY_RATE = "fed_funds"
 CYCLE_MEASURES = ["sp500", "nasdaq", "gold"]
 
 
+CONDITIONS = ["cpi", "interest_rate_10yr", "debt_to_gdp", "federal_interest_payments"]
+OUTCOMES = ["sp500", "gold"]
+
+
+def yearly_changes(panel: DataFrame, measures: list[str]) -> DataFrame:
+    """Each measure's relative change over twelve months, one row per area and month."""
+    wide = with_prior_year(panel, "observation_date", measures, keys=("area_code",))
+    return wide.select("area_code", "observation_date", *[yoy_ratio(F.col(m), F.col(f"_prior_{m}")).alias(m) for m in measures])
+
+
 def series_lead_lag(panel: DataFrame, measures: list[str] = PANEL_SERIES, months: int = 12) -> DataFrame:
     """Correlation of every series' yearly change with every other's up to ``months`` later, per area."""
-    wide = with_prior_year(panel, "observation_date", measures, keys=("area_code",))
-    yearly = wide.select("area_code", "observation_date", *[yoy_ratio(F.col(m), F.col(f"_prior_{m}")).alias(m) for m in measures])
-    return lead_lag(yearly, "observation_date", measures, ("area_code",), months)
+    return lead_lag(yearly_changes(panel, measures), "observation_date", measures, ("area_code",), months)
+
+
+def similar_periods(panel: DataFrame, conditions: list[str] = CONDITIONS, outcomes: list[str] = OUTCOMES, count: int = 5) -> DataFrame:
+    """Each month's ``count`` most similar earlier months, and the yearly change of ``outcomes`` that followed them.
+
+    Months compare by the yearly changes of ``conditions``, each in units of its
+    deviation up to that month, so nothing later matters.  Candidates lie at
+    least twelve months back.  A month sees them through a window over its
+    area's calendar, which no amount of data makes longer, and keeps only the nearest.
+    """
+    changes = yearly_changes(panel, [*conditions, *outcomes]).withColumn("_month", month_number("observation_date"))
+    area = Window.partitionBy("area_code").orderBy("_month")
+    changes = changes.withColumns({f"_{o}_after": F.first(o).over(area.rangeBetween(12, 12)) for o in outcomes})
+    rows = changes.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in conditions]))
+    so_far = area.rangeBetween(Window.unboundedPreceding, 0)
+    candidate = F.struct("observation_date", *conditions, *[f"_{o}_after" for o in outcomes])
+    rows = rows.withColumns(
+        {f"_sd_{c}": F.stddev_pop(c).over(so_far) for c in conditions}
+        | {"_earlier": F.collect_list(candidate).over(area.rangeBetween(Window.unboundedPreceding, -12))}
+    )
+
+    def compared(other: Column) -> Column:
+        apart = [F.coalesce(F.try_divide(F.col(c) - other[c], F.col(f"_sd_{c}")), F.lit(0.0)) for c in conditions]
+        distance = F.sqrt(reduce(Column.__add__, [a * a for a in apart]))
+        after = [other[f"_{o}_after"].alias(f"{o}_after") for o in outcomes]
+        return F.struct(F.round(distance, 9).alias("_near"), other["observation_date"].alias("similar_period"), distance.alias("distance"), *after)
+
+    nearest = F.slice(F.sort_array(F.transform("_earlier", compared)), 1, count)
+    out = rows.select("area_code", F.col("observation_date").alias("period"), F.posexplode(nearest).alias("_place", "_match"))
+    return out.select(
+        "area_code", "period", (F.col("_place") + 1).alias("similarity_rank"), "_match.similar_period", "_match.distance",
+        *[f"_match.{o}_after" for o in outcomes],
+    )
 
 
 def rate_cycles_by_area(panel: DataFrame, last_month, rate: str = POLICY_RATE, threshold: float = 1.0) -> DataFrame:
@@ -79,6 +122,10 @@ def series_lead_lag_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_lead_lag(_panel(spark, data_dir, PANEL_SERIES))
 
 
+def similar_periods_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_periods(_panel(spark, data_dir, [*CONDITIONS, *OUTCOMES]))
+
+
 def performance_by_rate_cycle_table(spark: SparkSession, data_dir: str) -> DataFrame:
     last_month = month_spine(read_table(spark, data_dir, "calendar_dates")).select(F.max("month_date")).scalar()
     out = performance_by_rate_cycle(_panel(spark, data_dir, [POLICY_RATE, *CYCLE_MEASURES]), last_month)

@@ -28,6 +28,7 @@ USES_LOOKUP = {
     "funding_by_episode",
     "funding_velocity",
     "follow_on_by_event",
+    "sector_playbook",
 }
 ODD_CASES = [c for c in CASES if c[0] not in USES_LOOKUP]
 

@@ -4,7 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from panelmart.plans import companies, loads, macro_funding, measures, observations, panel, reports
+from panelmart.plans import (
+    companies,
+    loads,
+    macro_funding,
+    measures,
+    observations,
+    panel,
+    playbook,
+    quarantine,
+    relations,
+    reports,
+    suggestions,
+)
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -68,6 +80,10 @@ CASES = [
     ("funding_macro_context", macro_funding.funding_macro_context_table, macro_funding.FUNDING_MACRO_CONTEXT_SQL),
     ("funding_by_rate_regime", macro_funding.funding_by_rate_regime_table, macro_funding.FUNDING_BY_RATE_REGIME_SQL),
     ("real_funding_by_year", macro_funding.real_funding_by_year_table, macro_funding.REAL_FUNDING_BY_YEAR_SQL),
+    ("suggested_sectors", suggestions.suggested_sectors_table, suggestions.SUGGESTED_SECTORS_SQL),
+    ("sector_playbook", playbook.sector_playbook_table, playbook.SECTOR_PLAYBOOK_SQL),
+    ("series_lead_lag", relations.series_lead_lag_table, relations.SERIES_LEAD_LAG_SQL),
+    ("quarantine_bad_inputs", quarantine.quarantine_bad_inputs_table, quarantine.QUARANTINE_BAD_INPUTS_SQL),
     ("load_failures_by_table", loads.load_failures_by_table_table, loads.LOAD_FAILURES_BY_TABLE_SQL),
 ]
 
