@@ -43,7 +43,7 @@ def sector_share_drivers(context: DataFrame, panel: DataFrame) -> DataFrame:
         *[F.avg(d).alias(f"mean_{d}") for d in DRIVERS],
         *[F.covar_pop(x, y).alias(f"{x}_{y}") for i, x in enumerate(DRIVERS) for y in DRIVERS[i:]],
     )
-    rows = shares.withColumn("_one", F.lit(1)).join(F.broadcast(months.withColumn("_one", F.lit(1))), "_one")
+    rows = shares.withColumn("_moments", months.select(F.struct("*")).scalar()).select("*", "_moments.*")
     n = F.col("months")
     sectors = rows.groupBy("gics_sector", *months.columns).agg(
         (F.sum("share") / n).alias("mean"),

@@ -34,8 +34,7 @@ def sector_playbook(clean: DataFrame, events: DataFrame, returns: DataFrame, cou
     both = funding.unionByName(curated, allowMissingColumns=True).groupBy("sector")
     both = both.agg(*[F.max(c).alias(c) for c in ("mean_return", "times_top", "times_bottom", "_in_events", "_other")])
     totals = funding.agg(F.sum("_in_events").alias("_all_in_events"), F.sum("_other").alias("_all_other"))
-    # One row of totals, so every sector meets it in a broadcast join on a constant.
-    both = both.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
+    both = both.withColumn("_totals", totals.select(F.struct("*")).scalar()).select("*", "_totals.*")
 
     def share(part: str):
         return F.when(F.col(f"_all{part}").isNotNull(), F.coalesce(F.col(part), F.lit(0)) / F.col(f"_all{part}"))
