@@ -27,16 +27,44 @@ ASIDE = frozenset(
     "aside button canvas dialog footer head header iframe menu nav noscript object script select style svg "
     "template textarea".split()
 )
-# Forms, and elements with one of these words in a class, id or role, hold none either unless the article is in them.
+# Elements with one of these words in a class, id or role hold what others say or sell, however long.
+OTHERS_WORDS = frozenset(
+    "ad ads advert advertisement comment comments disqus newsletter promo promotion related replies sponsor sponsored".split()
+)
+# Forms, and elements with one of these, hold no main text either, unless most of the article is in them.
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
-    "disqus footer header login menu modal nav navbar navigation newsletter notice popup promo promotion related "
-    "replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "banner breadcrumb breadcrumbs consent contentinfo cookie cookies footer header login menu modal nav navbar "
+    "navigation notice popup share sharing sidebar signup social subscribe toolbar".split()
 )
+# Page builders give this name to parts of the article and to what stands beside it.
+NEUTRAL_WORD = "widget"
+# A name that begins or ends so tells of the page around an element, as in "has-sidebar" and "comments-open".
+ABOUT_PAGE = re.compile(r"(?:category|has|no|tag|with|without)[-_]\S*|\S*[-_](?:closed|disabled|enabled|open)")
 REGIONS = frozenset(["article", "main"])
 PARTS = frozenset(["body", "div", "section", "td"])
-# With so many characters outside of doubtful elements, the article is known to stand there.
-ARTICLE_SIZE = 250
+COMMENT_END = re.compile(r"--\s*>")
+TAG_START = re.compile("<[A-Za-z/!?]")
+
+
+def finished(html: str) -> str:
+    """A page without the tag it breaks off in, and with the text of a comment that never ends.
+
+    The parser would look for their ends again from every tag in them.
+    """
+    html = html.replace("<![", "<!x")  # HTML has no such sections; these are comments up to the next bracket
+    end = max((m.end() for m in COMMENT_END.finditer(html)), default=0)
+    html = html[:end] + html[end:].replace("<!--", " ")
+    broken = TAG_START.search(html, html.rfind(">") + 1)
+    return html[: broken.start()] if broken else html
+
+
+class Doubtful(NamedTuple):
+    """An element whose name speaks against it, or the whole page."""
+
+    around: int  # number of the doubtful element around it
+    others: bool  # whether it, or one around it, is named for what others say
+    neutral: bool
+    in_region: bool
 
 
 class Line(NamedTuple):
@@ -54,14 +82,14 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._open: list[tuple[str, bool, int, int]] = []  # tag, whether it is set aside, part, innermost doubtful element
+        self._open: list[tuple[str, bool, int, int, int]] = []  # tag, whether it is set aside, part, doubtful element, region
         self._counts: Counter[str] = Counter()
-        self._parts, self._in_region = 0, 0
-        self._text: list[tuple[int, bool, str]] = []  # doubtful element, whether in an article, text
+        self._parts = 0
+        self._text: list[tuple[int, int, str]] = []  # innermost doubtful element, innermost region, text
         self._tags = 0
-        self._ended: list[tuple[list[tuple[int, bool, str]], int, int]] = []  # texts, tags, part
-        # Doubtful elements by number, each with the one around it, and whether it has or is in an article; 0 is the page.
-        self._around, self._has_region, self._inside = [0], [False], [False]
+        self._ended: list[tuple[list[tuple[int, int, str]], int, int]] = []  # texts, tags, part
+        self._doubtful = [Doubtful(0, False, False, False)]
+        self._regions = [0]  # for each article the doubtful element it is in; 0 is the page
 
     def _end_line(self) -> None:
         if self._text:
@@ -74,24 +102,25 @@ class PageLines(HTMLParser):
         self._tags += 1
         if tag in VOID:
             return
-        _, aside, part, doubtful = self._open[-1] if self._open else ("", False, 0, 0)
+        _, aside, part, doubtful, region = self._open[-1] if self._open else ("", False, 0, 0, 0)
+        words: set[str] = set()
         if not aside:
-            marks = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-            words = re.findall("[a-z]+", marks.lower()) if marks else ()
+            marks = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower().split()
+            words = {word for mark in marks if not ABOUT_PAGE.fullmatch(mark) for word in re.findall("[a-z]+", mark)}
             aside = tag in ASIDE or any(name == "hidden" for name, _ in attrs)
-            if not aside and (tag == "form" or (tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(words))):
-                self._around.append(doubtful)
-                self._has_region.append(False)
-                self._inside.append(self._in_region > 0)
-                doubtful = len(self._around) - 1
-            if not aside and tag in REGIONS:
-                self._has_region[doubtful] = True
-        if not self._in_region and (tag in REGIONS or tag in PARTS):
+            others, named = not OTHERS_WORDS.isdisjoint(words), tag == "form" or not ASIDE_WORDS.isdisjoint(words)
+            if not aside and tag not in ("html", "body") and (others or named or NEUTRAL_WORD in words):
+                others |= self._doubtful[doubtful].others
+                self._doubtful.append(Doubtful(doubtful, others, not named, region > 0))
+                doubtful = len(self._doubtful) - 1
+        if not region and (tag in REGIONS or tag in PARTS):
             self._parts += 1
             part = self._parts
-        self._in_region += tag in REGIONS
+        if tag in REGIONS and "comment" not in words:  # each comment may be marked up as an article
+            self._regions.append(doubtful)
+            region = len(self._regions) - 1
         self._counts[tag] += 1
-        self._open.append((tag, aside, part, doubtful))
+        self._open.append((tag, aside, part, doubtful, region))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -100,36 +129,42 @@ class PageLines(HTMLParser):
         while self._counts[tag]:
             closed = self._open.pop()[0]
             self._counts[closed] -= 1
-            self._in_region -= closed in REGIONS
             if closed == tag:
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][1]):
-            self._text.append((self._open[-1][3] if self._open else 0, self._in_region > 0, data))
+        _, aside, _, doubtful, region = self._open[-1] if self._open else ("", False, 0, 0, 0)
+        if not aside:
+            self._text.append((doubtful, region, data))
 
     def _kept(self) -> list[bool]:
-        """For each doubtful element, whether it stays: it has the article, or most of the page's text.
+        """For each doubtful element, whether it stays.
 
-        Once enough of an article stands outside of them, the others go.  Those
-        beside an article go even if it is short.
+        Those around the longest article do.  Of the others, only those in an
+        article can, or anywhere on a page without one: if their name is neutral
+        or if they hold more than half of the text there.
         """
-        size, in_region = [0] * len(self._around), [0] * len(self._around)
+        elements = self._doubtful
+        size, articles, inside = [0] * len(elements), [0] * len(self._regions), 0
         for texts, _, _ in self._ended:
             for element, region, text in texts:
                 length = len(text.strip())
-                size[element] += length
-                in_region[element] += length * region
-        has_region = list(self._has_region)
+                articles[region] += length
+                if not elements[element].others:
+                    size[element] += length
+                    inside += length * (region > 0)
         for i in range(len(size) - 1, 0, -1):  # elements come after those around them
-            size[self._around[i]] += size[i]
-            has_region[self._around[i]] |= has_region[i]
-        kept, known = [True] + [False] * (len(size) - 1), in_region[0]
-        for i in sorted(range(1, len(size)), key=lambda i: -size[i]):
-            most = 2 * size[i] > size[0] and (self._inside[i] or not known)
-            if known < ARTICLE_SIZE and kept[self._around[i]] and (has_region[i] or most):
-                kept[i] = True
-                known += in_region[i]
+            size[elements[i].around] += size[i]
+        longest = max(range(1, len(articles)), key=lambda r: (not elements[self._regions[r]].others, articles[r]), default=0)
+        around, element = {0}, self._regions[longest]
+        while element:
+            around.add(element)
+            element = elements[element].around
+        kept, has_article = [True], any(articles[1:])
+        for i, element in enumerate(elements[1:], 1):
+            stays = (element.in_region or not has_article) and not element.others
+            stays = stays and (element.neutral or 2 * size[i] > (inside or size[0]))
+            kept.append(kept[element.around] and (i in around or stays))
         return kept
 
     def close(self) -> None:
@@ -161,11 +196,13 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and comments are left out by their elements and class names.  A form or a
-    class name does not count against an element around the article.  A null or
-    empty page, and one without text, gives an empty text.
+    class name does not count against an element around the article, or against
+    one with most of its text.  A null or empty page, and one without text,
+    gives an empty text.  The time taken grows with the length of the page, also
+    where its tags or comments are broken off.
     """
     parser = PageLines()
-    parser.feed(html or "")
+    parser.feed(finished(html or ""))
     parser.close()
     lines = parser.lines
     if not lines:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from panelmart.llm.extraction import extract_pages, main_text
@@ -40,6 +42,27 @@ def test_class_names_and_forms_do_not_hide_the_article(wrapper):
     assert main_text(f"<body><nav>Menu</nav>{wrapper.format(f'<p>{text}</p>')}</body>") == text
 
 
+@pytest.mark.parametrize("opening", [1, 2, 6, 40])
+@pytest.mark.parametrize("name", ["widget text", "post comments-open", "elementor-widget"])
+def test_an_article_is_whole_however_long_its_opening(opening, name):
+    start, rest = (BODY * opening).strip(), (BODY * 17).strip()
+    page = f'<nav>Menu</nav><article><p>{start}</p><div class="{name}"><p>{rest}</p></div></article><div class="widget">{BODY}</div>'
+    assert main_text(page) == f"{start} {rest}"
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    comments = f'<div class="comments"><article class="comment">{BODY * 9}</article></div>'
+    assert main_text(f"<main><article><p>{BODY}</p></article>{comments}</main>") == BODY.strip()
+    assert main_text(f"<body><div><p>{BODY}</p></div>{comments}</body>") == BODY.strip()
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<!--", "</", "<![CDATA[", "<![x]>", "<!-->", "<a b='>", "<p ", "<?", "&#", "<a b=\"' "])
+def test_time_grows_with_the_length_of_broken_markup(broken):
+    start = time.process_time()
+    assert main_text(f"<article><p>{BODY}</p>{broken * (1_000_000 // len(broken))}").startswith(BODY.strip())
+    assert time.process_time() - start < 20
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (1, "u", "<p>Hi 𝄞", "y"), (None, "u", "", "z")], "page_id bigint, url string, html string, text string")
     assert sorted((r["text"], r["n_chars"]) for r in extract_pages(pages).collect()) == [("", 0), ("", 0), ("Hi 𝄞", 4)]
