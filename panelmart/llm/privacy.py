@@ -29,8 +29,11 @@ KINDS = [
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", ""),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 ]
-EMAIL = KINDS[0]
-IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+# Words, and addresses as one piece so that the words inside them are passed over.
+SPOKEN = (
+    r"(?<![A-Za-z0-9._%+-])(?:[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)++"
+    r"|[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+)
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
@@ -53,17 +56,18 @@ def is_personal(kind: Column, value: Column) -> Column:
 
 
 def located(found: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Every match of a pattern with its place: (``by``..., kind, value, start, end), in code points, end exclusive.
+    """Every match of a pattern with its place: (``by``..., kind, value, before, start, end), in code points, end exclusive.
 
     ``found`` has arrays of the matches, (value, kind), and of the gaps around
-    them.  A match stands where the matches and gaps before it end.
+    them.  A match stands where the matches and gaps before it end; ``before``
+    is the gap just before it.
     """
     pieces = found.where(F.size("matches") > 0).select(*by, F.posexplode(F.arrays_zip("matches", "gaps")))
-    pieces = pieces.where(F.col("col.matches").isNotNull()).select(*by, "pos", "col.matches.*", F.length("col.gaps").alias("gap"))
+    pieces = pieces.where(F.col("col.matches").isNotNull()).select(*by, "pos", "col.matches.*", F.col("col.gaps").alias("before"))
     # The same text under the same id may come in several rows; its matches then share their places.
     pieces = pieces.dropDuplicates([*by, "pos"])
-    end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy(*by).orderBy("pos"))
-    return pieces.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).drop("pos", "gap")
+    end = F.sum(F.length("before") + F.length("value")).over(Window.partitionBy(*by).orderBy("pos"))
+    return pieces.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).drop("pos")
 
 
 def matches_of(kind: Kind) -> Column:
@@ -81,7 +85,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         )
 
     searched = docs.select(document_key().alias("key"), F.explode(F.array(*[found(i, k) for i, k in enumerate(KINDS)])).alias("in"))
-    return located(searched.select("key", "in.*"), ["key", "rank"]).where(is_personal(F.col("kind"), F.col("value")))
+    return located(searched.select("key", "in.*"), ["key", "rank"]).drop("before").where(is_personal(F.col("kind"), F.col("value")))
 
 
 def texts_with_data(docs: DataFrame) -> DataFrame:
@@ -90,24 +94,21 @@ def texts_with_data(docs: DataFrame) -> DataFrame:
     return docs.where(reduce(or_, held)).select(document_key().alias("key"), "text").dropDuplicates(["key"])
 
 
-def marked_terms(told: DataFrame) -> DataFrame:
-    """Every place where a text has one of its revealing words, from (key, text, terms, removed).
+def spoken_terms(texts: DataFrame) -> DataFrame:
+    """The words of each text in lower case, as (key, term, places, is_name), without those with digits or under three letters.
 
-    Addresses are matched first, so that the words inside them are passed over.
+    A name is written with a capital wherever it stands, at least once within a
+    sentence.
     """
-    pattern = F.concat(
-        F.lit(f"{EMAIL.pattern}|(?<!{IN_WORD})(?iu:"), F.array_join("terms", "|"), F.lit(f")(?!{IN_WORD})")
+    pieces = F.transform(F.regexp_extract_all("text", F.lit(SPOKEN), F.lit(0)), lambda v: F.struct(v.alias("value")))
+    spoken = located(texts.select("key", pieces.alias("matches"), F.split("text", SPOKEN, -1).alias("gaps")), ["key"])
+    spoken = spoken.withColumn("term", F.lower("value")).where(F.col("term").rlike("^[^0-9@]{3,}$"))
+    initial = F.substring("value", 1, 1)
+    opens = (F.col("start") == F.length("before")) | F.col("before").rlike(r"[.!?:\n]")
+    return spoken.groupBy("key", "term").agg(
+        F.collect_list(F.struct("start", "end")).alias("places"),
+        (F.every(initial != F.lower(initial)) & F.some(~opens)).alias("is_name"),
     )
-    def match(value: Column) -> Column:
-        kind = F.when(F.array_contains("removed", F.lower(value)), "remove").otherwise("generalise")
-        return F.struct(value.alias("value"), kind.alias("kind"))
-
-    found = told.withColumn("pattern", pattern).select(
-        "key",
-        F.transform(F.regexp_extract_all("text", "pattern", F.lit(0)), match).alias("matches"),
-        F.split("text", F.col("pattern"), -1).alias("gaps"),
-    )
-    return located(found, ["key"]).where(~F.contains("value", F.lit(EMAIL.sign)))
 
 
 def revealing_terms(docs: DataFrame, spans: DataFrame, generalise: float, remove: float) -> DataFrame:
@@ -122,32 +123,36 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, generalise: float, remove
 
     p(e | t) is estimated as if one more document with t held e as often as any
     document does.  So a term seen once with an entity is judged too, but
-    with more caution than one that keeps occurring with it.
+    with more caution than one that keeps occurring with it.  As any rare word
+    may stand beside an entity once, one that does so in a single text must
+    also be written as a name.
     """
     held = spans.select("key", F.struct("kind", "value").alias("entity")).distinct()
     # Entities of the same documents are disclosed alike, so they are judged as one.
-    alike = held.groupBy("entity").agg(F.count("key").alias("n_entity"), F.bit_xor(F.xxhash64("key")).alias("places"))
-    entities = held.join(alike, "entity").select("key", "n_entity", "places").distinct()
+    alike = held.groupBy("entity").agg(F.count("key").alias("n_entity"), F.bit_xor(F.xxhash64("key")).alias("holders"))
+    entities = held.join(alike, "entity").select("key", "n_entity", "holders").distinct()
 
-    texts = keep_result(texts_with_data(docs))
-    spoken = words(F.lower(F.regexp_replace("text", EMAIL.pattern, " ")))
-    terms = texts.select("key", F.explode(F.array_distinct(spoken)).alias("term")).where(F.col("term").rlike("^[^0-9]{3,}$"))
+    terms = spoken_terms(keep_result(texts_with_data(docs)))
     spread = docs.select(F.explode(F.array_distinct(words(F.lower("text")))).alias("term"))
     spread = spread.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    pair = ["term", "n_entity", "holders"]
+    text = F.col("key.text_hash")
+    met = terms.join(entities.where("n_entity > 1"), "key").groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("n_both"), (F.min(text) != F.max(text)).alias("in_texts")
+    )
 
     total = F.lit(float(docs.count()))
     chance = F.col("n_entity") / total
     # Even a term that stands with every occurrence of the entity discloses too little if it is more frequent than this.
     most = (total + 1) * F.pow(chance, F.lit(generalise)) * (1 + 1e-9)
-    pairs = terms.join(spread, "term").join(entities, "key").where(F.col("n_term") + 1 <= most)
-    both = F.count(F.lit(1)).over(Window.partitionBy("term", "n_entity", "places"))
-    shared_bits = F.log2((both + chance) / (F.col("n_term") + 1) / chance)
+    pairs = terms.join(spread, "term").join(entities, "key").where(F.col("n_term") + 1 <= most).join(met, pair, "left")
+    pairs = pairs.where(F.col("is_name") | F.col("in_texts"))
+    shared_bits = F.log2((F.coalesce("n_both", F.lit(1)) + chance) / (F.col("n_term") + 1) / chance)
     disclosed = F.when(chance < 1, shared_bits / -F.log2(chance)).otherwise(F.lit(0.0))
-    told = pairs.select("key", "term", disclosed.alias("disclosed")).where(F.col("disclosed") >= generalise)
-    told = told.groupBy("key").agg(
-        F.collect_set("term").alias("terms"), F.collect_set(F.when(F.col("disclosed") >= remove, F.col("term"))).alias("removed")
-    )
-    return marked_terms(texts.join(told, "key")).withColumn("rank", F.lit(len(KINDS)))
+    told = pairs.groupBy("key", "term").agg(F.max(disclosed).alias("disclosed"), F.any_value("places").alias("places"))
+    kind = F.when(F.col("disclosed") >= remove, "remove").otherwise("generalise").alias("kind")
+    told = told.where(F.col("disclosed") >= generalise).select("key", kind, F.inline("places"))
+    return told.withColumn("rank", F.lit(len(KINDS)))
 
 
 def find_personal_data(

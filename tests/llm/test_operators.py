@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -184,6 +185,24 @@ def test_a_revealing_name_is_marked_in_the_whole_document(spark):
     assert [letter[s["start"] : s["end"]] for s in row["spans"]] == ["Zebedee", "zebedee@x.example.com", "ZEBEDEE"]
 
 
+def test_rare_words_beside_an_address_stay(spark):
+    # An invented note; its rare words stand in no other text.
+    note = "Quaint lanterns flicker; ask Zebedee (x@y.example.com) about velvet marmalade. Gloomy harbours beckon."
+    rows = [(0, note, None), (70, note, None), *[(i, f"ask them about common words {i}", None) for i in range(1, 60)]]
+    found = privacy.find_personal_data(documents(spark, rows), keep=["doc_id", "text"]).where("doc.doc_id in (0, 70)").collect()
+    assert [[note[s["start"] : s["end"]] for s in r["spans"]] for r in found] == [["Zebedee", "x@y.example.com"]] * 2
+
+
+def test_revealing_words_of_a_very_long_text(spark):
+    # Made up: every word is a name that stands nowhere else.
+    letters = "abcdefghij"
+    names = ["N" + "".join(letters[int(d)] for d in str(i)) + "x" for i in range(60_000)]
+    rows = [(0, "so x@y.example.com " + " ".join(names), None), (1, "so " + "a." * 300_000, None), *[(i, "so", None) for i in range(2, 60)]]
+    start = time.monotonic()
+    found = privacy.find_personal_data(documents(spark, rows)).where("doc.doc_id = 0").first()
+    assert len(found["spans"]) == len(names) + 1 and time.monotonic() - start < 60
+
+
 def test_later_passages_are_removed_with_their_places(spark):
     rng = random.Random(6)
     passage = ". ".join(sentence(rng, 12) for _ in range(5)) + "."
