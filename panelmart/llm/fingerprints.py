@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelmart.llm.hashes import WORD_BYTE, TextHashes, scramble, shingles
+from panelmart.llm.lineage import keep_result
 from panelmart.sources.tables import read_table
 
 BITS = 128
@@ -150,6 +151,19 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     )
 
 
+def count_near(prints: DataFrame, every: int = 50, radius: int = 3) -> DataFrame:
+    """Adds ``n_near``: how many other documents have a fingerprint within ``radius`` bits.
+
+    It is counted for documents whose id is divisible by ``every``, against all
+    documents, and null for the rest.  Equal fingerprints are searched once.
+    """
+    asked = F.coalesce(F.col("doc_id") % every == 0, F.lit(False))
+    copies = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n_copies"), F.max(asked).alias("asked"))
+    near = near_fingerprints(copies, copies.where("asked"), radius).join(copies, "fingerprint")
+    near = near.groupBy(F.col("query").alias("fingerprint")).agg((F.sum("n_copies") - 1).alias("n_near"))
+    return prints.join(near, "fingerprint", "left").select(*prints.columns, F.when(asked, F.col("n_near")).alias("n_near"))
+
+
 def fingerprint_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents, and how they withstand an edit."""
-    return edited_fingerprints(read_table(spark, data_dir, "documents"))
+    """Fingerprints of all documents, how they withstand an edit, and for a fiftieth of them the number of near ones."""
+    return count_near(keep_result(edited_fingerprints(read_table(spark, data_dir, "documents"))))

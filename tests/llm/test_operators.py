@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import time
 
@@ -224,6 +225,31 @@ def test_fingerprints_and_their_search(spark):
     assert fingerprints.edit("abcdefgh", "xyz") == "abcdefxy"
 
 
+def test_near_documents_are_counted(spark):
+    rng = random.Random(11)
+    prints = [rng.getrandbits(128) for _ in range(60)]
+    prints = [p ^ sum({1 << rng.randrange(128) for _ in range(k)}) for k in range(4) for p in prints] + prints[:9]
+    rows = [(i if i % 7 else None, "%032x" % p) for i, p in enumerate(prints)]
+    got = fingerprints.count_near(spark.createDataFrame(rows, "doc_id bigint, fingerprint string"), every=5).collect()
+    want = [
+        (str(i), p, sum((int(p, 16) ^ q).bit_count() <= 3 for q in prints) - 1 if i is not None and i % 5 == 0 else None) for i, p in rows
+    ]
+    assert sorted(map(str, want)) == sorted(str((str(r["doc_id"]), r["fingerprint"], r["n_near"])) for r in got)
+
+
+def test_edited_texts_take_the_start_of_the_next_document(spark):
+    rng = random.Random(12)
+    texts = [sentence(rng, rng.randrange(9)) + "é𝄞" * rng.randrange(3) for _ in range(40)]
+    ids = rng.sample(range(-50, 1000), 40)
+    follows = dict(zip(sorted(ids), sorted(ids)[1:] + sorted(ids)[:1]))
+    text = dict(zip(ids, texts))
+    for r in fingerprints.edited_fingerprints(documents(spark, [(i, t, None) for i, t in text.items()])).collect():
+        own, other = text[r["doc_id"]], text[follows[r["doc_id"]]]
+        edited = own[: len(own) - len(own) // 4] + other[: len(own) // 4]
+        bits = (int(fingerprints.simhash(own), 16) ^ int(fingerprints.simhash(other), 16)).bit_count()
+        assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and r["near_next"] == 1 - bits / 128
+
+
 def test_toxicity_learns_from_positive_and_unlabelled_texts():
     # Made-up words stand for insults.
     rng = random.Random(8)
