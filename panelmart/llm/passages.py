@@ -20,28 +20,37 @@ UNIT_END = np.array([b in b"\n.!?" for b in range(256)])
 # Longer sentences are cut further, at words whose hash is the least of those within REACH words.
 LONG_SENTENCE = 16
 REACH = 5
-# So many of the most frequent units are joined without moving the others; each of the rest is under 1/HOT_UNITS of all rows.
+# So many of the most frequent units are joined in place; each of the rest has under 1/HOT_UNITS of all rows.
 HOT_UNITS = 10_000
 UNITS = "doc_id bigint, text_hash bigint, number int, start int, end int, n_words int, opens boolean, closes boolean, digest bigint"
 
 
 def split_characters(hashes: TextHashes, data: np.ndarray) -> None:
     """Make each character a word in scripts without spaces: Chinese, Japanese, Thai and Lao."""
-    after = np.append(data[1:], np.uint8(0))
-    lead = np.flatnonzero(((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)))
+    lead = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    if len(lead):
+        thai = (data[lead] == 0xE0) & (data[lead + 1] >= 0xB8) & (data[lead + 1] <= 0xBB)
+        lead = lead[thai | (data[lead] >= 0xE3)]
+    if not len(lead):
+        return
     # Each is three bytes long; where another word's byte stands on both sides of a cut, one word ends and one begins.
     cuts = np.setdiff1d(np.union1d(lead, lead + 3), np.union1d(hashes.starts, hashes.ends))
     hashes.starts, hashes.ends = np.union1d(hashes.starts, cuts), np.union1d(hashes.ends, cuts)
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """For each value, whether it is the first or differs from the one before."""
+    changed = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=changed[1:])
+    return changed
+
+
 def least_nearby(words: np.ndarray) -> np.ndarray:
     """For each word, whether its hash is less than those of all words within REACH."""
-    most = np.full(REACH, np.iinfo(np.uint64).max)
-    padded = np.concatenate([most, words, most])
     least = np.ones(len(words), dtype=bool)
-    for i in range(2 * REACH + 1):
-        if i != REACH:
-            least &= words < padded[i : i + len(words)]
+    for i in range(1, min(REACH + 1, len(words))):
+        least[:-i] &= words[:-i] < words[i:]
+        least[i:] &= words[i:] < words[:-i]
     return least
 
 
@@ -57,12 +66,15 @@ def text_units(text: str | None) -> dict[str, np.ndarray]:
     hashes = TextHashes(text, WORD_BYTE)
     split_characters(hashes, data)
     starts, ends, words = hashes.starts, hashes.ends, hashes.words()
-    new_sentence = np.diff(np.cumsum(UNIT_END[data], dtype=np.int64)[starts], prepend=-1) > 0
+    begins = changes(np.cumsum(UNIT_END[data], dtype=np.int64)[starts])
     line = np.cumsum(data == 10, dtype=np.int64)[starts]
-    sentence = np.cumsum(new_sentence) - 1
-    long = np.bincount(sentence)[sentence] > LONG_SENTENCE if len(words) else new_sentence
-    first = np.flatnonzero(new_sentence | (long & least_nearby(words)))
+    sentence = np.cumsum(begins) - 1
+    long = np.bincount(sentence) > LONG_SENTENCE
+    if long.any():
+        begins |= long[sentence] & least_nearby(words)
+    first = np.flatnonzero(begins)
     n_words = np.diff(first, append=len(starts))
+    opens = changes(line[first])
     place = np.arange(len(starts)) - np.repeat(first, n_words)
     weighed = words * powers(max(10, int(n_words.max(initial=1)).bit_length()), BASE)[place]
     points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
@@ -71,8 +83,8 @@ def text_units(text: str | None) -> dict[str, np.ndarray]:
         "start": points[starts[first]],
         "end": points[ends[first + n_words - 1]],
         "n_words": n_words,
-        "opens": np.diff(line[first], prepend=-1) > 0,
-        "closes": np.diff(line[first], append=np.iinfo(np.int64).max) > 0,
+        "opens": opens,
+        "closes": np.append(opens, True)[1 : len(first) + 1],
         "digest": scramble(np.add.reduceat(weighed, first) if len(first) else weighed).view(np.int64),
     }
 
@@ -110,8 +122,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, least_line: int =
     units = corpus_units(docs).withColumn("rank", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "number"))
     kept = units.groupBy("digest").agg(F.min("rank").alias("kept"), F.max("rank").alias("latest"), F.count(F.lit(1)).alias("n"))
     kept = keep_result(kept.where(F.col("kept") != F.col("latest")).select("digest", "kept", "n"))
-    hot = F.broadcast(kept.orderBy(F.desc("n"), "digest").limit(HOT_UNITS))
-    found = units.join(hot, "digest").unionByName(units.join(hot, "digest", "left_anti").join(kept, "digest"))
+    hot = F.broadcast(kept.orderBy(F.desc("n"), "digest").limit(HOT_UNITS).select("digest", F.col("kept").alias("hot")))
+    # Units already joined are spread over all tasks of the second join, where they need no match.
+    spread = F.when(F.col("hot").isNull(), F.col("digest")).otherwise(F.xxhash64("text_hash", "number"))
+    found = units.join(hot, "digest", "left").withColumn("digest", spread).join(kept.drop("n"), "digest", "left")
+    found = found.withColumn("kept", F.coalesce("hot", "kept")).drop("hot")
     later = found.where(F.col("rank") != F.col("kept")).dropDuplicates(["doc_id", "text_hash", "number"])
     text = ["doc_id", "text_hash"]
     run = F.col("number") - F.row_number().over(Window.partitionBy(*text).orderBy("number"))
