@@ -119,15 +119,16 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, least_line: int =
     Documents without an id rank last.  Rows repeated with id and text are one
     document.  Null and empty texts have no units.
     """
-    units = corpus_units(docs).withColumn("rank", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "number"))
-    kept = units.groupBy("digest").agg(F.min("rank").alias("kept"), F.max("rank").alias("latest"), F.count(F.lit(1)).alias("n"))
+    units = corpus_units(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "number")
+    kept = units.groupBy("digest").agg(F.min(rank).alias("kept"), F.max(rank).alias("latest"), F.count(F.lit(1)).alias("n"))
     kept = keep_result(kept.where(F.col("kept") != F.col("latest")).select("digest", "kept", "n"))
     hot = F.broadcast(kept.orderBy(F.desc("n"), "digest").limit(HOT_UNITS).select("digest", F.col("kept").alias("hot")))
     # Units already joined are spread over all tasks of the second join, where they need no match.
     spread = F.when(F.col("hot").isNull(), F.col("digest")).otherwise(F.xxhash64("text_hash", "number"))
     found = units.join(hot, "digest", "left").withColumn("digest", spread).join(kept.drop("n"), "digest", "left")
     found = found.withColumn("kept", F.coalesce("hot", "kept")).drop("hot")
-    later = found.where(F.col("rank") != F.col("kept")).dropDuplicates(["doc_id", "text_hash", "number"])
+    later = found.where(rank != F.col("kept")).dropDuplicates(["doc_id", "text_hash", "number"])
     text = ["doc_id", "text_hash"]
     run = F.col("number") - F.row_number().over(Window.partitionBy(*text).orderBy("number"))
     passages = later.withColumn("run", run).groupBy(*text, "run").agg(
