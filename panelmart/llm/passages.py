@@ -121,8 +121,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, least_line: int =
     """
     units = corpus_units(docs)
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "number")
-    kept = units.groupBy("digest").agg(F.min(rank).alias("kept"), F.max(rank).alias("latest"), F.count(F.lit(1)).alias("n"))
-    kept = keep_result(kept.where(F.col("kept") != F.col("latest")).select("digest", "kept", "n"))
+    kept = keep_result(units.groupBy("digest").agg(F.min(rank).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     hot = F.broadcast(kept.orderBy(F.desc("n"), "digest").limit(HOT_UNITS).select("digest", F.col("kept").alias("hot")))
     # Units already joined are spread over all tasks of the second join, where they need no match.
     spread = F.when(F.col("hot").isNull(), F.col("digest")).otherwise(F.xxhash64("text_hash", "number"))
