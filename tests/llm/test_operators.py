@@ -126,6 +126,20 @@ def test_mix_reaches_targets_within_the_cap(spark):
     assert sum({r["doc"]["source"]: r["target"] for r in rows}.values()) == pytest.approx(sum(r["size"] for r in rows))
 
 
+def test_very_long_texts_keep_the_mix_near_its_targets(spark):
+    rng = random.Random(13)
+    sizes = [int(rng.lognormvariate(4, 1.3)) + 1 for _ in range(240)] + [9000, 4000, 2500, 7000]
+    rows = [(i, "w " * n, "abcd"[i % 4]) for i, n in enumerate(sizes)] + [(900, "w " * 50, "e"), (901, "", "f")]
+    docs = documents(spark, rows)
+    taken = mixing.sample_mix(docs, keep=["doc_id", "source"]).collect()
+    assert max(r["copies"] for r in taken) == 3 and len(taken) == len(rows)
+    for source in "abcdef":
+        own = [r for r in taken if r["doc"]["source"] == source]
+        assert sum(r["size"] * r["copies"] for r in own) == pytest.approx(own[0]["target"], rel=0.01)
+    again = mixing.sample_mix(docs.repartition(5), keep=["doc_id", "source"]).collect()
+    assert sorted((r["doc"]["doc_id"], r["copies"]) for r in again) == sorted((r["doc"]["doc_id"], r["copies"]) for r in taken)
+
+
 def test_license_phrases_and_templates(spark):
     docs = documents(spark, [(1, "CC-BY cc by! All rights reserved", None), (2, "x\nLicensed under Apache License version 2.0", None)])
     got = {r["doc"]["doc_id"]: r for r in licenses.license_scan(docs).collect()}
