@@ -127,12 +127,15 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, least_line: int =
     spread = F.when(F.col("hot").isNull(), F.col("digest")).otherwise(F.xxhash64("text_hash", "number"))
     found = units.join(hot, "digest", "left").withColumn("digest", spread).join(kept.drop("n"), "digest", "left")
     found = found.withColumn("kept", F.coalesce("hot", "kept")).drop("hot")
-    later = found.where(rank != F.col("kept")).dropDuplicates(["doc_id", "text_hash", "number"])
     text = ["doc_id", "text_hash"]
+    # Units of repeated rows are equal in all of these columns; the digest has already brought them together.
+    later = found.where(rank != F.col("kept")).select(
+        "digest", *text, "number", "start", "end", "n_words", "opens", "closes", F.col("kept.doc_id").alias("first_doc_id")
+    ).distinct().drop("digest")
     run = F.col("number") - F.row_number().over(Window.partitionBy(*text).orderBy("number"))
     passages = later.withColumn("run", run).groupBy(*text, "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
-        F.array_sort(F.collect_set("kept.doc_id")).alias("first_doc_ids"),
+        F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids"),
         F.min(F.when(F.col("opens"), F.col("number"))).alias("opens"), F.max(F.when(F.col("closes"), F.col("number"))).alias("closes"),
     )
     has_line = F.coalesce(F.col("opens") <= F.col("closes"), F.lit(False))
